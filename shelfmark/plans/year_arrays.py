@@ -1,0 +1,28 @@
+"""Arrays with one number per four-digit year, and their way to and from Spark."""
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shelfmark.functions.columns import array_literal
+
+CALENDAR_YEARS = 10_000
+
+
+def by_year(totals: DataFrame) -> np.ndarray:
+    """Gather a table with one row per year, the year and a number, into an array indexed by year."""
+    values = np.zeros(CALENDAR_YEARS)
+    for year, value in totals.collect():
+        values[year] = value
+    return values
+
+
+def window_sums(values: np.ndarray, window: int) -> np.ndarray:
+    """For each year, the sum of the values at most ``window`` years away."""
+    return np.convolve(values, np.ones(2 * window + 1))[window : window + len(values)]
+
+
+def per_year_values(years: Column | str, values: np.ndarray) -> Column:
+    """Replace each year of an array column by its value."""
+    table = array_literal(values.tolist(), "double" if values.dtype.kind == "f" else "bigint")
+    return F.transform(years, lambda year: table[year])

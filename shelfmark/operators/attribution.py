@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfmark.functions import headers
 from shelfmark.operators.similarity import best_first
 from shelfmark.operators.tfidf import count_terms, norm, tokenize
-from shelfmark.plans.joins import broadcast_if_small, tiled_join
+from shelfmark.plans.joins import broadcast_if_small, skew_safe_join
 from shelfmark.plans.ranking import top_k_per_group, with_position
 from shelfmark.plans.scratch import materialize
 
@@ -37,7 +37,7 @@ def split_books(books: DataFrame, hold_out_every: int = 5) -> DataFrame:
     )
     nth = F.col("position") - F.col("first_position") + 1
     role = F.when(nth % hold_out_every == 0, "held_out").otherwise("training")
-    named = tiled_join(numbered, known, "author").select("file_name", "author", role.alias("role"))
+    named = skew_safe_join(numbered, known, "author").select("file_name", "author", role.alias("role"))
     return named.unionByName(authors.where(F.col("author").isNull()).withColumn("role", F.lit("unnamed")))
 
 
@@ -67,7 +67,7 @@ def learn_markers(training: DataFrame) -> DataFrame:
         .select("term", "author", (own_rate * F.log(own_rate / others_rate)).alias("weight"))
     )
     lengths = markers.groupBy("author").agg(norm().alias("length"))
-    scaled = tiled_join(markers, lengths, "author")
+    scaled = skew_safe_join(markers, lengths, "author")
     return scaled.select("term", "author", (F.col("weight") / F.col("length")).alias("weight"))
 
 

@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.columns import array_literal
+from shelfmark.operators.careers import Careers
 from shelfmark.operators.network import YEAR_WINDOW
-from shelfmark.operators.network_graph import careers, year_components
+from shelfmark.operators.network_graph import year_components
 from shelfmark.plans.components import name_groups
 from shelfmark.plans.scratch import materialize
-from shelfmark.plans.year_arrays import CALENDAR_YEARS, by_year, per_year_values, window_sums
 
 LEAST_GAIN = 1e-3
 
@@ -27,20 +27,20 @@ class _Grouping:
     """Authors with a ``group`` number, and what the groups amount to."""
 
     authors: DataFrame
-    in_reach: np.ndarray  # Per group and year: the group's records within the window of that year.
+    in_reach: np.ndarray  # Per year and group: the group's records within the window of that year.
     edges: np.ndarray  # Per pair of groups: the edges from the one to the other.
 
     @classmethod
-    def of(cls, authors: DataFrame, n_groups: int, window: int) -> "_Grouping":
+    def of(cls, careers: Careers, authors: DataFrame) -> "_Grouping":
         records = authors.select("group", "own_pairs", F.posexplode("years").alias("nth", "year"))
         totals = records.groupBy("group", "year").agg(
             F.count("*"), F.sum(F.when(F.col("nth") == 0, F.col("own_pairs")).otherwise(0))
         )
-        group, year, n_records, own_pairs = (column.to_numpy() for column in totals.toArrow().columns)
-        per_year = np.zeros((n_groups, CALENDAR_YEARS))
-        per_year[group, year] = n_records
-        in_reach = np.array([window_sums(row, window) for row in per_year])
-        return cls(authors, in_reach, per_year @ in_reach.T - np.diag(np.bincount(group, own_pairs, n_groups)))
+        group, year, n_records, own_pairs = np.array(totals.collect()).T
+        per_year = np.zeros((len(careers.years), group.max() + 1))
+        per_year[np.searchsorted(careers.years, year), group] = n_records
+        in_reach = careers.within_window(per_year)
+        return cls(authors, in_reach, per_year.T @ in_reach - np.diag(np.bincount(group, own_pairs)))
 
     @property
     def modularity(self) -> float:
@@ -48,24 +48,22 @@ class _Grouping:
         return np.trace(shares) - np.sum(shares.sum(axis=1) ** 2)
 
 
-def _first_groups(authors: DataFrame, window: int) -> np.ndarray:
-    """For each year in which an author began, the number from 0 of its decade and component."""
-    first_years = np.flatnonzero(by_year(authors.groupBy(F.col("years")[0]).count()))
-    keys = first_years // 10 * CALENDAR_YEARS + year_components(authors, window)[first_years]
-    group_of_year = np.zeros(CALENDAR_YEARS, dtype=np.int64)
-    group_of_year[first_years] = np.unique(keys, return_inverse=True)[1]
-    return group_of_year
+def _by_first_decade(careers: Careers) -> DataFrame:
+    """The linked authors, grouped by their component and the decade of their first year."""
+    keys = np.column_stack([careers.years // 10, year_components(careers)])
+    group_of_year = np.unique(keys, axis=0, return_inverse=True)[1].ravel()
+    return careers.linked.withColumn("group", careers.values_of_years(group_of_year)[0])
 
 
-def _move_authors(grouping: _Grouping) -> DataFrame:
+def _move_authors(careers: Careers, grouping: _Grouping) -> DataFrame:
     """Put every author in the group, its own or a linked one, to which it adds the most modularity."""
-    groups, years = np.nonzero(grouping.in_reach)
+    years, groups = np.nonzero(grouping.in_reach)
     in_reach = grouping.authors.sparkSession.range(1, numPartitions=1).select(
         F.inline(
             F.arrays_zip(
                 array_literal(groups.tolist(), "bigint").alias("option"),
-                array_literal(years.tolist(), "int").alias("year"),
-                array_literal(grouping.in_reach[groups, years].tolist(), "double").alias("n_records"),
+                array_literal(careers.years[years].tolist(), "int").alias("year"),
+                array_literal(grouping.in_reach[years, groups].tolist(), "double").alias("n_records"),
             )
         )
     )
@@ -101,16 +99,14 @@ def _merge_groups(edges: np.ndarray) -> np.ndarray:
 
 def author_communities(records: DataFrame, window: int = YEAR_WINDOW) -> DataFrame:
     """``author, community`` for authors with an edge; a community is named after its first author."""
-    authors = materialize(careers(records, window).where(F.col("degree") > 0))
-    if authors.isEmpty():
-        return authors.select("author", F.col("author").alias("community"))
+    careers = Careers.of(records, window)
+    if careers.linked.isEmpty():
+        return careers.linked.select("author", F.col("author").alias("community"))
 
-    group_of_year = _first_groups(authors, window)
-    n_groups = group_of_year.max() + 1
-    best = _Grouping.of(authors.withColumn("group", per_year_values("years", group_of_year)[0]), n_groups, window)
+    best = _Grouping.of(careers, _by_first_decade(careers))
     gain = np.inf
     while gain > LEAST_GAIN:
-        moved = _Grouping.of(materialize(_move_authors(best)), n_groups, window)
+        moved = _Grouping.of(careers, materialize(_move_authors(careers, best)))
         gain = moved.modularity - best.modularity
         best = moved if gain > 0 else best
 

@@ -12,6 +12,7 @@ from shelfmark.operators import neighbours
 from shelfmark.operators.similarity import DEFAULT_TARGET, best_first, require_book
 from shelfmark.operators.tfidf import TfidfModel, tokenize
 from shelfmark.operators.vectors import book_weights, is_shared_term, project, unit_vectors, weighted_sums
+from shelfmark.plans.joins import shuffle_width
 from shelfmark.plans.ranking import top_k
 from shelfmark.plans.scratch import materialize
 
@@ -93,6 +94,6 @@ def related_terms(
     alone = common.terms.select(
         F.col("term").alias("name"), F.array("term_id").alias("term_ids"), F.array(F.lit(1.0)).alias("weights")
     )
-    places = _unit_coordinates(alone.repartition("name"), directions)
+    places = _unit_coordinates(alone.repartition(shuffle_width(books.sparkSession), "name"), directions)
     embeddings = unit_vectors(places.select("name", F.posexplode("values").alias("term_id", "weight")))
     return neighbours.approximate_nearest(embeddings, k).toDF("term", "rank", "related_term", "cosine_sim")

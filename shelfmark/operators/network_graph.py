@@ -1,8 +1,4 @@
-"""PageRank, components and distances in the author network, without building its edges.
-
-Authors reach each other only through years. So each step aggregates the authors into one number per
-year, at most 9,999 in all, and the next step hands those numbers back to the authors.
-"""
+"""PageRank, connected components and distances in the author network."""
 
 from collections.abc import Callable
 from itertools import count
@@ -11,67 +7,47 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.operators.network import YEAR_WINDOW, around, count_links
+from shelfmark.operators.careers import Careers
+from shelfmark.operators.network import YEAR_WINDOW
 from shelfmark.plans.components import connected_components, name_groups
-from shelfmark.plans.scratch import materialize
-from shelfmark.plans.year_arrays import CALENDAR_YEARS, by_year, per_year_values, window_sums
 
 DAMPING = 0.85
-
-
-def careers(records: DataFrame, window: int = YEAR_WINDOW) -> DataFrame:
-    """One row per author: the sorted ``years``, the ``degree``, and ``own_pairs``.
-
-    ``own_pairs`` counts the ordered pairs of the author's own years within the window. A total per year
-    includes them although they are no edges, so it is what has to be taken off again.
-    """
-    links = count_links(records, {"links": around(window)})
-    years = F.col("years")
-    own_pairs = F.aggregate(
-        F.transform(
-            years,
-            lambda year, i: F.size(F.filter(F.slice(years, i + 2, window), lambda later: later - year <= window)),
-        ),
-        F.size(years),
-        lambda so_far, n_later: so_far + 2 * n_later,
-    )
-    return (
-        links.groupBy("author")
-        .agg(F.sort_array(F.collect_list("release_year")).alias("years"), F.sum("links").alias("degree"))
-        .withColumn("own_pairs", own_pairs)
-    )
+UNREACHED = 2**31 - 1
 
 
 def author_pagerank(
-    records: DataFrame, window: int = YEAR_WINDOW, damping: float = DAMPING, tolerance: float = 1e-5
+    records: DataFrame, window: int = YEAR_WINDOW, damping: float = DAMPING, tolerance: float = 1e-4
 ) -> DataFrame:
     """``author, score`` for authors with an edge, each within the relative ``tolerance`` of the exact score."""
     if not 0 <= damping < 1:
         raise ValueError(f"Damping must be at least 0 and below 1: {damping}")
-    authors = materialize(careers(records, window).where(F.col("degree") > 0))
-    restart = (1 - damping) / max(authors.count(), 1)
+    careers = Careers.of(records, window)
+    restart = (1 - damping) / max(careers.linked.count(), 1)
 
     def score_per_edge(sent: np.ndarray) -> Column:
         """What an author sends along each edge, given what the authors of each year send."""
-        reaching = per_year_values("years", window_sums(sent, window))
+        reaching = careers.values_of_years(careers.within_window(sent))
         received = F.aggregate(reaching, F.lit(0.0), lambda so_far, amount: so_far + amount)
         return (restart + damping * received) / (F.col("degree") + damping * F.col("own_pairs"))
 
     def step(sent: np.ndarray) -> np.ndarray:
-        senders = authors.select("years", score_per_edge(sent).alias("sent"))
-        return by_year(senders.select(F.explode("years").alias("year"), "sent").groupBy("year").sum("sent"))
+        return careers.total_per_year(careers.linked, score_per_edge(sent))
 
-    scores = authors.select("author", (score_per_edge(_settle(step, tolerance)) * F.col("degree")).alias("score"))
+    # Scaling the scores to sum to 1 can double their error.
+    settled = _fixed_point(step, len(careers.years), tolerance / 2)
+    scores = careers.linked.select("author", (score_per_edge(settled) * F.col("degree")).alias("score"))
     return scores.withColumn("score", F.col("score") / scores.agg(F.sum("score")).scalar())
 
 
-def _settle(step: Callable[[np.ndarray], np.ndarray], tolerance: float, most_steps: int = 500) -> np.ndarray:
+def _fixed_point(
+    step: Callable[[np.ndarray], np.ndarray], size: int, tolerance: float, most_steps: int = 500
+) -> np.ndarray:
     """The fixed point of ``step(x) = base + K x``, for a contraction ``K`` without negative entries.
 
     A change below ``tolerance * base`` in every entry proves a relative error below ``tolerance``. Each
     guess is the best mix of all results so far (Anderson acceleration), which saves most Spark jobs.
     """
-    base = step(np.zeros(CALENDAR_YEARS))
+    base = step(np.zeros(size))
     used = base > 0
     guess, results, changes = base, [base], [np.ones(used.sum())]
     for _ in range(most_steps):
@@ -84,47 +60,44 @@ def _settle(step: Callable[[np.ndarray], np.ndarray], tolerance: float, most_ste
     raise ArithmeticError(f"PageRank did not reach a tolerance of {tolerance} in {most_steps} steps")
 
 
-def year_components(authors: DataFrame, window: int = YEAR_WINDOW) -> np.ndarray:
-    """A component label for each year, from a stored table with each author's ``years``.
+def year_components(careers: Careers) -> np.ndarray:
+    """A component label for each year.
 
     All authors of an era, a run of years without a gap wider than the window, are connected. That leaves
     a graph of eras, joined by the authors who released in more than one.
     """
-    year = F.explode("years").alias("year")
-    is_used = by_year(authors.select(year).groupBy("year").count()) > 0
-    years = np.flatnonzero(is_used)
-    era_of_year = np.zeros(CALENDAR_YEARS, dtype=np.int64)
-    era_of_year[years] = np.cumsum(np.diff(years, prepend=years[:1]) > window)
-
-    eras = authors.select(F.array_distinct(per_year_values("years", era_of_year)).alias("eras"))
-    bridges = eras.select(F.col("eras")[0], F.explode("eras")).distinct()
-    return by_year(connected_components(bridges)).astype(np.int64)[era_of_year]
+    era_of_year = np.cumsum(np.diff(careers.years, prepend=careers.years[:1]) > careers.window)
+    eras = careers.authors.select(careers.values_of_years(era_of_year).alias("eras"))
+    visits = eras.select(F.col("eras")[0].alias("first"), F.explode("eras").alias("later"))
+    bridges = visits.where(F.col("first") != F.col("later")).distinct()
+    component_of_era = dict(connected_components(bridges).collect())
+    return np.array([component_of_era.get(era, era) for era in era_of_year], dtype=np.int64)
 
 
 def author_components(records: DataFrame, window: int = YEAR_WINDOW) -> DataFrame:
     """``author, component, component_size``; a component is named after its first author."""
-    authors = materialize(records.groupBy("author").agg(F.collect_set("release_year").alias("years")))
-    labelled = authors.select("author", per_year_values("years", year_components(authors, window))[0].alias("label"))
+    careers = Careers.of(records, window)
+    labelled = careers.authors.withColumn("label", careers.values_of_years(year_components(careers))[0])
     return name_groups(labelled, "author", "label").toDF("author", "component", "component_size")
 
 
 def author_hops(records: DataFrame, window: int = YEAR_WINDOW) -> DataFrame:
     """``author, source_author, hops``: the distance from the author of highest degree, null if unreachable."""
-    authors = materialize(careers(records, window))
-    source = authors.orderBy(F.desc("degree"), "author").first()
+    careers = Careers.of(records, window)
+    source = careers.authors.orderBy(F.desc("degree"), "author").first()
 
     # The number of hops after which every author of a year has been reached.
-    hops_to_year = np.full(CALENDAR_YEARS, CALENDAR_YEARS)
-    is_held = np.isin(np.arange(CALENDAR_YEARS), source.years if source else [])
+    hops_to_year = np.full(len(careers.years), UNREACHED)
+    is_held = np.isin(careers.years, source.years if source else [])
     for hop in count(1):
-        is_new = (window_sums(is_held, window) > 0) & (hops_to_year > hop)
+        is_new = (careers.within_window(is_held) > 0) & (hops_to_year == UNREACHED)
         if not is_new.any():
             break
         hops_to_year[is_new] = hop
-        frontier = authors.where(F.array_min(per_year_values("years", hops_to_year)) == hop)
-        is_held = by_year(frontier.select(F.explode("years").alias("year")).groupBy("year").count()) > 0
+        frontier = careers.authors.where(F.array_min(careers.values_of_years(hops_to_year)) == hop)
+        is_held = careers.total_per_year(frontier, F.lit(1)) > 0
 
     source_author = F.lit(source and source.author).cast("string")
-    distance = F.array_min(per_year_values("years", hops_to_year))
-    hops = F.when(F.col("author") == source_author, 0).when(distance < CALENDAR_YEARS, distance)
-    return authors.select("author", source_author.alias("source_author"), hops.cast("int").alias("hops"))
+    distance = F.array_min(careers.values_of_years(hops_to_year))
+    hops = F.when(F.col("author") == source_author, 0).when(distance < UNREACHED, distance)
+    return careers.authors.select("author", source_author.alias("source_author"), hops.cast("int").alias("hops"))

@@ -53,7 +53,8 @@ def approx_frequent_words(
     lanes = occurrences.groupBy("lane").agg(
         F.expr(f"approx_top_k_accumulate(word, {counters})").alias("sketch"), F.count("word").alias("n_words")
     )
-    merged = lanes.agg(
+    # The constant key gives no row for no input, on which a global combine would fail.
+    merged = lanes.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"), total("n_words").alias("total_words")
     )
     leaders = F.inline(F.expr(f"approx_top_k_estimate(sketch, {2 * one_in})")).alias("word", "approx_count")

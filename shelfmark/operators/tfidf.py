@@ -144,8 +144,7 @@ class TfidfModel:
     def save(self, folder: str) -> None:
         """Write the model to a new folder. The summary goes last, so that half a model cannot be loaded."""
         spark = self.terms.sparkSession
-        if storage.exists(spark, folder):
-            raise FileExistsError(f"Model folder already exists: {folder}")
+        storage.require_absent(spark, folder)
         self.terms.write.parquet(storage.child(folder, "terms"))
         sizes = {"n_books": self.n_books, "n_terms": self.n_terms, "n_bytes": self.n_bytes}
         summary = spark.range(1, numPartitions=1).select(*(F.lit(n).alias(name) for name, n in sizes.items()))

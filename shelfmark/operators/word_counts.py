@@ -20,7 +20,7 @@ def split_words(lines: DataFrame, rule: WordRule = WordRule.PLAIN) -> DataFrame:
 
 
 def count_words(lines: DataFrame, rule: WordRule = WordRule.PLAIN) -> DataFrame:
-    """``word, count``. Each task adds up its own words first, so common words cause no skew."""
+    """``word, count`` for a table or a stream of lines."""
     return split_words(lines, rule).groupBy("word").count()
 
 
@@ -86,24 +86,21 @@ def count_word_pairs(lines: DataFrame, rule: WordRule = WordRule.LETTERS_LOWER)
     No task has to order a whole file. Lines are linked within their segment, then segments within their
     section, then sections within the file, each by its first and last word alone.
     """
-    enclosing = F.shiftright("place", SEGMENT_BITS)
-    cleaned = F.array_join(words("line", rule), " ").alias("text")
-    worded = (
-        lines.select("file_name", F.col("byte_offset").alias("place"), computed_once(cleaned))
-        .where(F.col("text") != "")
-        .withColumn("parent", enclosing)
-        .repartition("file_name", "parent")
-    )
-
+    worded = lines.select("file_name", "byte_offset", computed_once(words("line", rule).alias("word1")))
     following = F.slice("word1", 2, F.size("word1")).alias("word2")
-    in_lines = worded.select(F.split("text", " ").alias("word1"))
-    pairs = [in_lines.select(F.inline(F.arrays_zip("word1", following)))]
-
-    spans = worded.withColumns(
-        {"first": F.substring_index("text", " ", 1), "last": F.substring_index("text", " ", -1)}
+    within_lines = worded.select(F.inline(F.arrays_zip("word1", following)))
+
+    spans = worded.where(F.size("word1") > 0).select(
+        "file_name",
+        F.col("byte_offset").alias("place"),
+        F.shiftright("byte_offset", SEGMENT_BITS).alias("parent"),
+        F.element_at("word1", 1).alias("first"),
+        F.element_at("word1", -1).alias("last"),
     )
-    pairs.append(_pairs_between(spans))
-    for parent in (enclosing, F.lit(0)):
+    # All three levels read this one shuffle.
+    spans = spans.repartition("file_name", "parent")
+    pairs = [within_lines, _pairs_between(spans)]
+    for parent in (F.shiftright("place", SEGMENT_BITS), F.lit(0)):
         spans = (
             spans.groupBy("file_name", "parent")
             .agg(F.min_by("first", "place").alias("first"), F.max_by("last", "place").alias("last"))

@@ -2,11 +2,11 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import BinaryType, StringType
 
 from shelfmark.functions.columns import total
 
-BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+BROADCAST_LIMIT_BYTES = 128 * 1024 * 1024
 TILE_ROWS = 2048
 MOST_TILED_KEYS = 100_000
 
@@ -21,18 +21,21 @@ def shuffle_width(spark: SparkSession) -> int:
 
 def table_bytes(rows: DataFrame) -> Column:
     """An aggregate for the memory that a table of strings and numbers takes as the built side of a join."""
-    strings = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
+    strings = [field.name for field in rows.schema if isinstance(field.dataType, StringType | BinaryType)]
     fixed = F.lit(32 + 8 * len(rows.columns)).cast("bigint")
     return total(sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in strings), fixed))
 
 
+def _measure(rows: DataFrame) -> int:
+    return rows.agg(table_bytes(rows)).first()[0]
+
+
 def broadcast_if_small(rows: DataFrame, n_bytes: int | None = None) -> DataFrame:
     """Mark a join side for broadcast if its measured size allows, and else for a shuffle join.
 
     Without ``n_bytes`` the table is scanned to measure it, so it should be a stored one.
     """
-    if n_bytes is None:
-        n_bytes = rows.agg(table_bytes(rows)).first()[0]
+    n_bytes = _measure(rows) if n_bytes is None else n_bytes
     return F.broadcast(rows) if n_bytes <= BROADCAST_LIMIT_BYTES else rows.hint("merge")
 
 
@@ -72,3 +75,10 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = TIL
         )
 
     return spread(left, "left", "right").join(spread(right, "right", "left"), tile).drop(*tile[1:])
+
+
+def skew_safe_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner equi-join that broadcasts ``right`` if it is measured to be small, and is tiled otherwise."""
+    if _measure(right) <= BROADCAST_LIMIT_BYTES:
+        return left.join(F.broadcast(right), key)
+    return tiled_join(left, right, key)

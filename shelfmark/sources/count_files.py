@@ -15,8 +15,7 @@ MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 def write_counts(counts: DataFrame, folder: str) -> None:
     """Write ``word, count`` rows to a new folder. ``_SUCCESS`` appears only once every part is in place."""
-    if storage.exists(counts.sparkSession, folder):
-        raise FileExistsError(f"Output folder already exists: {folder}")
+    storage.require_absent(counts.sparkSession, folder)
     lines = counts.orderBy("word").select(F.concat_ws("\t", "word", F.col("count").cast("string")))
     lines.write.options(maxRecordsPerFile=LINES_PER_FILE, **MARK_COMPLETE).text(folder)
 

@@ -20,6 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def require_absent(spark: SparkSession, path: str) -> None:
+    """Refuse an output path that exists, before any work is spent on filling it."""
+    if exists(spark, path):
+        raise FileExistsError(f"Output folder already exists: {path}")
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files below a folder."""
     file_system, location = _locate(spark, path)
@@ -32,7 +38,8 @@ def folder_uri(spark: SparkSession, path: str) -> str:
     location = file_system.makeQualified(location)
     while not (location.isRoot() or file_system.isDirectory(location)):
         location = location.getParent()
-    return location.toUri().toString().removesuffix("/") + "/"
+    _, as_spark_spells_it = _locate(spark, location.toString())
+    return as_spark_spells_it.toUri().toString().removesuffix("/") + "/"
 
 
 def completed_folders(spark: SparkSession, parent: str) -> list[str]:

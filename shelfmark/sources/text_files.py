@@ -7,16 +7,11 @@ Every row names its file three ways: ``original_name`` is the full URI, ``file_n
 segment (so percent-encoded), and ``file_path`` the decoded path below the folder that was read.
 """
 
-from urllib.parse import unquote, urlsplit
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.sources import storage
 
-_SCHEME_AND_HOST = r"^[^:/]+:(//[^/]*)?"
-_HIDDEN_NAME = r"(^|/)[_.]"
-
 
 def decode_utf8(raw: Column) -> Column:
     """Bytes as text, with U+FFFD in place of each invalid sequence."""
@@ -24,13 +19,13 @@ def decode_utf8(raw: Column) -> Column:
 
 
 def _with_origin(scan: DataFrame, path: str, *columns: Column) -> DataFrame:
-    root = unquote(urlsplit(storage.folder_uri(scan.sparkSession, path)).path)
     uri = F.col("_metadata.file_path")
-    # url_decode reads "+" as a space, which holds for web forms but not for paths.
-    full_path = F.url_decode(F.replace(F.regexp_replace(uri, _SCHEME_AND_HOST, ""), F.lit("+"), F.lit("%2B")))
-    file_path = F.substr(full_path, F.lit(len(root) + 1))
+    below_root = F.substr(uri, F.lit(len(storage.folder_uri(scan.sparkSession, path))))
     # Spark's own listing lets a few hidden names through, such as "_metadata" and "_a=b".
-    return scan.where(~file_path.rlike(_HIDDEN_NAME)).select(
+    is_hidden = below_root.contains("/_") | below_root.contains("/.")
+    # url_decode reads "+" as a space, which holds for web forms but not for paths.
+    file_path = F.url_decode(F.replace(F.substr(below_root, F.lit(2)), F.lit("+"), F.lit("%2B")))
+    return scan.where(~is_hidden).select(
         file_path.alias("file_path"),
         uri.alias("original_name"),
         F.substring_index(uri, "/", -1).alias("file_name"),

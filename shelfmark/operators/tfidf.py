@@ -57,14 +57,13 @@ def count_terms(tokenized: DataFrame, keep_empty: bool = False) -> DataFrame:
     run_bounds = F.filter(
         F.sequence(F.lit(0), F.size(tokens)), lambda i: ~F.get(tokens, i - 1).eqNullSafe(F.get(tokens, i))
     )
-    runs = F.transform(
-        F.slice(bounds, 2, F.size(bounds)),
-        lambda end, i: F.struct(tokens[end - 1].alias("term"), (end - bounds[i]).cast("bigint").alias("tf")),
-    )
+    each_run = (F.posexplode_outer if keep_empty else F.posexplode)(F.slice(bounds, 2, F.size(bounds)))
+    start, end = bounds[F.col("run")], F.col("end")
     return (
         tokenized.withColumn("tokens", F.sort_array(tokens))
         .withColumn("bounds", run_bounds)
-        .select(*keys, F.inline_outer(runs) if keep_empty else F.inline(runs))
+        .select("*", each_run.alias("run", "end"))
+        .select(*keys, tokens[end - 1].alias("term"), (end - start).cast("bigint").alias("tf"))
     )
 
 

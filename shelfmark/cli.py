@@ -23,6 +23,7 @@ from shelfmark.sources import storage
 from shelfmark.sources.inputs import load_books, stream_lines
 from shelfmark.sources.stop_words import default_stop_words, read_stop_words
 from shelfmark.sources.tables import read_parquet, stream_parquet, table_path
+from shelfmark.sources.text_files import read_ordered_lines
 from shelfmark.streaming.arrivals import ArrivalScores, DailyArrivals, LiveCatalogueCounts, NewAuthorYears
 from shelfmark.streaming.base import StreamJob
 from shelfmark.streaming.words import RunningWordCounts
@@ -31,6 +32,7 @@ STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 DISK_BACKED_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 ARGUMENTS = {
+    "files": {"help": "text files: a folder, a glob or one file"},
     "lines": {"help": "text files (a folder, a glob or one file), or a .parquet table of lines"},
     "books": {"help": "book files (a folder, a glob or one file), or a .parquet table of books"},
     "deliveries": {"help": "Parquet file or folder of deliveries"},
@@ -196,6 +198,13 @@ def pack(spark: SparkSession, args: Namespace) -> None:
     _stop_words(spark, args).write.parquet(table_path(args.data_dir, "stop_words"))
 
 
+@command("pack-lines", "files", "data_dir")
+def pack_lines(spark: SparkSession, args: Namespace) -> None:
+    """Pack text files of any size into the table text_lines, with offsets that order lines but are not exact."""
+    lines = read_ordered_lines(spark, args.files).select("file_path", "place", "line")
+    lines.toDF("file_name", "byte_offset", "line").write.parquet(table_path(args.data_dir, "text_lines"))
+
+
 @command("query", "name", "data_dir", "--output")
 def query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query on a folder of tables."""

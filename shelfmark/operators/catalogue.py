@@ -12,6 +12,11 @@ def book_metadata(books: DataFrame) -> DataFrame:
     return books.select("file_name", *headers.catalogue_fields())
 
 
+def _earliest_capture(pattern: str) -> Column:
+    matching_line = F.min_by("line", F.when(F.col("line").rlike(pattern), F.col("byte_offset")))
+    return F.regexp_extract(matching_line, pattern, 1)
+
+
 def catalogue_from_lines(lines: DataFrame) -> DataFrame:
     """The catalogue, with ``n_lines``, for files that are held as lines and so may be of any size.
 
@@ -26,12 +31,8 @@ def catalogue_from_lines(lines: DataFrame) -> DataFrame:
     }
     # Every label ends in a colon, so most lines are ruled out before the five searches.
     may_match = F.col("line").contains(":") | F.col("line").rlike("(?i)book of ")
-    captures = lines.where(may_match).withColumns(
-        {name: headers.capture("line", pattern) for name, pattern in fields.items()}
-    )
-    earliest = captures.groupBy("file_name").agg(
-        *(F.min_by(name, F.when(F.col(name).isNotNull(), F.col("byte_offset"))).alias(name) for name in fields)
-    )
+    captures = (_earliest_capture(pattern).alias(name) for name, pattern in fields.items())
+    earliest = lines.where(may_match).groupBy("file_name").agg(*captures)
     files = lines.groupBy("file_name").agg(F.count("*").alias("n_lines"))
 
     def first_of(*names: str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.functions.cleaning import tokens
-from shelfmark.functions.columns import rounded
+from shelfmark.functions.columns import array_literal, rounded
 from shelfmark.operators.tfidf import TfidfModel, count_terms, key_columns, norm, tokenize
 from shelfmark.plans.joins import broadcast_if_small
 from shelfmark.plans.ranking import top_k, top_k_per_group, with_position
@@ -162,21 +162,21 @@ def answer_requests(model: TfidfModel, books: DataFrame, requests: DataFrame, k:
     A book is scored once however often it is requested.
     """
     wanted = requests.select(F.col("target_file").alias("probe")).distinct()
-    targets = books.withColumnRenamed("file_name", "probe").join(wanted, "probe", "left_semi")
+    targets = materialize(tokenize(books.withColumnRenamed("file_name", "probe").join(wanted, "probe"), "probe"))
 
     # Books that share no term tie at 0, so only the first few names can fill a short list.
     first_names = [row.file_name for row in books.select("file_name").orderBy("file_name").take(k + 1)]
-    fillers = targets.select(
-        "probe", F.explode(F.lit(first_names).cast("array<string>")).alias("file_name"), F.lit(0.0)
-    )
+    fillers = targets.select("probe", F.explode(array_literal(first_names, "string")), F.lit(0.0))
     scores = (
-        score_probes(model, books, tokenize(targets, "probe"))
+        score_probes(model, books, targets)
         .union(fillers)
         .where(F.col("probe") != F.col("file_name"))
         .groupBy(F.col("probe").alias("target_file"), F.col("file_name").alias("other_file"))
         .agg(F.max("cosine_sim").alias("cosine_sim"))
     )
     answers = materialize(top_k_per_group(scores, ["target_file"], best_first(), k))
-    return requests.join(answers, "target_file", "left").select(
-        "request_id", "target_file", F.coalesce("rank", F.lit(0)).alias("rank"), "other_file", "cosine_sim"
+    answered = requests.join(answers, "target_file")
+    unknown = requests.join(targets, F.col("target_file") == F.col("probe"), "left_anti").withColumn("rank", F.lit(0))
+    return answered.unionByName(unknown, allowMissingColumns=True).select(
+        "request_id", "target_file", "rank", "other_file", "cosine_sim"
     )

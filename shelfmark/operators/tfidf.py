@@ -5,14 +5,14 @@ looks them up in the model, so neither step shuffles anything of the corpus's si
 those of MLlib's ``CountVectorizer`` followed by ``IDF``.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions.cleaning import body_tokens
 from shelfmark.plans.joins import broadcast_if_small, table_bytes
-from shelfmark.plans.ranking import top_k
+from shelfmark.plans.ranking import with_position
 from shelfmark.plans.scratch import materialize
 from shelfmark.sources import storage
 
@@ -86,11 +86,6 @@ def term_statistics(tokenized: DataFrame, stop_words: DataFrame) -> DataFrame:
     return drop_stop_terms(statistics, stop_words)
 
 
-def by_frequency() -> list[Column]:
-    """The order in which terms enter the vocabulary."""
-    return [F.desc("total_count"), F.asc("term")]
-
-
 def idf(doc_freq: Column | str, n_books: Column | int) -> Column:
     """The smoothed inverse document frequency, which is 0 for a term in every book."""
     return F.log((F.lit(n_books) + 1) / (F.coalesce(doc_freq, F.lit(0)) + 1))
@@ -151,9 +146,8 @@ class TfidfModel:
 
     def numbered(self) -> "TfidfModel":
         """The same model with a ``term_id`` that counts from 0, commonest term first."""
-        ranked = top_k(self.terms, by_frequency(), self.n_terms)
-        terms = ranked.withColumn("term_id", F.col("rank") - 1).drop("rank")
-        return TfidfModel(terms, self.n_books, self.n_terms, self.n_bytes)
+        ranked = with_position(self.terms, [F.desc("total_count"), "term"])
+        return replace(self, terms=ranked.withColumn("term_id", F.col("position").cast("int")).drop("position"))
 
     def lookup(self, per_term: DataFrame) -> DataFrame:
         """Prepare a join side that has at most one row per term, and so is no larger than the model."""

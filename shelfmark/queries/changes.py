@@ -9,7 +9,7 @@ from shelfmark.operators import deliveries
 from shelfmark.operators.similarity import DEFAULT_TARGET
 from shelfmark.plans.scratch import scratch_path
 from shelfmark.queries import sql_parts as sql
-from shelfmark.queries.inputs import fitted_corpus, stop_list, whole_books
+from shelfmark.queries.inputs import fitted_for_target, stop_list, whole_books
 from shelfmark.queries.words import WORD_COUNT_SQL
 from shelfmark.sources.tables import read_table, stream_parquet, table_path
 from shelfmark.streaming.arrivals import ArrivalScores, DailyArrivals, LiveCatalogueCounts, NewAuthorYears
@@ -129,7 +129,7 @@ LEFT JOIN (SELECT term, unit FROM units WHERE file_name = '{DEFAULT_TARGET}') US
 
 def stream_similarity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arriving book's cosine to the target, with weights fitted on the corpus."""
-    scores = ArrivalScores(scratch_path(spark, "stream"), *fitted_corpus(spark, data_dir))
+    scores = ArrivalScores(scratch_path(spark, "stream"), *fitted_for_target(spark, data_dir))
     return scores.catch_up(_stream(spark, data_dir))
 
 

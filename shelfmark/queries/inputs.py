@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfmark.operators.similarity import DEFAULT_TARGET, require_book
 from shelfmark.operators.tfidf import TfidfModel
 from shelfmark.sources.tables import read_table
 
@@ -19,3 +20,9 @@ def fitted_corpus(spark: SparkSession, data_dir: str) -> tuple[TfidfModel, DataF
     """A model fitted on the corpus, and the corpus."""
     books = whole_books(spark, data_dir)
     return TfidfModel.fit(books, stop_list(spark, data_dir)), books
+
+
+def fitted_for_target(spark: SparkSession, data_dir: str) -> tuple[TfidfModel, DataFrame]:
+    """The same, but failing before the fit if the target book is missing."""
+    require_book(read_table(spark, data_dir, "book_files"), DEFAULT_TARGET)
+    return fitted_corpus(spark, data_dir)

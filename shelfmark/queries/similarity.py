@@ -6,7 +6,7 @@ from shelfmark.jobs.similarity import run_similarity
 from shelfmark.operators import clusters, latent, related_books, similarity, sketches
 from shelfmark.operators.similarity import DEFAULT_TARGET
 from shelfmark.queries import sql_parts as sql
-from shelfmark.queries.inputs import fitted_corpus, stop_list, whole_books
+from shelfmark.queries.inputs import fitted_corpus, fitted_for_target, stop_list, whole_books
 from shelfmark.sources.tables import read_table, table_path
 
 _TARGET_SCORES = f"""
@@ -26,7 +26,7 @@ TARGET_BOOK_VECTOR_SQL = f"WITH {sql.CORPUS_TFIDF} SELECT term, weight FROM weig
 
 def target_book_vector(spark: SparkSession, data_dir: str) -> DataFrame:
     """The target book's TF-IDF vector."""
-    return similarity.target_vector(*fitted_corpus(spark, data_dir)).select("term", "weight")
+    return similarity.target_vector(*fitted_for_target(spark, data_dir)).select("term", "weight")
 
 
 CANDIDATE_BOOKS_SQL = f"SELECT file_name FROM book_files WHERE file_name <> '{DEFAULT_TARGET}'"
@@ -60,7 +60,7 @@ BOOK_SIMILARITY_SQL = f"WITH {sql.CORPUS_TFIDF}, {_TARGET_SCORES} FROM scores"
 
 def book_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every other book's cosine to the target."""
-    return similarity.book_similarity(*fitted_corpus(spark, data_dir))
+    return similarity.book_similarity(*fitted_for_target(spark, data_dir))
 
 
 TOP_SIMILAR_BOOKS_SQL = f"WITH {sql.CORPUS_TFIDF}, {_TARGET_SCORES} {_TOP_FIVE}"
@@ -68,7 +68,7 @@ TOP_SIMILAR_BOOKS_SQL = f"WITH {sql.CORPUS_TFIDF}, {_TARGET_SCORES} {_TOP_FIVE}"
 
 def top_similar_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five books most like the target."""
-    return similarity.top_similar_books(*fitted_corpus(spark, data_dir))
+    return similarity.top_similar_books(*fitted_for_target(spark, data_dir))
 
 
 BOOK_SIMILARITY_JOB_SQL = f"WITH books AS (FROM book_files WHERE text <> ''), {sql.TFIDF}, {_TARGET_SCORES} {_TOP_FIVE}"
@@ -87,7 +87,7 @@ FROM scores JOIN ({CANDIDATE_PAGES_SQL}) ON other_file = file_name QUALIFY rank
 
 def top_similar_per_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five books most like the target on each page of candidates."""
-    return similarity.top_similar_per_page(*fitted_corpus(spark, data_dir))
+    return similarity.top_similar_per_page(*fitted_for_target(spark, data_dir))
 
 
 SIMILAR_BOOKS_EXPLAINED_SQL = f"""
@@ -100,7 +100,7 @@ QUALIFY row_number() OVER (PARTITION BY other_file ORDER BY round(contribution,
 
 def similar_books_explained(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shared terms that add most to the scores of the five books most like the target."""
-    return similarity.explain_similar_books(*fitted_corpus(spark, data_dir))
+    return similarity.explain_similar_books(*fitted_for_target(spark, data_dir))
 
 
 SIMILAR_BOOKS_FOR_REQUESTS_SQL = f"""
@@ -191,4 +191,4 @@ def book_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latent_similar_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten books nearest the target in subject, even where their words differ."""
-    return latent.latent_similar_books(*fitted_corpus(spark, data_dir))
+    return latent.latent_similar_books(*fitted_for_target(spark, data_dir))

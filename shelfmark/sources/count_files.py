@@ -10,19 +10,18 @@ from pyspark.sql import functions as F
 from shelfmark.sources import storage
 
 LINES_PER_FILE = 1_000_000
-MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 def write_counts(counts: DataFrame, folder: str) -> None:
     """Write ``word, count`` rows to a new folder. ``_SUCCESS`` appears only once every part is in place."""
     storage.require_absent(counts.sparkSession, folder)
     lines = counts.orderBy("word").select(F.concat_ws("\t", "word", F.col("count").cast("string")))
-    lines.write.options(maxRecordsPerFile=LINES_PER_FILE, **MARK_COMPLETE).text(folder)
+    lines.write.options(maxRecordsPerFile=LINES_PER_FILE, **storage.MARK_COMPLETE).text(folder)
 
 
 def read_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Read a complete folder of counts back as ``word, count``. A malformed line fails the read."""
-    if not storage.exists(spark, storage.child(folder, "_SUCCESS")):
+    if not storage.exists(spark, storage.child(folder, storage.COMPLETE_MARKER)):
         raise FileNotFoundError(f"No complete word counts in {folder}")
     # Parts are small enough to read whole. The line reader would take U+FEFF off a part's first word.
     parts = spark.read.text(folder, wholetext=True)

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmark.plans.joins import broadcast_if_small
+from shelfmark.plans.scratch import materialize
 from shelfmark.sources import text_files
 from shelfmark.sources.tables import read_parquet, stream_parquet
 
@@ -26,7 +28,16 @@ def stream_lines(spark: SparkSession, path: str, files_per_batch: int = 1000) ->
 
 
 def load_books(spark: SparkSession, path: str, name_pattern: str = "*") -> DataFrame:
-    """``file_name, text, modified_at`` for every non-empty book. The pattern chooses among plain-text files."""
+    """``file_name, text, modified_at`` for every non-empty book. The pattern chooses among plain-text files.
+
+    A book goes by its base name or, if that occurs in several folders, by its path below the input.
+    """
     if _is_table(path):
         return read_parquet(spark, path, "book_files", spread=True).where(F.col("text") != "")
-    return text_files.read_books(spark, path, name_pattern).select("file_name", "text", "modified_at")
+
+    books = text_files.read_books(spark, path, name_pattern)
+    shared_names = materialize(books.groupBy("file_name").count().where(F.col("count") > 1))
+    if not shared_names.isEmpty():
+        name = F.when(F.col("count").isNull(), F.col("file_name")).otherwise(F.col("file_path"))
+        books = books.join(broadcast_if_small(shared_names), "file_name", "left").withColumn("file_name", name)
+    return books.select("file_name", "text", "modified_at")

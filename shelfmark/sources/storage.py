@@ -4,6 +4,10 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+COMPLETE_MARKER = "_SUCCESS"
+# Writer options that ask for the marker even where a cluster has turned it off.
+MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -42,9 +46,9 @@ def folder_uri(spark: SparkSession, path: str) -> str:
     return as_spark_spells_it.toUri().toString().removesuffix("/") + "/"
 
 
-def completed_folders(spark: SparkSession, parent: str) -> list[str]:
-    """The names of the sub-folders that a Spark write has marked complete, sorted."""
-    file_system, markers = _locate(spark, child(parent, "*/_SUCCESS"))
+def completed_folders(spark: SparkSession, parent: str, name_pattern: str) -> list[str]:
+    """The sorted names of the sub-folders that match a glob and that a Spark write has marked complete."""
+    file_system, markers = _locate(spark, child(parent, f"{name_pattern}/{COMPLETE_MARKER}"))
     return sorted(status.getPath().getParent().getName() for status in file_system.globStatus(markers) or ())
 
 

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.sources import storage
-from shelfmark.sources.count_files import MARK_COMPLETE
 
 _BATCH_ID = re.compile(r"[A-Za-z0-9_-]+")
 _VERSION_FOLDER = re.compile(rf"([0-9]{{10}})\.({_BATCH_ID.pattern})\.[0-9a-f]+")
@@ -35,10 +34,13 @@ class BatchFolder:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._known: list[Version] = []
 
     def versions(self) -> list[Version]:
-        names = map(_VERSION_FOLDER.fullmatch, storage.completed_folders(self.spark, self.root))
-        return [Version(int(name[1]), name[2], storage.child(self.root, name[0])) for name in names if name]
+        """The applied batches in order. They never change, so a later call looks only for newer ones."""
+        while newer := self._complete(f"{self._next_number():010d}.*" if self._known else "*"):
+            self._known += newer
+        return list(self._known)
 
     def find(self, batch_id: str) -> Version | None:
         return next((version for version in self.versions() if version.batch_id == batch_id), None)
@@ -49,12 +51,22 @@ class BatchFolder:
             raise ValueError(f"A batch id takes only letters, digits, '-' and '_': {batch_id!r}")
         if applied := self.find(batch_id):
             return applied
-        number = max((version.number + 1 for version in self.versions()), default=0)
+        number = self._next_number()
         name = f"{number:010d}.{batch_id}.{uuid.uuid4().hex[:12]}"
         version = Version(number, batch_id, storage.child(self.root, name))
         write(version)
         return version
 
+    def _next_number(self) -> int:
+        return self._known[-1].number + 1 if self._known else 0
+
+    def _complete(self, name_pattern: str) -> list[Version]:
+        names = map(_VERSION_FOLDER.fullmatch, storage.completed_folders(self.spark, self.root, name_pattern))
+        found = [Version(int(name[1]), name[2], storage.child(self.root, name[0])) for name in names if name]
+        if len({version.number for version in found}) < len(found):
+            raise OSError(f"Two writers have stored the same version in {self.root}")
+        return found
+
 
 class StoredTable(BatchFolder):
     """A Parquet table with one row per key, whose keys are never null.
@@ -89,7 +101,7 @@ class StoredTable(BatchFolder):
         def write(version: Version) -> None:
             is_snapshot = version.number > 0 and version.number % self.snapshot_every == 0
             stored = self._latest([self.read(), rows]) if is_snapshot else rows
-            stored.write.options(**MARK_COMPLETE).parquet(version.path)
+            stored.write.options(**storage.MARK_COMPLETE).parquet(version.path)
 
         return self.commit(batch_id, write)
 

@@ -41,12 +41,25 @@ def _scan_files(spark: SparkSession, path: str, name_pattern: str) -> DataFrame:
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line, in ``line``. Large files are split between tasks.
 
-    LF, CR and CRLF each end a line, and a byte-order mark that opens a file is dropped.
+    LF, CR and CRLF each end a line, and a byte-order mark that opens a file is dropped. Files named as
+    compressed, such as ``.gz``, are decompressed.
     """
     scan = spark.read.text(path, recursiveFileLookup=True)
     return _with_origin(scan, path, decode_utf8(F.col("value")).alias("line"))
 
 
+def read_ordered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines with a ``place``, which rises through each file without any shuffle.
+
+    Spark tells where a file's split starts but not where a line does, so a place is made of the former and
+    the task's running row count. Only a file's last split shares its task with other files.
+    """
+    scan = spark.read.text(path, recursiveFileLookup=True)
+    row_in_task = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
+    place = 2 * F.col("_metadata.file_block_start") + row_in_task
+    return _with_origin(scan, path, place.alias("place"), decode_utf8(F.col("value")).alias("line"))
+
+
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """The lines, in ``line``, of the text files that appear in a folder tree."""
     reader = spark.readStream.schema("value string").option("maxFilesPerTrigger", files_per_batch)

@@ -49,6 +49,8 @@ TEXT_LINES = [
     ("b.txt", 30, "TITLE: \t First\t "),
     ("b.txt", 10, "Title:"),
     ("b.txt", 120, "Release Date: May, 1999 [EBook #1]\fno\u00a0break\x0bvertical ΟΔΟΣ"),
+    ("c.txt", 0, "The Project Made EBook of , by nobody"),
+    ("c.txt", 50, "The Project Made EBook of Second"),
     ("blank.txt", 0, ""),
     ("blank.txt", 1, None),
 ]

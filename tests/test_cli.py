@@ -132,4 +132,8 @@ def test_streams_over_the_feed(result_of, shelf, feed, tmp_path):
 
 def test_packed_books_serve_the_ready_made_queries(run, result_of, shelf, tmp_path):
     assert run("pack", shelf, tmp_path / "tables") == 0
-    assert dict(result_of("query", "vocabulary", tmp_path / "tables").collect()) == {"apple": 3, "banana": 2, "cherry": 1}
+    vocabulary = result_of("query", "vocabulary", tmp_path / "tables")
+    assert dict(vocabulary.collect()) == {"apple": 3, "banana": 2, "cherry": 1}
+
+    assert run("pack-lines", shelf, tmp_path / "tables") == 0
+    assert ("banana", "end", 2) in result_of("query", "word_pair_counts", tmp_path / "tables").collect()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.sources import text_files
 from shelfmark.sources.count_files import read_counts, write_counts
+from shelfmark.sources.inputs import load_books
 from shelfmark.sources.stop_words import default_stop_words
 from tests.helpers import assert_same_rows, rows_of, stored_rows, table
 
@@ -57,6 +58,23 @@ def test_a_path_may_be_one_file_or_a_glob(spark, folder, path):
     assert rows_of(lines.select("file_path", "line")) == [("bom.txt", "caf\ufffd")]
 
 
+def test_places_order_the_lines_of_a_file_that_many_tasks_read(spark, configure, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", "64")
+    configure("spark.sql.files.openCostInBytes", "1")
+    files = {"long": [""] * 150 + [str(i) for i in range(150)], "short": list("abcdefghijklmnop"), "tiny": ["z"]}
+    for name, lines in files.items():
+        (tmp_path / name).write_text("\n".join(lines))
+
+    found = sorted(rows_of(text_files.read_ordered_lines(spark, str(tmp_path)).select("file_name", "place", "line")))
+    assert [(name, line) for name, _, line in found] == [(name, line) for name in files for line in files[name]]
+    assert len({row[:2] for row in found}) == len(found)
+
+
+def test_books_that_share_a_base_name_go_by_their_paths(spark, folder):
+    names = load_books(spark, str(folder), "*.txt").select("file_name")
+    assert_same_rows(names, zip(["a%20b+c%25.txt", "sub/bom.txt", "sub/year=1/bom.txt"]))
+
+
 def test_provenance_names_each_file_three_ways(spark, folder):
     files = text_files.file_provenance(spark, str(folder))
     assert_same_rows(

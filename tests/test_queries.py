@@ -1,13 +1,14 @@
 """Every ready-made query against its SQL definition."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
 import pytest
 
 from shelfmark.queries.index import QUERIES
 from shelfmark.sources.tables import SCHEMAS
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, rows_of
 
 DEFINITIONS = {
     name: definition
@@ -16,18 +17,33 @@ DEFINITIONS = {
 }
 
 
+@pytest.fixture(scope="module")
+def runs(spark, request):
+    """The selected queries, run a few at a time, since on small tables each leaves most cores idle."""
+
+    def run(name, folder):
+        result = QUERIES[name](spark, folder)
+        return result, rows_of(result)
+
+    selected = [test.callspec.params for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["archive"], case["name"]): pool.submit(run, case["name"], request.getfixturevalue(case["archive"]))
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", DEFINITIONS)
 @pytest.mark.parametrize("archive", ["odd_dir", "data_dir"])
-def test_query_equals_its_definition(spark, request, archive, name):
-    folder = request.getfixturevalue(archive)
+def test_query_equals_its_definition(runs, request, archive, name):
+    result, rows = runs[archive, name].result()
     with duckdb.connect() as database:
         for table in SCHEMAS:
-            database.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
+            database.execute(f"CREATE VIEW {table} AS FROM '{request.getfixturevalue(archive)}/{table}.parquet'")
         expected = database.execute(DEFINITIONS[name])
-        result = QUERIES[name](spark, folder)
-
         assert result.columns == [column[0] for column in expected.description]
-        assert_same_rows(result, expected.fetchall())
+        assert_same_rows(rows, expected.fetchall())
 
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if node in plan]

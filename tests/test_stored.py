@@ -51,6 +51,19 @@ def test_an_unfinished_version_is_ignored_and_a_finished_one_is_final(spark, tmp
     assert_same_rows(stored.read(), [(1, "first")])
 
 
+def test_two_writers_at_once_are_noticed(spark, tmp_path):
+    one, other, reader = (StoredTable(spark, str(tmp_path), SCHEMA, ["key"]) for _ in range(3))
+    rows = table(spark, [(1, "a")], SCHEMA)
+
+    def write_slowly(version):
+        other.upsert("quick", rows)
+        rows.write.parquet(version.path)
+
+    one.commit("slow", write_slowly)
+    with pytest.raises(OSError, match="Two writers"):
+        reader.read()
+
+
 def test_a_batch_id_cannot_name_another_folder(spark, tmp_path):
     with pytest.raises(ValueError, match="batch id"):
         StoredTable(spark, str(tmp_path), SCHEMA, ["key"]).upsert("../x", table(spark, [], SCHEMA))

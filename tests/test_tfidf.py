@@ -14,7 +14,7 @@ from shelfmark.operators.tfidf import TfidfModel, tokenize
 from shelfmark.plans import joins
 from shelfmark.queries.inputs import fitted_corpus
 from tests import brute_force
-from tests.helpers import assert_same_rows, books_of, final_plan, rows_of
+from tests.helpers import assert_same_rows, books_of, final_plan, rows_of, table
 
 FRUIT = {
     "10.txt": "apple apple banana common",
@@ -108,6 +108,13 @@ def test_a_missing_target_is_named_but_an_empty_one_scores_zero(spark, stop_word
     assert similarity.explain_similar_books(model, books, "empty.txt").isEmpty()
 
 
+def test_a_request_for_the_only_book_is_not_taken_for_an_unknown_one(spark, stop_words):
+    books = books_of(spark, {"a": "apple"})
+    requests = table(spark, [(1, "a"), (2, "b")], "request_id bigint, target_file string")
+    answers = similarity.answer_requests(TfidfModel.fit(books, stop_words), books, requests)
+    assert rows_of(answers) == [(2, "b", 0, None, None)]
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_a_page_holds_the_candidates_at_its_positions(spark):
     names = [f"{i}.txt" for i in range(40)]

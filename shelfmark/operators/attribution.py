@@ -44,7 +44,8 @@ def split_books(books: DataFrame, hold_out_every: int = 5) -> DataFrame:
 def learn_markers(training: DataFrame) -> DataFrame:
     """``term, author, weight`` from books with ``author, text``. Each author's weights have length 1.
 
-    A marker weighs its share of the divergence between the author's books and the rest.
+    A marker weighs what it adds to the divergence between the author's books and the rest, and less the
+    more of its uses are other authors'.
     """
     authors = materialize(training.groupBy("author").agg(F.count("*").alias("author_books")))
     n_books = authors.agg(F.sum("author_books")).first()[0]
@@ -59,12 +60,13 @@ def learn_markers(training: DataFrame) -> DataFrame:
     # One use is discounted, so that a term has to recur, and one is granted to the other authors.
     own_rate = (F.col("uses") - 1) / F.col("author_books")
     others_rate = (F.col("all_uses") - F.col("uses") + 1) / (F.lit(n_books) - F.col("author_books") + 1)
+    share = F.col("uses") / F.col("all_uses")
     markers = materialize(
         usage.where(F.col("uses") > 1)
         .join(broadcast_if_small(terms), "term")
         .join(broadcast_if_small(authors), "author")
-        .where((own_rate >= LEAST_LIFT * others_rate) & (F.col("uses") >= LEAST_SHARE * F.col("all_uses")))
-        .select("term", "author", (own_rate * F.log(own_rate / others_rate)).alias("weight"))
+        .where((own_rate >= LEAST_LIFT * others_rate) & (share >= LEAST_SHARE))
+        .select("term", "author", (own_rate * F.log(own_rate / others_rate) * share**2).alias("weight"))
     )
     lengths = markers.groupBy("author").agg(norm().alias("length"))
     scaled = skew_safe_join(markers, lengths, "author")

@@ -76,7 +76,8 @@ def influence_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 NETWORK_SIZE_SQL = f"""
-WITH {sql.NETWORK} SELECT (SELECT count(*) FROM records) AS valid_records, (SELECT count(*) FROM edges) AS connections"""
+WITH {sql.NETWORK}
+SELECT (SELECT count(*) FROM records) AS valid_records, (SELECT count(*) FROM edges) AS connections"""
 
 
 def network_size(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +119,8 @@ def author_network_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_network(spark, table_path(data_dir, "book_files"))
 
 
-TOP_INFLUENCED_AUTHORS_SQL = f"SELECT *, {sql.rank('in_degree', 'author')} FROM ({AUTHOR_DEGREES_SQL}) QUALIFY rank <= 5"
+TOP_INFLUENCED_AUTHORS_SQL = f"""
+SELECT *, {sql.rank("in_degree", "author")} FROM ({AUTHOR_DEGREES_SQL}) QUALIFY rank <= 5"""
 
 
 def top_influenced_authors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,8 +207,10 @@ source AS (
     GROUP BY author ORDER BY count(author1) DESC, author LIMIT 1),
 walks(author, hops) AS (
     SELECT author, 0 FROM source
-    UNION SELECT author2, hops + 1 FROM walks JOIN links ON author = author1 WHERE hops < (SELECT count(*) FROM authors))
-SELECT author, (FROM source) AS source_author, min(hops) AS hops FROM authors LEFT JOIN walks USING (author) GROUP BY 1"""
+    UNION SELECT author2, hops + 1 FROM walks JOIN links ON author = author1
+    WHERE hops < (SELECT count(*) FROM authors))
+SELECT author, (FROM source) AS source_author, min(hops) AS hops
+FROM authors LEFT JOIN walks USING (author) GROUP BY 1"""
 
 
 def author_hops(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,7 +102,8 @@ def catalogue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _earliest_sql(pattern: str) -> str:
-    return f"trim(arg_min(regexp_extract(line, '{pattern}', 1), byte_offset) FILTER (regexp_matches(line, '{pattern}')), ' ')"
+    capture = f"trim(regexp_extract(line, '{pattern}', 1), ' ')"
+    return f"arg_min({capture}, byte_offset) FILTER (regexp_matches(line, '{pattern}'))"
 
 
 _LINE_TITLE = _earliest_sql(rf"(?i)title:[\t-\r ]*({sql.IN_LINE}+)")

@@ -42,8 +42,24 @@ def catalogue_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.read()
 
 
+REJECTED_DELIVERIES_SQL = f"""
+WITH {sql.VALID_DELIVERIES}
+SELECT DISTINCT delivery_id, file_name, change_kind,
+       CASE WHEN file_name IS NULL THEN 'no_file_name'
+            WHEN modified_at IS NULL THEN 'no_modified_at'
+            ELSE 'unknown_change_kind' END AS reason
+FROM book_arrivals ANTI JOIN valid USING (delivery_id)"""
+
+
+def rejected_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deliveries that cannot be applied, each with the reason, to hand back to the sender."""
+    rejected = deliveries.rejected_deliveries(read_table(spark, data_dir, "book_arrivals"))
+    return rejected.select("delivery_id", "file_name", "change_kind", "reason")
+
+
 def _doc_freq_sql(books: str) -> str:
-    return f"SELECT term, count(*) AS n FROM (SELECT unnest(list_distinct({sql.BODY_TOKENS})) AS term FROM {books}) GROUP BY 1"
+    holdings = f"SELECT unnest(list_distinct({sql.BODY_TOKENS})) AS term FROM {books}"
+    return f"SELECT term, count(*) AS n FROM ({holdings}) GROUP BY 1"
 
 
 DOCUMENT_FREQUENCY_REFRESH_SQL = f"""
@@ -64,7 +80,8 @@ def document_frequency_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 AUTHOR_DEGREES_REFRESH_SQL = f"""
 WITH {_BOOKS_LEFT}, earlier AS ({sql.records()}), later AS ({sql.records("books_left")})
-SELECT author1 AS author, count(*) FILTER (is_earlier) AS degree_before, count(*) FILTER (NOT is_earlier) AS degree_after
+SELECT author1 AS author, count(*) FILTER (is_earlier) AS degree_before,
+       count(*) FILTER (NOT is_earlier) AS degree_after
 FROM (SELECT author1, true AS is_earlier FROM ({sql.edges("earlier")})
       UNION ALL SELECT author1, false FROM ({sql.edges("later")}))
 GROUP BY 1"""

@@ -12,7 +12,8 @@ from shelfmark.sources.tables import read_table, table_path
 _TARGET_SCORES = f"""
 target AS (SELECT term, unit AS target_unit FROM units WHERE file_name = '{DEFAULT_TARGET}'),
 scores AS (
-    SELECT '{DEFAULT_TARGET}' AS target_file, file_name AS other_file, coalesce(sum(unit * target_unit), 0) AS cosine_sim
+    SELECT '{DEFAULT_TARGET}' AS target_file, file_name AS other_file,
+           coalesce(sum(unit * target_unit), 0) AS cosine_sim
     FROM books LEFT JOIN units USING (file_name) LEFT JOIN target USING (term)
     WHERE file_name <> '{DEFAULT_TARGET}' GROUP BY file_name)"""
 _TOP_FIVE = f"SELECT *, {sql.rank('cosine_sim', 'other_file')} FROM scores QUALIFY rank <= 5"
@@ -21,7 +22,8 @@ pairs AS (
     SELECT a.file_name AS target_file, b.file_name AS other_file, sum(a.unit * b.unit) AS cosine_sim
     FROM units a JOIN units b USING (term) WHERE a.file_name <> b.file_name GROUP BY ALL)"""
 
-TARGET_BOOK_VECTOR_SQL = f"WITH {sql.CORPUS_TFIDF} SELECT term, weight FROM weights WHERE file_name = '{DEFAULT_TARGET}'"
+TARGET_BOOK_VECTOR_SQL = f"""
+WITH {sql.CORPUS_TFIDF} SELECT term, weight FROM weights WHERE file_name = '{DEFAULT_TARGET}'"""
 
 
 def target_book_vector(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -139,6 +139,11 @@ def book_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.learn_topics(whole_books(spark, data_dir), stop_list(spark, data_dir)).labelled_shares()
 
 
+def topic_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten leading terms of each of those topics, with their probabilities."""
+    return topics.learn_topics(whole_books(spark, data_dir), stop_list(spark, data_dir)).terms
+
+
 def related_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each term, five that are used alike, to widen searches."""
     return latent.related_terms(*fitted_corpus(spark, data_dir))

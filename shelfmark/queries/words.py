@@ -22,7 +22,8 @@ _WORDS_BY_RULE = {
 
 
 def _counts_sql(rule: WordRule, source: str = "text_lines") -> str:
-    return f"SELECT word, count(*) AS count FROM (SELECT unnest({_WORDS_BY_RULE[rule]}) AS word FROM {source}) GROUP BY 1"
+    occurrences = f"SELECT unnest({_WORDS_BY_RULE[rule]}) AS word FROM {source}"
+    return f"SELECT word, count(*) AS count FROM ({occurrences}) GROUP BY 1"
 
 
 def _places_sql(rule: WordRule) -> str:

@@ -46,7 +46,8 @@ def test_books_lie_nearest_to_the_mean_of_their_own_cluster(spark, request, arch
     rows = [placed[name] for name in names if placed[name].cluster is not None]
     vectors = matrix[matrix.any(axis=1)]
     used, cluster = np.unique([row.cluster for row in rows], return_inverse=True)
-    distances = np.array([np.linalg.norm(vectors - vectors[cluster == i].mean(axis=0), axis=1) for i in range(len(used))])
+    means = [vectors[cluster == i].mean(axis=0) for i in range(len(used))]
+    distances = np.array([np.linalg.norm(vectors - mean, axis=1) for mean in means])
     assert [row.distance for row in rows] == pytest.approx(distances[cluster, np.arange(len(rows))], abs=2e-3)
     assert np.mean(distances.argmin(axis=0) == cluster) >= 0.97
     assert len(used) >= min(len(np.unique(vectors.round(9), axis=0)), 18)
@@ -66,7 +67,8 @@ def test_latent_directions_span_the_leading_singular_vectors(spark):
     chance = np.random.default_rng(1)
     matrix = chance.standard_normal((60, 4)) @ chance.standard_normal((4, 30)) + 0.1 * chance.random((60, 30))
     entries = [(str(i), term, weight) for (i, term), weight in np.ndenumerate(matrix)]
-    found = latent.latent_directions(unit_vectors(table(spark, entries, "name string, term_id int, weight double")), 30, 4)
+    vectors = unit_vectors(table(spark, entries, "name string, term_id int, weight double"))
+    found = latent.latent_directions(vectors, width=30, dimensions=4)
     exact = np.linalg.svd(brute_force.unit_rows(matrix))[2][:4]
     assert found.T @ found == pytest.approx(exact.T @ exact, abs=1e-3)
 

@@ -4,7 +4,6 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from shelfmark.functions import sparse
 from shelfmark.operators import neighbours
@@ -43,7 +42,8 @@ def vectors(spark, monkeypatch):
     monkeypatch.setattr(sparse, "STRIP_SIZE", 100)
     n_holders = np.count_nonzero(MATRIX, axis=0)
     entries = [(NAMES[i], term, MATRIX[i, term], n_holders[term]) for i, term in zip(*MATRIX.nonzero())]
-    return unit_vectors(table(spark, entries, "name string, term_id int, weight double, doc_freq int"), is_shared_term())
+    weights = table(spark, entries, "name string, term_id int, weight double, doc_freq int")
+    return unit_vectors(weights, is_shared_term())
 
 
 def best_partners(cosines: np.ndarray, k: int) -> list[tuple]:

@@ -25,7 +25,8 @@ FRUIT = {
 }
 FRUIT_SCORES = {"a.txt": 1.0, "b.txt": 0.097197, "c.txt": 0.0, "d.txt": 0.0}
 
-PIECES = ["*", "***", "*** START OF", "***\r\nend of", "start of", " ", "\u00a0", "We're", "é", "e\u0301", "_2", "½", "İ"]
+PIECES = ["*", "***", "*** START OF", "***\r\nend of", "start of"]
+PIECES += [" ", "\u00a0", "We're", "é", "e\u0301", "_2", "½", "İ"]
 
 
 @settings(max_examples=10, deadline=None, database=None, derandomize=True)

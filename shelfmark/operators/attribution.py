@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions import headers
 from shelfmark.operators.similarity import best_first
-from shelfmark.operators.tfidf import count_terms, norm, tokenize
+from shelfmark.operators.tfidf import count_terms, norm, tokenize, with_term_key
 from shelfmark.plans.joins import broadcast_if_small, skew_safe_join
 from shelfmark.plans.ranking import top_k_per_group, with_position
 from shelfmark.plans.scratch import materialize
@@ -77,7 +77,7 @@ def predict_authors(books: DataFrame, markers: DataFrame) -> DataFrame:
     """``file_name, predicted_author`` for the books whose body holds a term of a stored table of markers."""
     evidence = (
         count_terms(tokenize(books))
-        .join(broadcast_if_small(markers), "term")
+        .join(broadcast_if_small(with_term_key(markers)), "term_key")
         .groupBy("file_name", "author")
         .agg(F.sum((1 + F.log("tf")) * F.col("weight")).alias("score"))
     )

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions import headers
+from shelfmark.functions.cleaning import body_tokens
 from shelfmark.functions.columns import rounded, total
-from shelfmark.operators.tfidf import TfidfModel, drop_stop_terms, tokenize
+from shelfmark.operators.tfidf import TfidfModel, drop_stop_terms, tokenize, with_term_key
 from shelfmark.plans.ranking import top_k_per_group
 
 COVERAGE_SIZES = (1_024, 4_096, 16_384, 65_536, 262_144)
@@ -41,10 +42,11 @@ def vocabulary_coverage(
     Smaller vocabularies are the start of the largest, so one fit and one more pass serve all sizes.
     """
     model = TfidfModel.fit(books, stop_words, max(sizes)).numbered()
-    occurrences = drop_stop_terms(tokenize(books).select("file_name", F.explode("tokens").alias("term")), stop_words)
+    occurrences = drop_stop_terms(books.select("file_name", F.explode(body_tokens()).alias("term")), stop_words)
     place = F.coalesce("term_id", F.lit(max(sizes)))
     per_book = (
-        occurrences.join(model.lookup(model.terms), "term", "left")
+        with_term_key(occurrences)
+        .join(model.lookup(model.terms), "term_key", "left")
         .groupBy("file_name")
         .agg(F.count("*").alias("length"), *(F.count_if(place < size).alias(f"kept_{size}") for size in sizes))
     )

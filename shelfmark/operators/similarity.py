@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.cleaning import tokens
 from shelfmark.functions.columns import array_literal, rounded
-from shelfmark.operators.tfidf import TfidfModel, count_terms, key_columns, norm, tokenize
+from shelfmark.operators.tfidf import TfidfModel, count_terms, key_columns, norm, tokenize, with_term_key
 from shelfmark.plans.joins import broadcast_if_small
 from shelfmark.plans.ranking import top_k, top_k_per_group, with_position
 from shelfmark.plans.scratch import materialize
@@ -61,8 +61,8 @@ def score_against(model: TfidfModel, tokenized: DataFrame, unit_vector: DataFram
     weight = F.col("tf") * F.col("idf")
     return (
         count_terms(tokenized, keep_empty=True)
-        .join(model.lookup(model.terms), "term", "left")
-        .join(model.lookup(unit_vector), "term", "left")
+        .join(model.lookup(model.terms), "term_key", "left")
+        .join(model.lookup(unit_vector), "term_key", "left")
         .groupBy(*key_columns(tokenized))
         .agg(cosine(F.sum(weight * F.col("unit_weight")), norm(weight)).alias("cosine_sim"))
     )
@@ -120,7 +120,7 @@ def explain_similar_books(
     vectors = with_unit_weights(model.weigh(tokenize(books.where(F.col("file_name").isin(nearest)))), "file_name")
     target_weights = unit_target_vector(model, books, target).withColumnRenamed("unit_weight", "target_weight")
     shared = (
-        vectors.join(model.lookup(target_weights), "term")
+        vectors.join(model.lookup(target_weights), ["term_key", "term"])
         .withColumn("contribution", F.col("unit_weight") * F.col("target_weight"))
         .withColumn("cosine_sim", F.least(F.sum("contribution").over(Window.partitionBy("file_name")), F.lit(1.0)))
     )
@@ -139,7 +139,7 @@ def score_probes(model: TfidfModel, books: DataFrame, probes: DataFrame) -> Data
     weight = F.col("tf") * F.col("idf")
     products = (
         count_terms(tokenize(books))
-        .join(broadcast_if_small(listings), "term")
+        .join(broadcast_if_small(with_term_key(listings).drop("term")), "term_key")
         .groupBy("file_name", "probe")
         .agg(F.sum(weight * F.coalesce("unit_weight", weight)).alias("dot"))
     )

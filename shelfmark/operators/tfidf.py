@@ -47,23 +47,32 @@ def remove_stop_words(tokenized: DataFrame, stop_words: DataFrame) -> DataFrame:
     return marked.groupBy(*keys).agg(kept["token"].alias("tokens"))
 
 
+def with_term_key(terms: DataFrame) -> DataFrame:
+    """Add ``term_key``, the 64-bit hash by which :func:`count_terms` knows a ``term``.
+
+    Numbers sort and join much faster than strings. The chance that a term is taken for one of a full
+    vocabulary is about 1 in 10^14.
+    """
+    return terms.withColumn("term_key", F.xxhash64("term"))
+
+
 def count_terms(tokenized: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """The key columns, ``term`` and ``tf``. With ``keep_empty``, a text without tokens gives a null term.
+    """The key columns, ``term_key`` and ``tf``. With ``keep_empty``, a text without tokens gives one row of nulls.
 
-    Counts are the lengths of the runs in each row's sorted tokens, which takes no shuffle.
+    Counts are the lengths of the runs in each row's sorted keys, which takes no shuffle.
     """
     keys = key_columns(tokenized)
-    tokens, bounds = F.col("tokens"), F.col("bounds")
+    hashes, bounds = F.col("hashes"), F.col("bounds")
     run_bounds = F.filter(
-        F.sequence(F.lit(0), F.size(tokens)), lambda i: ~F.get(tokens, i - 1).eqNullSafe(F.get(tokens, i))
+        F.sequence(F.lit(0), F.size(hashes)), lambda i: ~F.get(hashes, i - 1).eqNullSafe(F.get(hashes, i))
     )
-    each_run = (F.posexplode_outer if keep_empty else F.posexplode)(F.slice(bounds, 2, F.size(bounds)))
-    start, end = bounds[F.col("run")], F.col("end")
+    n_runs = F.greatest(F.size(bounds) - 1, F.lit(0))
+    runs = F.arrays_zip(F.array_distinct(hashes), F.slice(bounds, 1, n_runs), F.slice(bounds, 2, n_runs))
     return (
-        tokenized.withColumn("tokens", F.sort_array(tokens))
+        tokenized.withColumn("hashes", F.sort_array(F.transform("tokens", lambda token: F.xxhash64(token))))
         .withColumn("bounds", run_bounds)
-        .select("*", each_run.alias("run", "end"))
-        .select(*keys, tokens[end - 1].alias("term"), (end - start).cast("bigint").alias("tf"))
+        .select(*keys, (F.inline_outer if keep_empty else F.inline)(runs).alias("term_key", "start", "end"))
+        .select(*keys, "term_key", (F.col("end") - F.col("start")).cast("bigint").alias("tf"))
     )
 
 
@@ -75,10 +84,8 @@ def drop_stop_terms(terms: DataFrame, stop_words: DataFrame) -> DataFrame:
 def term_statistics(tokenized: DataFrame, stop_words: DataFrame) -> DataFrame:
     """``term, total_count, doc_freq`` for every term, from one pass over the tokens."""
     # Each text lists its tokens and then, once more, its distinct tokens.
-    mentions = tokenized.select(
-        F.size("tokens").alias("n_tokens"),
-        F.posexplode(F.concat("tokens", F.array_distinct("tokens"))).alias("position", "term"),
-    )
+    mention = F.posexplode(F.concat("tokens", F.array_distinct("tokens"))).alias("position", "term")
+    mentions = tokenized.withColumn("n_tokens", F.size("tokens")).select("n_tokens", mention)
     is_occurrence = F.col("position") < F.col("n_tokens")
     statistics = mentions.groupBy("term").agg(
         F.count_if(is_occurrence).alias("total_count"), F.count_if(~is_occurrence).alias("doc_freq")
@@ -150,12 +157,12 @@ class TfidfModel:
         return replace(self, terms=ranked.withColumn("term_id", F.col("position").cast("int")).drop("position"))
 
     def lookup(self, per_term: DataFrame) -> DataFrame:
-        """Prepare a join side that has at most one row per term, and so is no larger than the model."""
-        return broadcast_if_small(per_term, self.n_bytes)
+        """Prepare a table for a join on ``term_key``. With at most one row per term, it is no larger than the model."""
+        return broadcast_if_small(with_term_key(per_term), self.n_bytes)
 
     def weigh(self, tokenized: DataFrame) -> DataFrame:
         """One row per text and vocabulary term in it: the keys, the model's columns, ``tf`` and ``weight``."""
-        known = count_terms(tokenized).join(self.lookup(self.terms), "term")
+        known = count_terms(tokenized).join(self.lookup(self.terms), "term_key")
         return known.withColumn("weight", F.col("tf") * F.col("idf"))
 
 
@@ -167,5 +174,5 @@ def norm(weight: Column | str = "weight") -> Column:
 
 def vector_norms(model: TfidfModel, books: DataFrame) -> DataFrame:
     """``file_name, norm`` for every book, those without terms too."""
-    counts = count_terms(tokenize(books), keep_empty=True).join(model.lookup(model.terms), "term", "left")
+    counts = count_terms(tokenize(books), keep_empty=True).join(model.lookup(model.terms), "term_key", "left")
     return counts.groupBy("file_name").agg(norm(F.col("tf") * F.col("idf")).alias("norm"))

@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 COMPLETE_MARKER = "_SUCCESS"
 # Writer options that ask for the marker even where a cluster has turned it off.
@@ -30,10 +30,14 @@ def require_absent(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"Output folder already exists: {path}")
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files below a folder."""
+def is_file(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
+    return file_system.isFile(location)
+
+
+def size_in_bytes(scan: DataFrame) -> int:
+    """The size of the files behind a plain scan, from the listing that Spark has already made."""
+    return int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def folder_uri(spark: SparkSession, path: str) -> str:

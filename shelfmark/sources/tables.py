@@ -34,7 +34,7 @@ def read_parquet(spark: SparkSession, path: str, like: str, spread: bool = False
     """
     table = spark.read.schema(SCHEMAS[like]).parquet(path)
     cores = spark.sparkContext.defaultParallelism
-    if spread and storage.size_in_bytes(spark, path) < cores * SMALLEST_SPLIT_BYTES:
+    if spread and storage.size_in_bytes(table) < cores * SMALLEST_SPLIT_BYTES:
         return table.repartition(cores)
     return table
 
@@ -47,6 +47,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
 def stream_parquet(spark: SparkSession, path: str, like: str, files_per_batch: int = 1000) -> DataFrame:
     """Read a Parquet file, or each file that appears in a folder, as a stream with the schema of ``like``."""
     reader = spark.readStream.schema(SCHEMAS[like]).option("maxFilesPerTrigger", files_per_batch)
-    # A plain path has to be a folder, while a glob may also match a single file.
-    parent, slash, name = path.rstrip("/").rpartition("/")
-    return reader.parquet(f"{parent}{slash}{{{name}}}")
+    if storage.is_file(spark, path):
+        # A stream refuses the path of a single file, but takes a glob that matches only that file.
+        path = f"{path[:-1]}[{path[-1]}]"
+    return reader.parquet(path)

@@ -1,6 +1,7 @@
 """Every ready-made query against its SQL definition."""
 
 import inspect
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
@@ -47,3 +48,4 @@ def test_query_equals_its_definition(runs, request, archive, name):
 
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if node in plan]
+    assert not re.search(r"Filter .*regexp_extract", plan), "a pushed-down filter searches the text a second time"

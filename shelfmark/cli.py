@@ -228,6 +228,7 @@ def run(spark: SparkSession, args: Namespace) -> int:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command in a session of its own, with reports on standard output."""
     args = parser.parse_args(argv)
     log.addHandler(logging.StreamHandler(sys.stdout))
     log.setLevel(logging.INFO)

@@ -11,6 +11,7 @@ from shelfmark.operators.word_counts import compare_counts, count_words
 from shelfmark.sources.count_files import read_counts, write_counts
 from shelfmark.sources.inputs import load_lines
 from shelfmark.sources.stored import BatchFolder, Version
+from shelfmark.sources.tables import empty_table
 
 
 def run_word_count(
@@ -47,7 +48,7 @@ def merge_word_counts(
     def totals_before(version: Version) -> DataFrame:
         earlier = [other.path for other in totals.versions() if other.number < version.number]
         folder = earlier[-1] if earlier else start_from
-        return read_counts(spark, folder) if folder else spark.createDataFrame([], "word string, count bigint")
+        return read_counts(spark, folder) if folder else empty_table(spark, "word string, count bigint")
 
     def write(version: Version) -> None:
         both = totals_before(version).unionByName(count_words(load_lines(spark, input_path), rule))

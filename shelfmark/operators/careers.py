@@ -29,6 +29,7 @@ class Careers:
 
     @classmethod
     def of(cls, records: DataFrame, window: int) -> "Careers":
+        """Store the careers of distinct ``author, release_year`` records."""
         own_in_reach = Window.partitionBy("author").orderBy("release_year").rangeBetween(*around(window))
         authors = materialize(
             count_links(records, {"links": around(window)})

@@ -9,6 +9,7 @@ edge is built, and the number of groups is bounded by the calendar rather than b
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +18,10 @@ from shelfmark.operators.careers import Careers
 from shelfmark.operators.network import YEAR_WINDOW
 from shelfmark.operators.network_graph import year_components
 from shelfmark.plans.components import name_groups
+from shelfmark.plans.joins import broadcast_if_small
 from shelfmark.plans.scratch import materialize
 
+# Authors stop moving once a pass adds less than this to the modularity.
 LEAST_GAIN = 1e-3
 
 
@@ -32,6 +35,7 @@ class _Grouping:
 
     @classmethod
     def of(cls, careers: Careers, authors: DataFrame) -> "_Grouping":
+        """Gather the totals per group and year. An author's own pairs are counted with their first year."""
         records = authors.select("group", "own_pairs", F.posexplode("years").alias("nth", "year"))
         totals = records.groupBy("group", "year").agg(
             F.count("*"), F.sum(F.when(F.col("nth") == 0, F.col("own_pairs")).otherwise(0))
@@ -58,15 +62,9 @@ def _by_first_decade(careers: Careers) -> DataFrame:
 def _move_authors(careers: Careers, grouping: _Grouping) -> DataFrame:
     """Put every author in the group, its own or a linked one, to which it adds the most modularity."""
     years, groups = np.nonzero(grouping.in_reach)
-    in_reach = grouping.authors.sparkSession.range(1, numPartitions=1).select(
-        F.inline(
-            F.arrays_zip(
-                array_literal(groups.tolist(), "bigint").alias("option"),
-                array_literal(careers.years[years].tolist(), "int").alias("year"),
-                array_literal(grouping.in_reach[years, groups].tolist(), "double").alias("n_records"),
-            )
-        )
-    )
+    cells = pa.table({"year": careers.years[years], "option": groups, "n_records": grouping.in_reach[years, groups]})
+    in_reach = broadcast_if_small(grouping.authors.sparkSession.createDataFrame(cells), 3 * cells.nbytes)
+
     is_own = (F.col("option") == F.col("group")).cast("int")
     links = F.sum("n_records") - is_own * F.col("own_pairs")
     group_degrees = array_literal(grouping.edges.sum(axis=1).tolist(), "double")
@@ -74,8 +72,9 @@ def _move_authors(careers: Careers, grouping: _Grouping) -> DataFrame:
     gain = links - F.col("degree") * others_degree / float(grouping.edges.sum())
     career = ["author", "years", "degree", "own_pairs"]
     return (
-        grouping.authors.withColumn("year", F.explode("years"))
-        .join(F.broadcast(in_reach), "year")
+        grouping.authors.repartition("author")
+        .withColumn("year", F.explode("years"))
+        .join(in_reach, "year")
         .groupBy(*career, "group", "option")
         .agg(gain.alias("gain"))
         .groupBy(*career)

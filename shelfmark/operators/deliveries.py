@@ -17,6 +17,7 @@ VERSION_SCHEMA = "file_name string, modified_at timestamp_ntz, delivery_id bigin
 
 
 def is_put() -> Column:
+    """Whether a delivery adds or replaces a book."""
     return F.col("change_kind") == "put"
 
 
@@ -31,6 +32,7 @@ def rejection_reason() -> Column:
 
 
 def valid_deliveries(deliveries: DataFrame) -> DataFrame:
+    """The deliveries that can be applied, repeats included."""
     return deliveries.where(rejection_reason().isNull())
 
 

@@ -168,7 +168,8 @@ def answer_requests(model: TfidfModel, books: DataFrame, requests: DataFrame, k:
     first_names = [row.file_name for row in books.select("file_name").orderBy("file_name").take(k + 1)]
     fillers = targets.select("probe", F.explode(array_literal(first_names, "string")), F.lit(0.0))
     scores = (
-        score_probes(model, books, targets)
+        top_k_per_group(score_probes(model, books, targets), ["probe"], best_first("file_name"), k + 1)
+        .drop("rank")
         .union(fillers)
         .where(F.col("probe") != F.col("file_name"))
         .groupBy(F.col("probe").alias("target_file"), F.col("file_name").alias("other_file"))

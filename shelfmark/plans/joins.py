@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType
+from pyspark.sql.types import BinaryType, FractionalType, StringType
 
 from shelfmark.functions.columns import total
 
@@ -33,7 +33,8 @@ def _measure(rows: DataFrame) -> int:
 def broadcast_if_small(rows: DataFrame, n_bytes: int | None = None) -> DataFrame:
     """Mark a join side for broadcast if its measured size allows, and else for a shuffle join.
 
-    Without ``n_bytes`` the table is scanned to measure it, so it should be a stored one.
+    In a shuffle join, adaptive execution splits the other side's hot keys. Without ``n_bytes`` the table
+    is scanned to measure it, so it should be a stored one.
     """
     n_bytes = _measure(rows) if n_bytes is None else n_bytes
     return F.broadcast(rows) if n_bytes <= BROADCAST_LIMIT_BYTES else rows.hint("merge")
@@ -44,7 +45,7 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = TIL
 
     Each side of a hot key is cut into pieces of about ``tile_rows`` rows, and each pair of pieces is joined
     on its own. Other keys join as usual, so the result is that of a plain join. Both sides are read twice,
-    once to count their keys.
+    once to count their keys. The list of hot keys is broadcast, so it holds only the hashes of the hottest.
     """
     sides = left.select(F.xxhash64(key).alias("_key"), F.lit(True).alias("is_left")).unionByName(
         right.select(F.xxhash64(key).alias("_key"), F.lit(False).alias("is_left"))
@@ -63,12 +64,14 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = TIL
 
     def spread(side: DataFrame, own: str, other: str) -> DataFrame:
         own_pieces, other_pieces = (F.greatest(f"_{name}_pieces", F.lit(1)) for name in (own, other))
+        # A task that is run again has to choose the same pieces, and computed doubles may differ in the last bit.
+        exact = [field.name for field in side.schema if not isinstance(field.dataType, FractionalType)]
         return (
             side.withColumn("_key", F.xxhash64(key))
             .join(hot_keys, "_key", "left")
             .select(
                 *side.columns,
-                F.pmod(F.xxhash64(*side.columns), own_pieces).alias(f"_{own}_piece"),
+                F.pmod(F.xxhash64(*exact), own_pieces).alias(f"_{own}_piece"),
                 F.explode(F.sequence(F.lit(0), other_pieces - 1)).alias(f"_{other}_piece"),
             )
             .repartition(shuffle_width(side.sparkSession), *tile)

@@ -13,6 +13,7 @@ def whole_books(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stop_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive's stop words."""
     return read_table(spark, data_dir, "stop_words")
 
 

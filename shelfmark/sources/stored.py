@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.sources import storage
+from shelfmark.sources.tables import empty_table
 
 _BATCH_ID = re.compile(r"[A-Za-z0-9_-]+")
 _VERSION_FOLDER = re.compile(rf"([0-9]{{10}})\.({_BATCH_ID.pattern})\.[0-9a-f]+")
@@ -43,6 +44,7 @@ class BatchFolder:
         return list(self._known)
 
     def find(self, batch_id: str) -> Version | None:
+        """The version that a batch wrote, if it has been applied."""
         return next((version for version in self.versions() if version.batch_id == batch_id), None)
 
     def commit(self, batch_id: str, write: Callable[[Version], None]) -> Version:
@@ -75,9 +77,7 @@ class StoredTable(BatchFolder):
     which bounds the number of folders that a read has to merge.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str, schema: str, keys: Sequence[str], snapshot_every: int = 32
-    ):
+    def __init__(self, spark: SparkSession, root: str, schema: str, keys: Sequence[str], snapshot_every: int = 32):
         super().__init__(spark, root)
         self.schema = schema
         self.keys = list(keys)
@@ -91,7 +91,7 @@ class StoredTable(BatchFolder):
         """The current rows, or those that stood just before a version."""
         versions = [version for version in self.versions() if not before or version.number < before.number]
         if not versions:
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return empty_table(self.spark, self.schema)
         snapshot, *later = versions[-1 - versions[-1].number % self.snapshot_every :]
         return self._overlay(self.rows_of(snapshot), [self.rows_of(version) for version in later])
 

@@ -26,6 +26,11 @@ def table_path(data_dir: str, name: str) -> str:
     return storage.child(data_dir, f"{name}.parquet")
 
 
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """A table without rows, which the optimizer knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def read_parquet(spark: SparkSession, path: str, like: str, spread: bool = False) -> DataFrame:
     """Read Parquet data with the declared schema of the table ``like``.
 

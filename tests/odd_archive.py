@@ -30,6 +30,8 @@ BOOKS = {
     "7.txt": book("durian apple", "Ed Elm", "March 1, 2003 [EBook #7]"),
     "8.txt": book("fig apple", "Ada Ash", "January 1, 0000"),
     "9.txt": book("fig fig grape", "Ada Ash", "December 31, 9999"),
+    "11.txt": book("grape elder", "Ivy Ilex", "January 1, 0001"),
+    "12.txt": book("grape", "Jo Juniper", "January 1, 0006"),
     "null.txt": None,
     "empty.txt": "",
     "marks.txt": "?!",

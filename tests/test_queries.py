@@ -3,6 +3,7 @@
 import inspect
 import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import duckdb
 import pytest
@@ -26,7 +27,7 @@ def runs(spark, request):
         result = QUERIES[name](spark, folder)
         return result, rows_of(result)
 
-    selected = [test.callspec.params for test in request.session.items if test.module is request.module]
+    selected = [test.callspec.params for test in request.session.items if "runs" in test.fixturenames]
     pool = ThreadPoolExecutor(4)
     yield {
         (case["archive"], case["name"]): pool.submit(run, case["name"], request.getfixturevalue(case["archive"]))
@@ -49,3 +50,8 @@ def test_query_equals_its_definition(runs, request, archive, name):
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if node in plan]
     assert not re.search(r"Filter .*regexp_extract", plan), "a pushed-down filter searches the text a second time"
+
+
+def test_every_query_is_documented():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert not [name for name, query in QUERIES.items() if f"`{name}`" not in readme or not query.__doc__]

@@ -122,6 +122,7 @@ def test_streamed_and_merged_word_counts_agree(result_of, shelf, tmp_path):
     merged = result_of("merge-counts", shelf, tmp_path / "totals", "--batch-id", "all", "--rule", "letters")
     streamed = result_of("stream-word-count", shelf, tmp_path / "running", "--rule", "letters")
     assert_same_rows(streamed, merged.select("word", "count"))
+    assert cli.DISK_BACKED_STATE in (tmp_path / "running" / "checkpoint" / "offsets" / "0").read_text()
 
 
 def test_streams_over_the_feed(result_of, shelf, feed, tmp_path):

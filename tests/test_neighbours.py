@@ -4,9 +4,11 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shelfmark.functions import sparse
 from shelfmark.operators import neighbours
+from shelfmark.operators.vector_blocks import VectorSet, _visits
 from shelfmark.operators.vectors import book_weights, is_shared_term, unit_vectors
 from shelfmark.plans import joins
 from shelfmark.queries.inputs import fitted_corpus
@@ -99,6 +101,23 @@ def test_the_approximate_search_finds_close_books_and_reports_true_cosines(spark
     assert sum(row.cosine_sim >= 0.5 for row in found) >= 0.95 * np.minimum((cosines >= 0.5).sum(axis=1), 5).sum()
 
 
+def test_copies_are_searched_once_and_blocks_are_bounded(vectors):
+    vector_set = VectorSet.of(vectors)
+    assert max(n for _, n in vector_set.members.groupBy("vector").count().collect()) > 30
+    assert vector_set.distinct.count() == vector_set.members.select("vector").distinct().count()
+
+    sizes = vector_set.blocks(range(2), SMALL_BLOCK).groupBy("block").agg(F.sum("size"), F.max("size")).collect()
+    assert sum(size for _, size, _ in sizes) == 2 * vector_set.size
+    assert all(size < SMALL_BLOCK + largest for _, size, largest in sizes)
+
+
+def test_a_high_floor_spares_books_nearly_all_other_blocks(spark, data_dir):
+    vectors = unit_vectors(book_weights(*fitted_corpus(spark, data_dir)), is_shared_term())
+    blocks = VectorSet.of(vectors).blocks(range(1), 4_000).withColumn("floor", F.lit(0.8))
+    possible = blocks.count() * (blocks.select("block").distinct().count() - 1)
+    assert 0 < _visits(blocks, F.lit(0.8)).count() < 0.02 * possible
+
+
 def test_a_threshold_that_every_pair_reaches_is_refused(vectors):
     with pytest.raises(ValueError, match="threshold"):
         neighbours.similar_pairs(vectors, 0)

@@ -6,6 +6,7 @@ from pyspark.errors import StreamingQueryException
 from shelfmark.queries.index import QUERIES
 from shelfmark.queries.inputs import fitted_corpus
 from shelfmark.sources.tables import read_table, stream_parquet
+from shelfmark.sources.text_files import stream_lines
 from shelfmark.streaming.arrivals import ArrivalScores, DailyArrivals, LiveCatalogueCounts, NewAuthorYears
 from shelfmark.streaming.words import RunningWordCounts
 from tests.helpers import assert_same_rows, write_parquet
@@ -48,3 +49,20 @@ def test_no_row_is_lost_or_counted_twice(spark, odd_dir, tmp_path, monkeypatch,
     assert_same_rows(catch_up(), expected)
     assert_same_rows(catch_up(), expected)
     assert len(job.table.versions()) == 4
+
+
+def test_a_polling_stream_is_readable_from_elsewhere_while_it_runs(spark, tmp_path):
+    inbox, store = tmp_path / "inbox", str(tmp_path / "store")
+    inbox.mkdir()
+    reader = RunningWordCounts(spark, store)
+    query = RunningWordCounts(spark, store).start(stream_lines(spark, str(inbox)), every="100 milliseconds")
+    try:
+        for n_files in (1, 2):
+            (tmp_path / "draft").write_text("again and again")
+            (tmp_path / "draft").rename(inbox / f"{n_files}.txt")
+            # The first wait can end with a poll that began before the file was there.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert_same_rows(reader.read(), [("again", 2 * n_files), ("and", n_files)])
+    finally:
+        query.stop()

@@ -136,12 +136,12 @@ def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def book_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every book's share in each of twenty learned topics, with the topic's leading terms."""
-    return topics.learn_topics(whole_books(spark, data_dir), stop_list(spark, data_dir)).labelled_shares()
+    return topics.learn_topics(*fitted_corpus(spark, data_dir)).labelled_shares()
 
 
 def topic_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten leading terms of each of those topics, with their probabilities."""
-    return topics.learn_topics(whole_books(spark, data_dir), stop_list(spark, data_dir)).terms
+    return topics.learn_topics(*fitted_corpus(spark, data_dir)).terms
 
 
 def related_terms(spark: SparkSession, data_dir: str) -> DataFrame:

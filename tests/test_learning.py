@@ -60,7 +60,7 @@ def test_a_corpus_without_terms_yields_no_model(spark, stop_words):
     assert_same_rows(book_clusters(model, books), [("10.txt", None, None), ("b", None, None)])
     assert latent.latent_similar_books(model, books).collect() == []
     assert latent.related_terms(model, books).collect() == []
-    assert learn_topics(books, stop_words).labelled_shares().collect() == []
+    assert learn_topics(model, books).labelled_shares().collect() == []
 
 
 def test_latent_directions_span_the_leading_singular_vectors(spark):
@@ -87,9 +87,9 @@ def test_related_terms_share_a_subject(planted):
         assert row.term.split("_")[0] == row.related_term.split("_")[0]
 
 
-def test_topics_recover_the_subjects(planted, stop_words):
+def test_topics_recover_the_subjects(planted):
     shares = defaultdict(list)
-    for row in learn_topics(planted[1], stop_words, n_topics=6).labelled_shares().collect():
+    for row in learn_topics(*planted, n_topics=6).labelled_shares().collect():
         shares[row.file_name].append((row.share, row.leading_terms.split()))
 
     assert len(shares) == 92

@@ -1,7 +1,7 @@
 """General-purpose column expressions."""
 
 import json
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,6 +32,16 @@ def computed_once(*columns: Column) -> Column:
     return F.inline(F.array(F.struct(*columns)))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the value computed once, even where the body uses it inside a lambda."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def unit_hash(*columns: Column | str) -> Column:
+    """A repeatable draw from the open interval (0, 1), decided by the values of the columns."""
+    return (F.shiftrightunsigned(F.xxhash64(*columns), 12) + 0.5) / float(2**52)
+
+
 def array_literal(values: Iterable[float | str], element_type: str) -> Column:
     """A constant array that reaches the JVM in one call, where ``lit`` makes one per element."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,7 @@ from shelfmark.sources import storage
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _run_folders: dict[tuple[str, str], str] = {}
+_table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -41,4 +43,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     path = scratch_path(rows.sparkSession, "table")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _table_folders[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free tables that :func:`materialize` returned and that nothing will read again. Others are left alone."""
+    for table in tables:
+        if folder := _table_folders.pop(table, None):
+            storage.remove_temporary_folder(table.sparkSession, folder)

@@ -1,6 +1,7 @@
 """Questions to the file system that Spark reads from, whichever it is: local, HDFS or an object store."""
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,6 +9,8 @@ COMPLETE_MARKER = "_SUCCESS"
 # Writer options that ask for the marker even where a cluster has turned it off.
 MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+_temporary_folders: set[str] = set()
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -63,4 +66,27 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     if not file_system.mkdirs(location):
         raise OSError(f"Cannot create {path}")
     file_system.deleteOnExit(location)
+    _temporary_folders.add(path)
     return path
+
+
+def remove_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Remove a sub-folder of a temporary folder that this process has made. Any other path is refused."""
+    parent, _, name = path.rpartition("/")
+    if parent not in _temporary_folders or not name.strip("."):
+        raise ValueError(f"Not a temporary folder of this run: {path}")
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
+def change_extensions(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the non-empty part files that Spark has just written to a folder another extension."""
+    file_system, parts = _locate(spark, child(folder, f"part-*{old}"))
+
+    def rename(status) -> None:
+        _, renamed = _locate(spark, status.getPath().toString().removesuffix(old) + new)
+        if not file_system.rename(status.getPath(), renamed):
+            raise OSError(f"Cannot create {renamed.toString()}")
+
+    with ThreadPoolExecutor(32) as pool:
+        list(pool.map(rename, (status for status in file_system.globStatus(parts) or () if status.getLen())))

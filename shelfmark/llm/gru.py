@@ -13,8 +13,14 @@ Backward = Callable[[np.ndarray], tuple[Parameters, np.ndarray]]
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
-    """The logistic function, in a form that cannot overflow."""
-    return 0.5 + 0.5 * np.tanh(0.5 * values)
+    """The logistic function."""
+    with np.errstate(over="ignore"):
+        return 1 / (1 + np.exp(-values))
+
+
+def _tanh(values: np.ndarray) -> np.ndarray:
+    # NumPy's own is several times slower on processors without 512-bit vectors.
+    return 2 * sigmoid(2 * values) - 1
 
 
 def initial_parameters(n_inputs: int, n_hidden: int, random: np.random.Generator) -> Parameters:
@@ -48,7 +54,7 @@ def run(parameters: Parameters, inputs: np.ndarray, training: bool = False) -> t
         from_state = parameters["recurrent"] @ states[step]
         gates = sigmoid(from_input[:, :-n] + from_state[:, :-n])
         update, reset = gates[:, :n], gates[:, n:]
-        candidate = np.tanh(from_input[:, -n:] + reset * from_state[:, -n:])
+        candidate = _tanh(from_input[:, -n:] + reset * from_state[:, -n:])
         states[step + 1] = states[step] + update * (candidate - states[step])
         if training:
             trace.append((update, reset, candidate, from_state[:, -n:]))

@@ -8,6 +8,7 @@ so some classifiers may err. A text whose two nearest codewords are about equall
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 from itertools import cycle, islice, product
 
 import numpy as np
@@ -44,28 +45,34 @@ def codewords(n_languages: int) -> np.ndarray:
     return min(codes, key=lambda code: (code @ code.T)[np.triu_indices(n_languages, 1)].max()).astype(np.int8)
 
 
+def _buckets(keys: np.ndarray) -> np.ndarray:
+    return (keys >> np.uint64(64 - BUCKET_BITS)).view(np.int64)
+
+
 class Features:
     """The texts' counts of hashed n-grams and words, each text's divided by the root of their total."""
 
     def __init__(self, texts: pa.Array):
         self._words = words = Words(texts)
-        self._ngrams, self._wholes = (
-            (keys.ravel() >> np.uint64(64 - BUCKET_BITS)).astype(np.intp)
-            for keys in (words.ngram_keys(ORDERS), words.word_keys())
-        )
+        self._wholes = _buckets(words.word_keys())
+        self._ngrams = list(map(_buckets, words.ngram_keys(ORDERS)))
         self._scale = 1 / np.sqrt(self._sum_by_text(words.lengths * len(ORDERS) + 1))
 
     def margins(self, weights: np.ndarray) -> np.ndarray:
         """Classifiers by texts, from the weights of classifiers by buckets."""
-        starts = self._words.word_offsets[:-1] * len(ORDERS)
-        by_word = (np.add.reduceat(row.take(self._ngrams), starts) + row.take(self._wholes) for row in weights)
-        return np.reshape([self._sum_by_text(values) for values in by_word], (-1, len(self._scale))) * self._scale
+        margins = np.empty((len(weights), len(self._scale)))
+        for bit, row in enumerate(weights):
+            by_character = reduce(np.add, map(row.take, self._ngrams))
+            by_word = np.add.reduceat(by_character, self._words.word_offsets[:-1]) + row.take(self._wholes)
+            margins[bit] = self._sum_by_text(by_word)
+        return margins * self._scale
 
     def weighted_sum(self, factors: np.ndarray) -> np.ndarray:
         """The sum of the texts' feature vectors, each times its factor."""
         words = self._words
         by_word = np.bincount(words.sequence, np.repeat(factors * self._scale, np.diff(words.text_offsets)))
-        of_ngrams = np.bincount(self._ngrams, np.repeat(by_word, words.lengths * len(ORDERS)), 2**BUCKET_BITS)
+        by_character = np.repeat(by_word, words.lengths)
+        of_ngrams = sum(np.bincount(buckets, by_character, 2**BUCKET_BITS) for buckets in self._ngrams)
         return of_ngrams + np.bincount(self._wholes, by_word, 2**BUCKET_BITS)
 
     def _sum_by_text(self, by_word: np.ndarray) -> np.ndarray:

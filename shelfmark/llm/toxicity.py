@@ -1,15 +1,13 @@
 """Toxicity scores from a bidirectional recurrent network over words and their characters.
 
-A word enters the network as its own embedding beside the element-wise maximum of the embeddings of its character
-n-grams, so inflected and unseen words are recognised too. A text is read in overlapping windows, all of them,
-and scores as its worst one.
+A word enters the network as its own embedding beside the mean embedding of its character n-grams, so inflected
+and unseen words are recognised too. A text is read in overlapping windows, all of them, and scores as its worst.
 
 Labels mark whole documents, of which only a few words may be toxic. So training alternates between finding each
 document's worst window and fitting the network to those. To give that search a start, the first coordinate of
-every embedding begins as the evidence, from the sample's counts, that its word or n-gram is a sign of toxicity.
+every embedding is fixed: it is the evidence, from the sample's counts, that its input is a sign of toxicity.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -32,13 +30,14 @@ ORDERS = range(4, 6)
 KINDS = ("words", "ngrams")
 VOCABULARY_SIZE = 8192
 EMBEDDING_WIDTH = 6
-HIDDEN_WIDTH = 12
+HIDDEN_WIDTH = 8
 
 # The bound on the labelled texts that the network is trained on.
 TRAINING_SAMPLE = SampleBound(rows=5_000)
 SEARCHES = 2
 STEPS_PER_SEARCH = 150
-WINDOWS_PER_STEP = 96
+# The clean and the toxic windows in one step.
+WINDOWS_PER_STEP = (96, 32)
 NETWORK_RATE = 0.02
 EMBEDDING_RATE = 0.3
 # The share of toxic documents among those that hold a sign of toxicity.
@@ -50,14 +49,14 @@ class Reading:
     """Some texts in terms of a vocabulary.
 
     ``windows`` is steps by windows and holds the numbers of distinct words, or -1 after a short text's end.
-    ``words`` and ``ngrams`` hold those words' rows in the embeddings, each word's n-grams being one run.
+    ``words`` and ``ngrams`` hold those words' rows in the embeddings, the latter as orders by characters.
     """
 
     windows: np.ndarray
     window_offsets: np.ndarray
     words: np.ndarray
     ngrams: np.ndarray
-    ngram_offsets: np.ndarray
+    word_offsets: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array, vocabulary: dict[str, np.ndarray]) -> "Reading":
@@ -69,22 +68,19 @@ class Reading:
         places = np.minimum(places_in_runs(n_windows) * STRIDE_WORDS, slack[text]) + np.arange(WINDOW_WORDS)[:, None]
         windows = np.where(places < lengths[text], words.sequence.take(starts[text] + places, mode="clip"), -1)
 
-        word_rows, ngram_rows = (
-            pc.index_in(pa.array(keys.ravel()), pa.array(vocabulary[kind])).fill_null(-1).to_numpy() + 1
-            for kind, keys in zip(KINDS, (words.word_keys(), words.ngram_keys(ORDERS)))
-        )
-        # Unknown n-grams all count as one zero, which opens every word's run.
-        ngram_starts = words.word_offsets * len(ORDERS)
-        known_before = offsets_of(ngram_rows > 0)[ngram_starts]
-        ngrams = np.insert(ngram_rows[ngram_rows > 0], known_before[:-1], 0)
-        return cls(windows, offsets_of(n_windows), word_rows, ngrams, known_before + np.arange(len(known_before)))
+        def rows(kind: str, keys: np.ndarray) -> np.ndarray:
+            return pc.index_in(pa.array(keys), pa.array(vocabulary[kind])).fill_null(-1).to_numpy() + np.intp(1)
+
+        ngrams = np.array([rows("ngrams", keys) for keys in words.ngram_keys(ORDERS)])
+        return cls(windows, offsets_of(n_windows), rows("words", words.word_keys()), ngrams, words.word_offsets)
 
     def only(self, chosen: np.ndarray) -> "Reading":
         """Some of the windows, each as a text of its own, with just the words that they use."""
-        used = np.unique(np.maximum(self.windows[:, chosen], 0))
-        windows = np.where(self.windows[:, chosen] < 0, -1, np.searchsorted(used, self.windows[:, chosen]))
-        lengths = self.ngram_offsets[used + 1] - self.ngram_offsets[used]
-        ngrams = self.ngrams[np.repeat(self.ngram_offsets[used], lengths) + places_in_runs(lengths)]
+        windows = self.windows[:, chosen]
+        used, renumbered = np.unique(np.maximum(windows, 0), return_inverse=True)
+        lengths = self.word_offsets[used + 1] - self.word_offsets[used]
+        ngrams = self.ngrams[:, np.repeat(self.word_offsets[used], lengths) + places_in_runs(lengths)]
+        windows = np.where(windows < 0, -1, renumbered.reshape(windows.shape))
         return Reading(windows, np.arange(len(chosen) + 1), self.words[used], ngrams, offsets_of(lengths))
 
     def worst_windows(self, scores: np.ndarray) -> np.ndarray:
@@ -102,7 +98,9 @@ class ToxicityModel:
 
     def word_vectors(self, reading: Reading) -> np.ndarray:
         """Features by distinct words, and a last column of zeros for padding."""
-        spelt = [np.maximum.reduceat(row.take(reading.ngrams), reading.ngram_offsets[:-1]) for row in self.embeddings["ngrams"]]
+        starts = reading.word_offsets[:-1]
+        sums = [np.add.reduceat(row.take(reading.ngrams).sum(axis=0), starts) for row in self.embeddings["ngrams"]]
+        spelt = sums / np.diff(reading.word_offsets).astype(np.float32)
         return np.pad(np.vstack([self.embeddings["words"].take(reading.words, axis=1), spelt]), ((0, 0), (0, 1)))
 
     def window_logits(self, reading: Reading) -> np.ndarray:
@@ -137,97 +135,114 @@ def _without_near_copies(sample: pa.Table) -> pa.Table:
     return sample.take(np.intersect1d(*(np.unique(row, return_index=True)[1] for row in by_label)))
 
 
-def _distinct(values: np.ndarray) -> np.ndarray:
-    values = np.sort(values, axis=None)
-    return values[np.append(True, values[1:] != values[:-1])]
-
+def _tally(parts: list[pa.Table]) -> pa.Table:
+    sums = pa.concat_tables(parts).group_by("key", use_threads=False).aggregate([("clean", "sum"), ("toxic", "sum")])
+    return sums.select(["key", "clean_sum", "toxic_sum"]).rename_columns(parts[0].column_names)
 
-def _inputs_by_text(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each of a slice of texts, the hashes of its distinct words and of its distinct n-grams."""
-    words = Words(texts)
-    word_keys, ngram_keys = words.word_keys(), words.ngram_keys(ORDERS)
-    for start, end in pairwise(words.text_offsets):
-        used = _distinct(words.sequence[start:end])
-        characters = np.repeat(words.word_offsets[used], words.lengths[used]) + places_in_runs(words.lengths[used])
-        yield word_keys[used], _distinct(ngram_keys.take(characters, axis=0))
 
+def _count_uses(groups: list[tuple[int, pa.Array]]) -> dict[str, pa.Table]:
+    """For each kind of input, every ``key`` with its uses in ``clean`` and ``toxic`` texts, a word once per text."""
+    parts = {kind: [] for kind in KINDS}
+    for label, texts in groups:
+        words = Words(texts)
+        n_texts = np.zeros(len(words.lengths), np.int64)
+        for start, end in pairwise(words.text_offsets):
+            n_texts[words.sequence[start:end]] += 1
+        spelt = (("ngrams", keys, np.repeat(n_texts, words.lengths)) for keys in words.ngram_keys(ORDERS))
+        for kind, keys, uses in [("words", words.word_keys(), n_texts), *spelt]:
+            parts[kind].append(_tally([pa.table({"key": keys, "clean": uses * (1 - label), "toxic": uses * label})]))
+    return {kind: _tally(tables) for kind, tables in parts.items()}
 
-def _tally(counts: pa.Table) -> pa.Table:
-    sums = counts.group_by("key", use_threads=False).aggregate([("texts", "sum"), ("toxic", "sum")])
-    return sums.select(["key", "texts_sum", "toxic_sum"]).rename_columns(counts.column_names)
 
+def _evidence(clean: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """How surely each input is a sign of toxicity: without one clean use, without one toxic use, and in all.
 
-def _text_counts(texts: pa.Array, labels: np.ndarray) -> dict[str, pa.Table]:
-    """For each kind of input, every ``key`` with the number of ``texts`` and of ``toxic`` texts that hold it."""
-    parts = {kind: [] for kind in KINDS}
-    for some in text_slices(texts):
-        for kind, keys in zip(KINDS, zip(*_inputs_by_text(texts[some]))):
-            toxic = np.repeat(labels[some], list(map(len, keys)))
-            parts[kind].append(_tally(pa.table({"key": np.concatenate(keys), "texts": np.ones_like(toxic), "toxic": toxic})))
-    return {kind: _tally(pa.concat_tables(tables)) for kind, tables in parts.items()}
-
-
-def _untrained(texts: pa.Array, labels: np.ndarray, random: np.random.Generator) -> ToxicityModel:
-    """A model that knows the likely signs of toxicity and, after them, the commonest inputs."""
-    vocabulary, embeddings = {}, {}
-    for kind, counts in _text_counts(texts, labels).items():
-        keys, n_texts, n_toxic = (column.to_numpy() for column in counts.columns)
-        usual = (n_toxic.sum() + 1) / (n_texts.sum() + 2)
-        log_odds = n_toxic * np.log(SIGN_PRECISION / usual) + (n_texts - n_toxic) * np.log((1 - SIGN_PRECISION) / (1 - usual))
-        # An input competes with all others that are as frequent, any of which could look like a sign by chance.
-        evidence = gru.sigmoid(log_odds - np.log(1 + np.bincount(n_texts)[n_texts])) * (n_toxic > usual * n_texts)
-        kept = np.lexsort((keys, -n_texts, evidence < 0.1))[:VOCABULARY_SIZE]
-        table = 0.02 * random.standard_normal((EMBEDDING_WIDTH, len(kept)))
-        table[0] = 2 * evidence[kept]
-        vocabulary[kind], embeddings[kind] = keys[kept], np.pad(table, ((0, 0), (1, 0))).astype(np.float32)
-    return ToxicityModel(vocabulary, embeddings, gru.initial_parameters(2 * EMBEDDING_WIDTH, HIDDEN_WIDTH, random))
-
-
-def _descend(model: ToxicityModel, optimizer: gru.Adam, batch: Reading, labels: np.ndarray, shown: np.ndarray) -> None:
-    """One step against the cross-entropy of some windows. Only the features that are ``shown`` are read."""
+    Training windows are shown the first two, so that their own label does not leak into their input and the
+    network learns how far the evidence can be trusted in a new text.
+    """
+    usual = min((toxic.sum() + 1) / (clean.sum() + toxic.sum() + 2), SIGN_PRECISION - 0.1)
+    # Any of the inputs that are equally frequent could look like a sign by chance.
+    rivals = np.log1p(np.bincount(clean + toxic))[clean + toxic]
+    per_clean, per_toxic = np.log((1 - SIGN_PRECISION) / (1 - usual)), np.log(SIGN_PRECISION / usual)
+    log_odds = clean * per_clean + toxic * per_toxic - rivals - np.array([[per_clean], [per_toxic], [0]])
+    return np.log1p(np.logaddexp(0, log_odds))
+
+
+def _untrained(groups: list[tuple[int, pa.Array]], random: np.random.Generator) -> tuple[ToxicityModel, dict]:
+    """A model that knows the likely signs and then the commonest inputs, and their :func:`_evidence` by kind."""
+    vocabulary, embeddings, evidence = {}, {}, {}
+    for kind, uses in _count_uses(groups).items():
+        keys, clean, toxic = (column.to_numpy() for column in uses.columns)
+        of_all = _evidence(clean, toxic)
+        kept = np.lexsort((keys, -clean - toxic, of_all[np.where(clean, 0, 2), np.arange(len(keys))] < 0.05))
+        kept = kept[:VOCABULARY_SIZE]
+        table = np.vstack([of_all[2, kept], 0.01 * random.standard_normal((EMBEDDING_WIDTH - 1, len(kept)))])
+        vocabulary[kind], evidence[kind] = keys[kept], of_all[:, kept]
+        embeddings[kind] = np.pad(table, ((0, 0), (1, 0))).astype(np.float32)
+    network = gru.initial_parameters(2 * EMBEDDING_WIDTH, HIDDEN_WIDTH, random)
+    return ToxicityModel(vocabulary, embeddings, network), evidence
+
+
+def _propagate(model: ToxicityModel, batch: Reading, label: int) -> gru.Parameters:
+    """The network's gradient of the cross-entropy of windows with one label. The embeddings descend theirs."""
+    # Half of the windows hide the words' own embeddings, which teaches the network to go by spelling.
+    shown = np.ones((2 * EMBEDDING_WIDTH, batch.windows.shape[1]), np.float32)
+    shown[:EMBEDDING_WIDTH, ::2] = 0
     vectors = model.word_vectors(batch)
     logits, backward = gru.run(model.network, vectors.T[batch.windows].mT * shown, training=True)
-    gradients, by_input = backward(((gru.sigmoid(logits) - labels) / len(labels)).astype(np.float32))
-    optimizer.step(gradients)
-
-    columns = batch.windows.ravel() % vectors.shape[1]
-    by_vector = np.array([np.bincount(columns, one.ravel(), vectors.shape[1]) for one in (by_input * shown).swapaxes(0, 1)])
-    owner = np.repeat(np.arange(len(batch.words)), np.diff(batch.ngram_offsets))
-    is_maximum = model.embeddings["ngrams"][:, batch.ngrams] == vectors[EMBEDDING_WIDTH:, owner]
-    by_row = (by_vector[:EMBEDDING_WIDTH, :-1], by_vector[EMBEDDING_WIDTH:, owner] * is_maximum)
-    for kind, rows, errors in zip(KINDS, (batch.words, batch.ngrams), by_row):
-        for feature, error in zip(model.embeddings[kind], errors):
+    gradients, by_input = backward((gru.sigmoid(logits) - label) / sum(WINDOWS_PER_STEP))
+
+    columns, lengths = batch.windows.ravel() % vectors.shape[1], np.diff(batch.word_offsets)
+    by_vector = [np.bincount(columns, one.ravel(), vectors.shape[1])[:-1] for one in (by_input * shown).swapaxes(0, 1)]
+    by_ngram = np.tile(np.repeat(by_vector[EMBEDDING_WIDTH:] / lengths, lengths, axis=1), len(ORDERS))
+    for kind, rows, errors in zip(KINDS, (batch.words, batch.ngrams.ravel()), (by_vector, by_ngram)):
+        for feature, error in zip(model.embeddings[kind][1:], errors[1:]):
             feature[1:] -= EMBEDDING_RATE * np.bincount(rows, error, len(feature))[1:]
+    return gradients
 
 
 def train(sample: pa.Table, seed: int = 0) -> ToxicityModel:
     """Train on ``text, label`` rows in random order. Without a toxic example, every score is 0."""
     random = np.random.default_rng(seed)
     if not pc.sum(sample["label"]).as_py():
-        blank = _untrained(pa.array([""]), np.zeros(1, int), random)
+        blank, _ = _untrained([(0, pa.array([""]))], random)
         blank.network["intercept"][:] = -np.inf
         return blank
 
     sample = _without_near_copies(sample)
-    texts, labels = sample["text"].combine_chunks(), sample["label"].to_numpy()
-    model = _untrained(texts, labels, random)
+    by_label = [sample.filter(pc.equal(sample["label"], label))["text"].combine_chunks() for label in (0, 1)]
+    groups = [(label, texts[some]) for label, texts in enumerate(by_label) for some in text_slices(texts)]
+    model, evidence = _untrained(groups, random)
+    readings = [Reading.of(texts, model.vocabulary) for _, texts in groups]
     optimizer = gru.Adam(model.network, NETWORK_RATE)
-    parts = [(Reading.of(texts[some], model.vocabulary), labels[some]) for some in text_slices(texts)]
-    shares = [len(marks) / len(labels) for _, marks in parts]
-
-    def evidence(reading: Reading) -> np.ndarray:
-        return model.word_vectors(reading)[::EMBEDDING_WIDTH].sum(axis=0)[reading.windows].max(axis=0)
-
-    for search in range(SEARCHES):
-        worst = [reading.worst_windows((model.window_logits if search else evidence)(reading)) for reading, _ in parts]
-        for part in random.choice(len(parts), STEPS_PER_SEARCH, p=shares):
-            reading, marks = parts[part]
-            chosen = random.integers(len(marks), size=WINDOWS_PER_STEP)
-            # Half of the windows hide the words' own embeddings, which teaches the network to go by spelling.
-            shown = np.ones((2 * EMBEDDING_WIDTH, WINDOWS_PER_STEP), np.float32)
-            shown[:EMBEDDING_WIDTH, ::2] = 0
-            _descend(model, optimizer, reading.only(worst[part][chosen]), marks[chosen], shown)
-    return model
+
+    def with_evidence(nth: int) -> ToxicityModel:
+        for kind in KINDS:
+            model.embeddings[kind][0, 1:] = evidence[kind][nth]
+        return model
+
+    def worst_windows(label: int, reading: Reading) -> np.ndarray:
+        if optimizer.n_steps:
+            return reading.worst_windows(with_evidence(label).window_logits(reading))
+        by_word = with_evidence(label).word_vectors(reading)[::EMBEDDING_WIDTH].sum(axis=0)
+        return reading.worst_windows(by_word[reading.windows].max(axis=0))
+
+    def gradients(label: int, worst: list[np.ndarray]) -> gru.Parameters:
+        chances = [len(texts) * (own == label) / len(by_label[label]) for own, texts in groups]
+        group = random.choice(len(groups), p=chances)
+        chosen = random.choice(worst[group], WINDOWS_PER_STEP[label])
+        if not label:
+            # Every window of a clean text is clean, not only its worst.
+            chosen[: len(chosen) // 2] = random.integers(readings[group].windows.shape[1], size=len(chosen) // 2)
+        return _propagate(with_evidence(label), readings[group].only(chosen), label)
+
+    for _ in range(SEARCHES):
+        worst = [worst_windows(label, reading) for (label, _), reading in zip(groups, readings)]
+        for _ in range(STEPS_PER_SEARCH):
+            parts = [gradients(label, worst) for label in (0, 1) if len(by_label[label])]
+            optimizer.step({name: sum(part[name] for part in parts) for name in model.network})
+        optimizer.rate /= 3
+    return with_evidence(2)
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, bound: SampleBound = TRAINING_SAMPLE) -> ToxicityModel:

@@ -1,10 +1,12 @@
 """The words and character n-grams of a slice of texts, as the classifiers see them."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shelfmark.llm.batches import offsets_of, places_in_runs
+from shelfmark.llm.batches import offsets_of
 
 # Turns every ASCII character but letters and digits into a space, and leaves the bytes of all others.
 _SEPARATORS = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
@@ -15,7 +17,9 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 def scramble(keys: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each unsigned 64-bit key."""
     keys = keys * _MULTIPLIER
-    return (keys ^ (keys >> np.uint64(32))) * _MULTIPLIER
+    keys ^= keys >> np.uint64(32)
+    keys *= _MULTIPLIER
+    return keys
 
 
 class Words:
@@ -38,23 +42,25 @@ class Words:
         space, nothing = (pa.scalar(text, pa.large_string()) for text in (" ", ""))
         framed = pc.binary_join_element_wise(space, numbered.dictionary, space, nothing)
         spelling = framed.buffers()[2][: pc.sum(pc.binary_length(framed)).as_py()].to_pybytes().decode()
-        self._characters = np.frombuffer(spelling.encode("utf-32-le"), np.uint32).astype(np.uint64)
+        self._characters = np.frombuffer(spelling.encode("utf-32-le"), np.uint32)
         self.lengths = pc.utf8_length(framed).to_numpy()
         self.word_offsets = offsets_of(self.lengths)
+        self._remaining = np.repeat(self.word_offsets[1:].astype(np.uint32), self.lengths)
+        self._remaining -= np.arange(len(self._characters), dtype=np.uint32)
 
     def word_keys(self) -> np.ndarray:
         """A hash of each distinct word."""
-        places = places_in_runs(self.lengths).astype(np.uint64)
-        return np.add.reduceat(scramble(self._characters | places << np.uint64(21)), self.word_offsets[:-1])
-
-    def ngram_keys(self, orders: range) -> np.ndarray:
-        """Characters by orders: a hash of the n-gram that starts at each character, cut at the end of its word."""
-        remaining = np.repeat(self.lengths, self.lengths) - places_in_runs(self.lengths)
-        keys = np.empty((len(remaining), len(orders)), np.uint64)
-        key = np.zeros(len(remaining), np.uint64)
-        for order in range(1, orders.stop):
-            longer = scramble(key + np.roll(self._characters, 1 - order))
-            key = np.where(remaining >= order, longer, key)
-            if order in orders:
-                keys[:, order - orders.start] = key
-        return keys
+        placed = self._remaining.astype(np.uint64)
+        placed <<= np.uint64(21)
+        placed |= self._characters
+        return np.add.reduceat(scramble(placed), self.word_offsets[:-1])
+
+    def ngram_keys(self, orders: range) -> Iterator[np.ndarray]:
+        """For each order, a hash of the n-gram that starts at each character, cut at the end of its word."""
+        keys = np.zeros(len(self._characters), np.uint64)
+        for ahead in range(orders[-1]):
+            following = self._characters[ahead:]
+            keys[: len(following)] += following * (self._remaining[: len(following)] > ahead)
+            keys *= _MULTIPLIER
+            if ahead + 1 in orders:
+                yield keys.copy()

@@ -105,21 +105,21 @@ def _variant_cells(fingerprints: DataFrame, reach: int, cell_variants: int) -> D
         bits = range(bits.stop, min(bits.stop + FURTHER_CELL_BITS, BITS))
 
 
-def _collisions(prints: np.ndarray, spare: np.ndarray, flips: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def _collisions(stems: np.ndarray, spare: np.ndarray, flips: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Distinct pairs of rows that share a variant: each row with the one that lies nearest to the variant.
 
-    If any two rows meet at a variant on a shortest way between them, both are within the radius of its
-    nearest row. These pairs therefore connect whatever all pairs would.
+    A row's stem is its fingerprint with the cell's bits. If two rows meet at a variant on a shortest way between
+    them, both are within the radius of its nearest row, so these pairs connect whatever all pairs would.
     """
     rows = [np.flatnonzero(spare == n).astype(np.int32) for n in range(len(flips))]
-    variants = np.concatenate([(prints[some, None] ^ masks).ravel() for some, masks in zip(rows, flips)])
+    variants = np.concatenate([(stems[some, None] ^ masks).ravel() for some, masks in zip(rows, flips)])
     owners = np.concatenate([np.repeat(some, len(masks)) for some, masks in zip(rows, flips)])
     order = np.argsort(variants)
     repeats = np.diff(variants[order]) == 0
     shared = order[np.append(repeats, False) | np.append(False, repeats)]
     shared = shared[np.lexsort((owners[shared], -spare[owners[shared]], variants[shared]))]
     nearest = shared[np.searchsorted(variants[shared], variants[shared])]
-    return np.divmod(np.unique(owners[shared].astype(np.int64) * len(prints) + owners[nearest]), len(prints))
+    return np.divmod(np.unique(owners[shared].astype(np.int64) * len(stems) + owners[nearest]), len(stems))
 
 
 def close_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, cell_variants: int = CELL_VARIANTS) -> DataFrame:
@@ -134,7 +134,8 @@ def close_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, cell_
         cell_bits, prints = cell["cell_bits"][0].as_py(), cell["fingerprint"].to_numpy()
         if cell_bits not in flips_after:
             flips_after[cell_bits] = [_flips(range(cell_bits, BITS), spare) for spare in range(reach + 1)]
-        one, other = _collisions(prints, cell["spare"].to_numpy(), flips_after[cell_bits])
+        stems = (prints >> cell_bits << cell_bits) | cell["cell"].to_numpy()
+        one, other = _collisions(stems, cell["spare"].to_numpy(), flips_after[cell_bits])
         is_close = np.bitwise_count((prints[one] ^ prints[other]).view(np.uint64)) <= max_distance
         leaders = prints[unite(np.arange(len(prints)), one[is_close], other[is_close])]
         return pa.table({"a": prints, "b": leaders}).filter(prints != leaders)

@@ -220,7 +220,7 @@ class _Part:
         continues = (
             heaviest.tag in PROSE
             or not heaviest.parts
-            or 4 * sum(len(block.text) for block in self.content) > heaviest.weight
+            or (self.content and not heaviest.has_headline)
             or any(part._continues(heaviest) for part in parts if part is not heaviest)
         )
         return heaviest.main_part() if heaviest.has_landmark or not continues else self

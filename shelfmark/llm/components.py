@@ -71,7 +71,9 @@ def label_components(links: DataFrame, links_per_part: int = LINKS_PER_PART, ste
 
 def with_component_ids(vertices: DataFrame, vertex: str, links: DataFrame) -> DataFrame:
     """Add ``component_id``, the least ``first_id`` in each vertex's component, to a stored table of vertices."""
-    linked = materialize(label_components(links).toDF(vertex, "label").join(vertices.select(vertex, "first_id"), vertex))
+    labels = label_components(links)
+    linked = materialize(labels.toDF(vertex, "label").join(vertices.select(vertex, "first_id"), vertex))
+    release(labels)
     least = linked.groupBy("label").agg(F.min("first_id").alias("component_id"))
     named = look_up(linked, least, "label", spread_by=vertex).select(vertex, "component_id")
     return vertices.join(named, vertex, "left").withColumn("component_id", F.coalesce("component_id", "first_id"))

@@ -7,20 +7,24 @@ from typing import NamedTuple
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that are part of running text, and the other elements that start a new block.
-PROSE = HEADINGS | frozenset("p ul ol li dl dt dd blockquote pre figure figcaption section details summary hgroup".split())
+PROSE = HEADINGS | frozenset("p ul ol li dl dt dd blockquote pre figure figcaption section details summary".split())
 BLOCKS = PROSE | frozenset(
     "div main article header footer nav aside form fieldset address dialog menu center table caption tr td th".split()
 )
 # Elements without content or end tag, and those that only wrap the whole page.
 IGNORED = frozenset("area base col embed img input link meta param source track wbr html head body".split())
 # The open elements that a start tag closes, besides a paragraph.
-CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+_TERMS, _CELLS = {"dt", "dd"}, {"td", "th"}
+CLOSES = {"li": {"li"}, "dt": _TERMS, "dd": _TERMS, "td": _CELLS, "th": _CELLS, "tr": _CELLS | {"tr"}}
 
 # Page furniture, by element, by ARIA role, and by the first or last word of a class or id.
 FURNITURE_TAGS = frozenset(
-    "nav header footer aside form dialog menu noscript template svg canvas object audio video button select label".split()
+    """nav header footer aside form dialog menu noscript template svg canvas object audio video button select
+    label""".split()
+)
+FURNITURE_ROLES = frozenset(
+    "navigation menu menubar banner contentinfo complementary search form dialog alertdialog alert".split()
 )
-FURNITURE_ROLES = frozenset("navigation menu menubar banner contentinfo complementary search form dialog alertdialog alert".split())
 FURNITURE_NAMES = frozenset(
     """nav navbar navigation menu breadcrumb breadcrumbs pagination pager header masthead footer sidebar widget related
     share sharing social cookie cookies consent notice banner popup modal newsletter subscribe ad ads advert adverts

@@ -191,9 +191,12 @@ def near_duplicates(embeddings: DataFrame, search: Search = Search(), shard_size
 
     matches = _matches(distinct, search, shard_size)
     links = matches.where(F.col("vector") != F.col("root")).select("vector", "root")
-    totals = matches.groupBy("vector").agg(F.sum("n_links").alias("n_links"), F.min("audited_recall").alias("audited_recall"))
+    totals = matches.groupBy("vector").agg(
+        F.sum("n_links").alias("n_links"), F.min("audited_recall").alias("audited_recall")
+    )
     vectors = with_component_ids(distinct.select("vector", "copies", "first_id"), "vector", links)
-    found = look_up(rows.select("vec_id", "vector"), vectors.join(totals, "vector", "left"), "vector", spread_by="vec_id")
+    vectors = vectors.join(totals, "vector", "left")
+    found = look_up(rows.select("vec_id", "vector"), vectors, "vector", spread_by="vec_id")
     component_id = F.coalesce("component_id", "vec_id")
     return found.select(
         "vec_id",

@@ -32,9 +32,12 @@ class Sketcher:
         that short texts can still be told apart. Only a null or wordless text has an empty sketch.
         """
 
+        def hash_shingle(words: Column, start: Column) -> Column:
+            return F.shiftrightunsigned(F.xxhash64(F.slice(words, start, self.shingle_words)), 1)
+
         def hash_shingles(words: Column) -> Column:
             starts = F.sequence(F.lit(1), F.greatest(F.size(words) - self.shingle_words + 1, F.lit(1)))
-            hashes = F.transform(starts, lambda i: F.shiftrightunsigned(F.xxhash64(F.slice(words, i, self.shingle_words)), 1))
+            hashes = F.transform(starts, lambda start: hash_shingle(words, start))
             return F.when(F.size(words) > 0, hashes).otherwise(words)
 
         words = F.regexp_extract_all(F.lower(or_empty(text)), F.lit(WORD), 0)

@@ -70,7 +70,8 @@ def run(parameters: Parameters, inputs: np.ndarray, training: bool = False) -> t
     def backward(by_logit: np.ndarray) -> tuple[Parameters, np.ndarray]:
         by_value = attention * by_logit
         by_energy = by_value * (values - pooled)
-        by_context = by_value[:, None] * parameters["output"][:, None] + by_energy[:, None] * parameters["attention"][:, None]
+        by_context = by_value[:, None] * parameters["output"][:, None]
+        by_context += by_energy[:, None] * parameters["attention"][:, None]
         by_output = _both_ways(by_context[:, :n], by_context[:, n:])
         by_from_input, by_from_state = np.empty((2, len(inputs), 2, 3 * n, inputs.shape[-1]), inputs.dtype)
         by_state = np.zeros_like(states[0])

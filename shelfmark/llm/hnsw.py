@@ -77,7 +77,9 @@ class Graph:
         cosines = (self.vectors.take(others, axis=0) @ queries[:, :, None])[:, :, 0]
         return np.where(others == NOBODY, -np.inf, cosines)
 
-    def _search(self, layer: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
+    def _search(
+        self, layer: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Best-first search in one layer, until every vector in each query's beam has been expanded."""
         found = np.pad(entries[:, None], ((0, 0), (0, beam - 1)), constant_values=NOBODY)
         cosines = np.pad(self._cosines(queries, entries[:, None]), ((0, 0), (0, beam - 1)), constant_values=-np.inf)

@@ -117,7 +117,8 @@ class LanguageModel:
             shares[2:] = self.decode(Features(texts).margins(self.weights)) * has_letter
         runner_up, best = np.sort(shares, axis=0)[-2:]
         names = pa.array([UNDETERMINED, UNDETERMINED, *self.languages]).take(shares.argmax(axis=0))
-        return pa.StructArray.from_arrays([names, best, best <= LEAST_ODDS * runner_up], ["lang_pred", "score", "ambiguous"])
+        is_ambiguous = best <= LEAST_ODDS * runner_up
+        return pa.StructArray.from_arrays([names, best, is_ambiguous], ["lang_pred", "score", "ambiguous"])
 
 
 def train(sample: pa.Table) -> LanguageModel:

@@ -94,7 +94,8 @@ def _with_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
     level = 0.0
     while True:
         is_full = F.col("weight") * level >= limit
-        settled, open_weight = sources.agg(total(F.when(is_full, limit)), total(F.when(~is_full, F.col("weight")))).first()
+        totals = total(F.when(is_full, limit)), total(F.when(~is_full, F.col("weight")))
+        settled, open_weight = sources.agg(*totals).first()
         raised = (recipe.budget * n_words - settled) / open_weight if open_weight else level
         if raised <= level * (1 + 1e-12):
             return sources.withColumn("target", F.least(limit, F.col("weight") * level))

@@ -79,7 +79,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's record, as it is read back from archives that hold every payload once."""
     folder = scratch_path(spark, "archives")
     warc.write_archives(read_table(spark, data_dir, "pages"), folder)
-    return warc.read_pages(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    pages = warc.read_pages(spark, folder)
+    return pages.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,13 +47,18 @@ class Rule:
 
 # A value assigned to a telling name, a cloud access key id, and a long hexadecimal string.
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    Rule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        value_group=2,
+        least_length=6,
+    ),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
 # Credentials that are known by their form: PEM keys, JSON web tokens, prefixed tokens and passwords in URLs.
 FORMAT_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]++-----END [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN ([A-Z ]{0,20}PRIVATE KEY)-----[A-Za-z0-9+/=\s]++-----END \1-----"),
     Rule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
     Rule("prefixed_token", r"gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{20,}"),
     Rule("url_password", r"://[^\s/:@]++:[^\s/@]++@"),
@@ -72,7 +77,9 @@ def _matches(rule: Rule) -> Column:
 
     def measure(match: Column) -> Column:
         counts = F.length(match["value"]) >= rule.least_length
-        return F.struct(F.length(match["gap"]).alias("gap"), F.length(match["whole"]).alias("length"), counts.alias("counts"))
+        return F.struct(
+            F.length(match["gap"]).alias("gap"), F.length(match["whole"]).alias("length"), counts.alias("counts")
+        )
 
     def describe(found: Column) -> Column:
         gaps = F.slice(F.split("text", rule.pattern), 1, F.size(found))
@@ -85,11 +92,12 @@ def _matches(rule: Rule) -> Column:
 
 def _scan(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Ledger rows for ``blob, text, unseen``. A pair without findings has a row without a ``start``."""
-    outcomes = (
-        F.when(F.array_contains("unseen", rule.version), F.struct(F.lit(rule.version).alias("rule"), _matches(rule).alias("matches")))
-        for rule in rules
-    )
-    pairs = blobs.select("blob", F.inline(F.array_compact(F.array(*outcomes))))
+
+    def outcome(rule: Rule) -> Column:
+        found = F.struct(F.lit(rule.version).alias("rule"), _matches(rule).alias("matches"))
+        return F.when(F.array_contains("unseen", rule.version), found)
+
+    pairs = blobs.select("blob", F.inline(F.array_compact(F.array(*map(outcome, rules)))))
     matches = pairs.select("blob", "rule", F.posexplode_outer("matches").alias("nth", "match"))
     so_far = Window.partitionBy("blob", "rule").orderBy("nth").rowsBetween(Window.unboundedPreceding, 0)
     end = F.when(F.col("match.counts"), F.sum(F.col("match.gap") + F.col("match.length")).over(so_far))
@@ -168,9 +176,9 @@ class SecretLedger:
         """``blob, spans`` for the blobs in which the current rules find anything."""
         nth_rule = F.array_position(array_literal(self._rule_versions, "string"), F.col("rule")) - 1
         kinds = array_literal([rule.kind for rule in self.rules], "string")
-        ordered = F.sort_array(F.collect_list(F.struct("start", nth_rule.alias("nth_rule"), "end")))
-        spans = F.transform(
-            ordered,
-            lambda it: F.struct(kinds[it["nth_rule"]].alias("kind"), it["start"].alias("start"), it["end"].alias("end")),
-        )
+
+        def named(span: Column) -> Column:
+            return F.struct(kinds[span["nth_rule"]].alias("kind"), *(span[end].alias(end) for end in ("start", "end")))
+
+        spans = F.transform(F.sort_array(F.collect_list(F.struct("start", nth_rule.alias("nth_rule"), "end"))), named)
         return self._entries().where(F.col("start").isNotNull()).groupBy("blob").agg(spans.alias("spans"))

@@ -122,7 +122,9 @@ def _collisions(stems: np.ndarray, spare: np.ndarray, flips: list[np.ndarray]) -
     return np.divmod(np.unique(owners[shared].astype(np.int64) * len(stems) + owners[nearest]), len(stems))
 
 
-def close_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, cell_variants: int = CELL_VARIANTS) -> DataFrame:
+def close_links(
+    fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, cell_variants: int = CELL_VARIANTS
+) -> DataFrame:
     """``a, b``: links that connect distinct fingerprints exactly as all pairs within ``max_distance`` bits do.
 
     A cell reports a spanning forest of its verified pairs, so a family of near-copies is never listed pair by pair.

@@ -106,7 +106,7 @@ class ToxicityModel:
     def window_logits(self, reading: Reading) -> np.ndarray:
         """The network's output for every window."""
         vectors = np.ascontiguousarray(self.word_vectors(reading).T)
-        blocks = (reading.windows[:, i : i + WINDOWS_AT_ONCE] for i in range(0, reading.windows.shape[1], WINDOWS_AT_ONCE))
+        blocks = np.array_split(reading.windows, reading.windows.shape[1] // WINDOWS_AT_ONCE + 1, axis=1)
         return np.concatenate([gru.run(self.network, vectors.take(block, axis=0).mT)[0] for block in blocks])
 
     def score(self, texts: pa.Array) -> np.ndarray:

@@ -83,7 +83,8 @@ def _planned_records(payloads: DataFrame, sightings: DataFrame, least_bytes: int
     bodies = payloads.groupBy("content", "sha1", "size", F.when(~is_shared, F.col("page")).alias("owner")).agg(
         F.max("page").alias("page"), F.first("html").alias("html"), F.count("*").alias("copies")
     )
-    responses = bodies.withColumn("copy", F.explode(F.sequence(F.lit(1), F.when(is_shared, 1).otherwise(F.col("copies")))))
+    n_responses = F.when(is_shared, 1).otherwise(F.col("copies"))
+    responses = bodies.withColumn("copy", F.explode(F.sequence(F.lit(1), n_responses)))
 
     shared = sightings.where(is_shared)
     originals = shared.groupBy("content").agg(F.max("page").alias("original"))
@@ -130,7 +131,8 @@ def write_archives(
     # Spark's text writer passes bytes through, reaches any file system and discards the files of failed attempts.
     # It has to end each row with a separator, for which an empty skippable frame serves.
     archives = _planned_records(payloads, sightings, least_bytes).mapInArrow(pack, "archive binary")
-    writer = archives.select(F.col("archive").cast("string")).write.options(maxRecordsPerFile=1, **storage.MARK_COMPLETE)
+    writer = archives.select(F.col("archive").cast("string")).write
+    writer.options(maxRecordsPerFile=1, **storage.MARK_COMPLETE)
     writer.text(folder, compression="none", lineSep=warc_format.EMPTY_FRAME.decode("ascii"))
     storage.change_extensions(spark, folder, ".txt", EXTENSION)
     release(sightings)
@@ -183,7 +185,8 @@ def read_pages(spark: SparkSession, folder: str) -> DataFrame:
     """
     records = read_records(spark, folder)
     own = ["page_id", "url", "record_type", "payload_digest"]
-    body = [F.octet_length("payload").cast("bigint").alias("payload_bytes"), decode_utf8(F.col("payload")).alias("html")]
+    payload = F.col("payload")
+    body = [F.octet_length(payload).cast("bigint").alias("payload_bytes"), decode_utf8(payload).alias("html")]
     responses, revisits = (records.where(F.col("record_type") == kind) for kind in ("response", "revisit"))
     originals = responses.select(F.col("record_id").alias("original_id"), F.col("page_id").alias("refers_to"), *body)
     revisits = materialize(revisits.select(*own, "original_id", "record_id"))

@@ -34,7 +34,8 @@ class Record(NamedTuple):
 
 def format_record(headers: dict[str, object], block: bytes) -> bytes:
     """A whole record. Headers that are None are left out, and no value may hold a line break."""
-    lines = (f"{name}: {value}" for name, value in (headers | {"Content-Length": len(block)}).items() if value is not None)
+    headers = headers | {"Content-Length": len(block)}
+    lines = (f"{name}: {value}" for name, value in headers.items() if value is not None)
     return b"".join(["\r\n".join(["WARC/1.1", *lines]).encode(), BLANK_LINE, block, BLANK_LINE])
 
 
@@ -53,7 +54,8 @@ def compress_archive(records: Sequence[bytes], level: int) -> bytes:
     dictionary = build_dictionary(records, level)
     packed = zstandard.ZstdCompressor(level, write_checksum=True).compress(dictionary.as_bytes())
     compressor = zstandard.ZstdCompressor(level, dict_data=dictionary, write_checksum=True)
-    return b"".join([struct.pack(SKIPPABLE_HEADER, DICTIONARY_MAGIC, len(packed)), packed, *map(compressor.compress, records)])
+    leading_frame = struct.pack(SKIPPABLE_HEADER, DICTIONARY_MAGIC, len(packed)) + packed
+    return b"".join([leading_frame, *map(compressor.compress, records)])
 
 
 def _frames(archive: bytes) -> Iterator[tuple[int, bytes]]:

@@ -68,7 +68,8 @@ def _slot(elements: list[Element]) -> Slot:
         blocks += element.blocks
         for child in element.children:
             alike.setdefault(child.shape, []).append(child)
-    slot = Slot(elements[0].label, 1, len(elements), 0, 0, set(map(_checksum, blocks)), [], list(map(_slot, alike.values())), blocks)
+    children = list(map(_slot, alike.values()))
+    slot = Slot(elements[0].label, 1, len(elements), 0, 0, set(map(_checksum, blocks)), [], children, blocks)
     for block in blocks:
         slot.n_chars += len(block.text)
         slot.link_chars += block.link_chars
@@ -173,7 +174,7 @@ def loads(stored: str) -> Slot:
 
 
 class _Part:
-    """One page's slot, judged by the host's: its ``content`` blocks, and the usual amount of content in and below it."""
+    """One page's slot, judged by the host's: its ``content``, and the usual ``weight`` of that in and below it."""
 
     def __init__(self, own: Slot, usual: Slot, alignment: Alignment, host_pages: int, in_article: bool = False):
         self.label, self.tag = own.label, own.tag
@@ -191,7 +192,8 @@ class _Part:
 
         matches = {j: (usual.children[i], below) for i, j, below in alignment[1]}
         self.parts = [
-            _Part(child, *matches.get(j, (child, (1, []))), host_pages, in_article) for j, child in enumerate(own.children)
+            _Part(child, *matches.get(j, (child, (1, []))), host_pages, in_article)
+            for j, child in enumerate(own.children)
         ]
         self.repeats = usual.n_elements / usual.n_pages
         self.has_landmark, self.has_headline = self.tag in LANDMARKS, self.tag == "h1" and bool(self.content)

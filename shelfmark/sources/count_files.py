@@ -7,9 +7,13 @@ they are. Part files taken in name order give one list in byte order of word.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmark.plans.joins import broadcast_if_small
+from shelfmark.plans.scratch import materialize
 from shelfmark.sources import storage
 
 LINES_PER_FILE = 1_000_000
+WHOLE_READ_BYTES = 32 * 1024 * 1024
+BYTE_ORDER_MARK = "\ufeff"
 
 
 def write_counts(counts: DataFrame, folder: str) -> None:
@@ -19,13 +23,36 @@ def write_counts(counts: DataFrame, folder: str) -> None:
     lines.write.options(maxRecordsPerFile=LINES_PER_FILE, **storage.MARK_COMPLETE).text(folder)
 
 
+def _read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ``line`` of a folder, with any U+FEFF that opens a part, which Spark's line reader drops.
+
+    A small folder is read part by part. In a large one, the parts that have lost the character are those
+    whose lines fall short of their size.
+    """
+    parts = spark.read.text(folder, wholetext=True)
+    if storage.size_in_bytes(parts) <= WHOLE_READ_BYTES:
+        return parts.select(F.explode(F.split("value", "\n")).alias("line"))
+
+    lines = spark.read.text(folder, lineSep="\n").select("value", "_metadata.*")
+    lines = lines.withColumn("nth", F.monotonically_increasing_id())
+    shortened = (
+        lines.groupBy("file_path", "file_size")
+        .agg(
+            F.min(F.when(F.col("file_block_start") == 0, F.col("nth"))).alias("nth"),
+            F.sum(F.octet_length("value") + 1).alias("n_read"),
+        )
+        .where(F.col("n_read") < F.col("file_size"))
+        .select("file_path", "nth", F.lit(BYTE_ORDER_MARK).alias("lost"))
+    )
+    restored = lines.join(broadcast_if_small(materialize(shortened)), ["file_path", "nth"], "left")
+    return restored.select(F.concat_ws("", "lost", "value").alias("line"))
+
+
 def read_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Read a complete folder of counts back as ``word, count``. A malformed line fails the read."""
     if not storage.exists(spark, storage.child(folder, storage.COMPLETE_MARKER)):
         raise FileNotFoundError(f"No complete word counts in {folder}")
-    # Parts are small enough to read whole. The line reader would take U+FEFF off a part's first word.
-    parts = spark.read.text(folder, wholetext=True)
-    lines = parts.select(F.explode(F.split("value", "\n")).alias("line")).where(F.col("line") != "")
+    lines = _read_lines(spark, folder).where(F.col("line") != "")
     count = F.split_part("line", F.lit("\t"), F.lit(2)).try_cast("bigint")
     malformed = F.raise_error(F.concat(F.lit("Not a word<TAB>count line: "), "line"))
     return lines.select(

@@ -7,11 +7,21 @@ Every row names its file three ways: ``original_name`` is the full URI, ``file_n
 segment (so percent-encoded), and ``file_path`` the decoded path below the folder that was read.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from shelfmark.sources import storage
 
+# The extensions by which Spark and Hadoop choose a codec.
+COMPRESSED_NAME = r"(?i)\.(gz|gzip|bz2|deflate|lz4|lzo|snappy|zst|zstd|passthrough)$"
+LINE = r"(?!\z)([^\r\n]*)(?:\r\n?|\n|\z)"
+FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+Reader = DataFrameReader | DataStreamReader
+
 
 def decode_utf8(raw: Column) -> Column:
     """Bytes as text, with U+FFFD in place of each invalid sequence."""
@@ -38,32 +48,52 @@ def _scan_files(spark: SparkSession, path: str, name_pattern: str) -> DataFrame:
     return reader.load(path).where(F.col("length") > 0)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line, in ``line``. Large files are split between tasks.
+def _lines(new_reader: Callable[[], Reader], path: str, decompress: bool, place: Column) -> DataFrame:
+    """The ``place`` and ``line`` of every line.
+
+    Spark's line reader unpacks any file that is named as compressed. Unless that is wanted, those few files
+    are left out of its listing and are read whole, as bytes.
+    """
+    text = new_reader().schema("value string").text(path, recursiveFileLookup=True)
+    columns = place.alias("place"), decode_utf8(F.col("value")).alias("line")
+    if decompress:
+        return _with_origin(text, path, *columns)
+
+    looks_compressed = F.col("_metadata.file_name").rlike(COMPRESSED_NAME)
+    files = new_reader().format("binaryFile").schema(FILE_SCHEMA).option("recursiveFileLookup", True).load(path)
+    content = F.regexp_replace(decode_utf8(F.col("content")), "^\ufeff", "")
+    lines = F.posexplode(F.regexp_extract_all(content, F.lit(LINE), 1)).alias("place", "line")
+    return _with_origin(text.where(~looks_compressed), path, *columns).union(
+        _with_origin(files.where(looks_compressed), path, lines)
+    )
+
+
+def read_lines(spark: SparkSession, path: str, decompress: bool = False) -> DataFrame:
+    """One row per line, in ``line``. Large files are split between tasks, unless they are named as compressed.
 
-    LF, CR and CRLF each end a line, and a byte-order mark that opens a file is dropped. Files named as
-    compressed, such as ``.gz``, are decompressed.
+    LF, CR and CRLF each end a line, and a byte-order mark that opens a file is dropped. Files are read as they
+    stand whatever their extension; with ``decompress``, those named ``.gz`` and the like are unpacked.
     """
-    scan = spark.read.text(path, recursiveFileLookup=True)
-    return _with_origin(scan, path, decode_utf8(F.col("value")).alias("line"))
+    return _lines(lambda: spark.read, path, decompress, place=F.lit(0)).drop("place")
 
 
-def read_ordered_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_ordered_lines(spark: SparkSession, path: str, decompress: bool = False) -> DataFrame:
     """The lines with a ``place``, which rises through each file without any shuffle.
 
     Spark tells where a file's split starts but not where a line does, so a place is made of the former and
     the task's running row count. Only a file's last split shares its task with other files.
     """
-    scan = spark.read.text(path, recursiveFileLookup=True)
     row_in_task = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
-    place = 2 * F.col("_metadata.file_block_start") + row_in_task
-    return _with_origin(scan, path, place.alias("place"), decode_utf8(F.col("value")).alias("line"))
+    return _lines(lambda: spark.read, path, decompress, place=2 * F.col("_metadata.file_block_start") + row_in_task)
+
+
+def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = 1000, decompress: bool = False) -> DataFrame:
+    """The lines that :func:`read_lines` would give, as files appear in a folder tree."""
 
+    def new_reader() -> Reader:
+        return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
 
-def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
-    """The lines, in ``line``, of the text files that appear in a folder tree."""
-    reader = spark.readStream.schema("value string").option("maxFilesPerTrigger", files_per_batch)
-    return reader.text(folder, recursiveFileLookup=True).select(decode_utf8(F.col("value")).alias("line"))
+    return _lines(new_reader, folder, decompress, place=F.lit(0)).select("line")
 
 
 def read_books(spark: SparkSession, path: str, name_pattern: str = "*") -> DataFrame:

@@ -1,5 +1,6 @@
 """Reading folders of text files, and writing word counts."""
 
+import gzip
 import os
 from datetime import datetime
 
@@ -8,10 +9,11 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from shelfmark.sources import text_files
+from shelfmark.sources import count_files, text_files
 from shelfmark.sources.count_files import read_counts, write_counts
 from shelfmark.sources.inputs import load_books
 from shelfmark.sources.stop_words import default_stop_words
+from shelfmark.streaming.words import RunningWordCounts
 from tests.helpers import assert_same_rows, rows_of, stored_rows, table
 
 # The damaged bytes are made up for the test.
@@ -70,6 +72,28 @@ def test_places_order_the_lines_of_a_file_that_many_tasks_read(spark, configure,
     assert len({row[:2] for row in found}) == len(found)
 
 
+def test_plain_files_are_read_whatever_their_extension_and_large_ones_are_split(spark, configure, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", "1000")
+    files = {"a.gz": b"\xef\xbb\xbfone\r\n\rtwo\n", "b.bz2": b"caf\xe9", "c.ZST": b"\xef\xbb\xbf", "d": b"line\n" * 900}
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for name, content in (files | {"_a=b": b"hidden"}).items():
+        (inbox / name).write_bytes(content)
+
+    lines = text_files.read_lines(spark, str(inbox)).select("line", F.spark_partition_id()).collect()
+    assert sorted(line for line, _ in lines) == ["", "caf\ufffd", *["line"] * 900, "one", "two"]
+    assert len({task for line, task in lines if line == "line"}) > 1
+    n_lines = text_files.file_provenance(spark, str(inbox)).select("file_name", "n_lines")
+    assert_same_rows(n_lines, zip(files, [3, 1, 0, 900]))
+    streamed = RunningWordCounts(spark, str(tmp_path / "store")).catch_up(text_files.stream_lines(spark, str(inbox)))
+    assert dict(streamed.collect()) == {"one": 1, "two": 1, "caf\ufffd": 1, "line": 900}
+
+
+def test_compressed_files_are_unpacked_on_request(spark, tmp_path):
+    (tmp_path / "a.gz").write_bytes(gzip.compress(b"one\ntwo"))
+    assert_same_rows(text_files.read_lines(spark, str(tmp_path), decompress=True).select("line"), zip(["one", "two"]))
+
+
 def test_books_that_share_a_base_name_go_by_their_paths(spark, folder):
     names = load_books(spark, str(folder), "*.txt").select("file_name")
     assert_same_rows(names, zip(["a%20b+c%25.txt", "sub/bom.txt", "sub/year=1/bom.txt"]))
@@ -90,7 +114,9 @@ def test_provenance_names_each_file_three_ways(spark, folder):
 
 
 @pytest.mark.usefixtures("many_partitions")
-def test_counts_are_written_unquoted_in_byte_order_and_read_back_whole(spark, tmp_path):
+@pytest.mark.parametrize("whole_read_bytes", [0, count_files.WHOLE_READ_BYTES])
+def test_counts_are_written_unquoted_in_byte_order_and_read_back_whole(spark, tmp_path, monkeypatch, whole_read_bytes):
+    monkeypatch.setattr(count_files, "WHOLE_READ_BYTES", whole_read_bytes)
     words = ["null", '"a', "b\\", "Z", "é", "ﬁ", "𠮷", "\x01", "a\u2028b", *(f"\ufeff{i}" for i in range(20))]
     counts = [(word, 2**40 + i) for i, word in enumerate(words)]
     write_counts(table(spark, counts, "word string, count bigint"), str(tmp_path / "out"))

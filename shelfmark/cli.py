@@ -44,6 +44,7 @@ ARGUMENTS = {
     "--output": {"help": "new folder for the whole result as Parquet; without it, the first rows are printed"},
     "--rule": {"choices": [rule.value for rule in WordRule], "default": "plain", "help": "what makes a word"},
     "--only-file": {"help": "count only the file of this base name"},
+    "--decompress": {"action": "store_true", "help": "unpack files that are named as compressed, such as .gz"},
     "--batch-id": {"required": True, "help": "name of this batch; a name already applied is skipped"},
     "--start-from": {"help": "counts of an earlier word-count run, to which the first batch is added"},
     "--stop-words": {"help": "text file of stop words (default: Spark's English list)"},
@@ -91,10 +92,10 @@ def _run_stream(job: StreamJob, stream: DataFrame, args: Namespace) -> DataFrame
     return job.read()
 
 
-@command("word-count", "lines", "counts", "--rule", "--only-file")
+@command("word-count", "lines", "counts", "--rule", "--only-file", "--decompress")
 def word_count(spark: SparkSession, args: Namespace) -> None:
     """Count words, and write the counts as sorted tab-separated text."""
-    run_word_count(spark, args.lines, args.counts, WordRule(args.rule), args.only_file)
+    run_word_count(spark, args.lines, args.counts, WordRule(args.rule), args.only_file, args.decompress)
 
 
 @command("merge-counts", "lines", "store", "--batch-id", "--rule", "--start-from", "--output")

@@ -17,7 +17,7 @@ FIELDS = ("title", "release_date", "language", "encoding", "release_year")
 
 def run_catalogue(spark: SparkSession, input_path: str) -> DataFrame:
     """Return the catalogue, and report books per year, the commonest languages and the mean title length."""
-    entries = materialize(catalogue.book_metadata(load_books(spark, input_path)))
+    entries = materialize(catalogue.book_metadata(load_books(spark, input_path, skip_empty=True)))
     report_table("Books per release year", catalogue.books_per_year(entries))
     report_table("Commonest languages", catalogue.top_languages(entries))
     log.info("Mean title length: %s", catalogue.avg_title_length(entries).first()[0])
@@ -52,4 +52,4 @@ class StoredCatalogue:
         return deliveries.live(self.entries.read()).select("file_name", *FIELDS, "delivery_id")
 
     def _merge(self, batch_id: str, versions: DataFrame) -> None:
-        self.entries.upsert(batch_id, deliveries.superseding_versions(versions, self.entries.read()))
+        self.entries.merge(batch_id, versions, deliveries.superseding_versions)

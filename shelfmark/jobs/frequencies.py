@@ -15,6 +15,10 @@ def _with_terms(versions: DataFrame) -> DataFrame:
     return versions.select(*VERSION_COLUMNS, F.array_distinct(body_tokens()).alias("terms"))
 
 
+def _term_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    return deliveries.signed_changes(old, new).select(F.explode("terms").alias("term"), "change")
+
+
 class StoredFrequencies:
     """Every book's distinct terms, and the number of books that hold each term.
 
@@ -47,9 +51,5 @@ class StoredFrequencies:
         return held.withColumn("idf", idf("doc_freq", deliveries.live(self.books.read()).count()))
 
     def _merge(self, batch_id: str, versions: DataFrame) -> None:
-        self.books.upsert(batch_id, deliveries.superseding_versions(versions, self.books.read()))
-        self.terms.follow(self.books, self._changed_frequencies)
-
-    def _changed_frequencies(self, old: DataFrame, new: DataFrame) -> DataFrame:
-        changes = deliveries.signed_changes(old, new).select(F.explode("terms").alias("term"), "change")
-        return self.terms.incremented("doc_freq", changes)
+        self.books.merge(batch_id, versions, deliveries.superseding_versions)
+        self.terms.follow(self.books, "doc_freq", _term_changes)

@@ -24,8 +24,8 @@ def run_similarity(
 
     With a ``page_size``, the ``k`` nearest within every page of candidates are returned instead.
     """
-    books = load_books(spark, input_path, BOOK_NAMES)
-    similarity.require_book(books, target)
+    books = load_books(spark, input_path, BOOK_NAMES, skip_empty=True)
+    target = similarity.require_book(books, target)
     model = TfidfModel.fit(books, stop_words)
     log.info("Books loaded: %d", model.n_books)
 

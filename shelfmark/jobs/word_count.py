@@ -15,16 +15,19 @@ from shelfmark.sources.tables import empty_table
 
 
 def run_word_count(
-    spark: SparkSession, input_path: str, output: str, rule: WordRule = WordRule.PLAIN, only_file: str | None = None
+    spark: SparkSession,
+    input_path: str,
+    output: str,
+    rule: WordRule = WordRule.PLAIN,
+    only_file: str | None = None,
+    decompress: bool = False,
 ) -> DataFrame:
     """Count the input's words into the new folder ``output``, report the time taken, and return what was written.
 
-    ``only_file`` narrows the input to the file of that base name.
+    ``only_file`` narrows the input to the file of that base name, given as it is or percent-encoded.
     """
     started = time.monotonic()
-    lines = load_lines(spark, input_path)
-    if only_file is not None:
-        lines = lines.where(F.col("file_name") == only_file)
+    lines = load_lines(spark, input_path, only_file, decompress)
     write_counts(count_words(lines, rule), output)
     log.info("Wrote word counts to %s in %d ms", output, 1000 * (time.monotonic() - started))
     return read_counts(spark, output)

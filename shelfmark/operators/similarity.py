@@ -22,12 +22,16 @@ class MissingBookError(ValueError):
     """The corpus has no book of the given name."""
 
 
-def require_book(books: DataFrame, name: str) -> DataFrame:
-    """The row of the book with exactly this name. A book without terms is still present."""
-    book = books.where(F.col("file_name") == name)
-    if book.isEmpty():
-        raise MissingBookError(f"Target book {name!r} is not in the corpus")
-    return book
+class FoundName(str):
+    """A name that :func:`require_book` has already found in the corpus."""
+
+
+def require_book(books: DataFrame, name: str) -> FoundName:
+    """Fail, showing a few names that exist, unless a book has exactly this name. One without terms is present."""
+    if not isinstance(name, FoundName) and books.where(F.col("file_name") == name).isEmpty():
+        examples = [row.file_name for row in books.select("file_name").orderBy("file_name").take(10)]
+        raise MissingBookError(f"Target book {name!r} is not in the corpus, whose first names are {examples}")
+    return FoundName(name)
 
 
 def best_first(name: str = "other_file", score: str = "cosine_sim") -> list[Column]:
@@ -48,7 +52,7 @@ def with_unit_weights(weights: DataFrame, key: str) -> DataFrame:
 
 def target_vector(model: TfidfModel, books: DataFrame, target: str = DEFAULT_TARGET) -> DataFrame:
     """The weighted terms of one book."""
-    return model.weigh(tokenize(require_book(books, target)))
+    return model.weigh(tokenize(books.where(F.col("file_name") == require_book(books, target))))
 
 
 def unit_target_vector(model: TfidfModel, books: DataFrame, target: str = DEFAULT_TARGET) -> DataFrame:
@@ -56,18 +60,22 @@ def unit_target_vector(model: TfidfModel, books: DataFrame, target: str = DEFAUL
     return with_unit_weights(target_vector(model, books, target), "file_name").select("term", "unit_weight")
 
 
-def score_against(model: TfidfModel, tokenized: DataFrame, unit_vector: DataFrame) -> DataFrame:
-    """Every text's key columns and its ``cosine_sim`` to one vector."""
-    weight = F.col("tf") * F.col("idf")
+def weights_beside(model: TfidfModel, tokenized: DataFrame, unit_vector: DataFrame) -> DataFrame:
+    """A row per text and term, with its ``weight`` and the vector's ``unit_weight``, either null if there is none."""
     return (
         count_terms(tokenized, keep_empty=True)
         .join(model.lookup(model.terms), "term_key", "left")
         .join(model.lookup(unit_vector), "term_key", "left")
-        .groupBy(*key_columns(tokenized))
-        .agg(cosine(F.sum(weight * F.col("unit_weight")), norm(weight)).alias("cosine_sim"))
+        .withColumn("weight", F.col("tf") * F.col("idf"))
     )
 
 
+def score_against(model: TfidfModel, tokenized: DataFrame, unit_vector: DataFrame) -> DataFrame:
+    """Every text's key columns and its ``cosine_sim`` to one vector."""
+    by_text = weights_beside(model, tokenized, unit_vector).groupBy(*key_columns(tokenized))
+    return by_text.agg(cosine(F.sum(F.col("weight") * F.col("unit_weight")), norm()).alias("cosine_sim"))
+
+
 def candidate_books(books: DataFrame, target: str = DEFAULT_TARGET) -> DataFrame:
     """Every book but the target. Its copies under other names stay."""
     return books.where(F.col("file_name") != target)

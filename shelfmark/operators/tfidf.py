@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions.cleaning import body_tokens
+from shelfmark.functions.columns import total
 from shelfmark.plans.joins import broadcast_if_small, table_bytes
 from shelfmark.plans.ranking import with_position
-from shelfmark.plans.scratch import materialize
+from shelfmark.plans.scratch import materialize, release
 from shelfmark.sources import storage
 
 VOCABULARY_SIZE = 262_144
@@ -25,6 +26,11 @@ def tokenize(books: DataFrame, *keys: str) -> DataFrame:
     return books.select(*(keys or ["file_name"]), body_tokens().alias("tokens"))
 
 
+def with_marker(tokenized: DataFrame) -> DataFrame:
+    """Give every text one null token, so that a pass over the tokens also counts the texts."""
+    return tokenized.withColumn("tokens", F.array_append("tokens", F.lit(None).cast("string")))
+
+
 def key_columns(tokenized: DataFrame) -> list[str]:
     """The columns that say which text a row of tokens comes from."""
     return [name for name in tokenized.columns if name != "tokens"]
@@ -124,12 +130,17 @@ class TfidfModel:
         """Keep the terms with the most occurrences, ties by code point. Empty books count as books."""
         if vocabulary_size < 1:
             raise ValueError(f"The vocabulary size must be positive: {vocabulary_size}")
-        n_books = books.count()
-        statistics = term_statistics(tokenize(books), stop_words).withColumn("idf", idf("doc_freq", n_books))
-        model = cls.of(materialize(statistics), n_books)
-        if model.n_terms <= vocabulary_size:
-            return model
-        return cls.of(materialize(_most_frequent(model.terms, vocabulary_size)), n_books)
+        counted = materialize(term_statistics(with_marker(tokenize(books)), stop_words))
+        is_marker = F.col("term").isNull()
+        n_books, n_terms, n_bytes = counted.agg(
+            total(F.when(is_marker, F.col("doc_freq"))), F.count("term"), table_bytes(counted) + 8 * F.count("*")
+        ).first()
+        terms = counted.where(~is_marker).withColumn("idf", idf("doc_freq", n_books))
+        if n_terms <= vocabulary_size:
+            return cls(terms, n_books, n_terms, n_bytes)
+        model = cls.of(materialize(_most_frequent(terms, vocabulary_size)), n_books)
+        release(counted)
+        return model
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "TfidfModel":

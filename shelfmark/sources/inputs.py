@@ -13,11 +13,15 @@ def _is_table(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def load_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name, line`` for every line of the input."""
+def load_lines(spark: SparkSession, path: str, only_file: str | None = None, decompress: bool = False) -> DataFrame:
+    """``file_name, line`` for every line of the input, or of its files that have the base name ``only_file``."""
+    is_wanted = F.col("file_name") == only_file
     if _is_table(path):
-        return read_parquet(spark, path, "text_lines", spread=True).select("file_name", "line")
-    return text_files.read_lines(spark, path).select("file_name", "line")
+        lines = read_parquet(spark, path, "text_lines", spread=True)
+    else:
+        lines = text_files.read_lines(spark, path, decompress)
+        is_wanted |= F.substring_index("file_path", "/", -1) == only_file
+    return (lines if only_file is None else lines.where(is_wanted)).select("file_name", "line")
 
 
 def stream_lines(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:
@@ -27,13 +31,15 @@ def stream_lines(spark: SparkSession, path: str, files_per_batch: int = 1000) ->
     return text_files.stream_lines(spark, path, files_per_batch)
 
 
-def load_books(spark: SparkSession, path: str, name_pattern: str = "*") -> DataFrame:
-    """``file_name, text, modified_at`` for every non-empty book. The pattern chooses among plain-text files.
+def load_books(spark: SparkSession, path: str, name_pattern: str = "*", skip_empty: bool = False) -> DataFrame:
+    """``file_name, text, modified_at`` for every book. The pattern chooses among plain-text files.
 
-    A book goes by its base name or, if that occurs in several folders, by its path below the input.
+    A book goes by its base name or, if that occurs in several folders, by its path below the input. A table's
+    null and empty texts are books unless ``skip_empty`` is set; Spark never reads an empty file.
     """
     if _is_table(path):
-        return read_parquet(spark, path, "book_files", spread=True).where(F.col("text") != "")
+        books = read_parquet(spark, path, "book_files", spread=True)
+        return books.where(F.col("text") != "") if skip_empty else books
 
     books = text_files.read_books(spark, path, name_pattern)
     shared_names = materialize(books.groupBy("file_name").count().where(F.col("count") > 1))

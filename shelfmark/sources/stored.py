@@ -14,6 +14,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmark.plans.joins import broadcast_if_small
+from shelfmark.plans.scratch import materialize, release
 from shelfmark.sources import storage
 from shelfmark.sources.tables import empty_table
 
@@ -36,16 +38,17 @@ class BatchFolder:
         self.spark = spark
         self.root = root
         self._known: list[Version] = []
+        self._by_batch: dict[str, Version] = {}
 
-    def versions(self) -> list[Version]:
-        """The applied batches in order. They never change, so a later call looks only for newer ones."""
-        while newer := self._complete(f"{self._next_number():010d}.*" if self._known else "*"):
-            self._known += newer
-        return list(self._known)
+    def versions(self, first: int = 0) -> list[Version]:
+        """The applied batches in order, from a number on."""
+        self._refresh()
+        return self._known[first:]
 
     def find(self, batch_id: str) -> Version | None:
         """The version that a batch wrote, if it has been applied."""
-        return next((version for version in self.versions() if version.batch_id == batch_id), None)
+        self._refresh()
+        return self._by_batch.get(batch_id)
 
     def commit(self, batch_id: str, write: Callable[[Version], None]) -> Version:
         """Have ``write`` fill the next version's folder, unless the batch is already applied."""
@@ -59,6 +62,12 @@ class BatchFolder:
         write(version)
         return version
 
+    def _refresh(self) -> None:
+        """Applied batches never change, so only the first call lists the whole folder."""
+        while newer := self._complete(f"{self._next_number():010d}.*" if self._known else "*"):
+            self._known += newer
+            self._by_batch |= {version.batch_id: version for version in newer}
+
     def _next_number(self) -> int:
         return self._known[-1].number + 1 if self._known else 0
 
@@ -87,13 +96,22 @@ class StoredTable(BatchFolder):
         """The rows written by one version. They include every row that it changed."""
         return self.spark.read.schema(self.schema).parquet(version.path)
 
-    def read(self, before: Version | None = None) -> DataFrame:
-        """The current rows, or those that stood just before a version."""
-        versions = [version for version in self.versions() if not before or version.number < before.number]
-        if not versions:
+    def read(self, before: Version | None = None, keys_of: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those that stood just before a version.
+
+        ``keys_of`` narrows them to the keys of a stored batch. Unless that is large, they are picked out while
+        the table is scanned, and nothing else of it is shuffled.
+        """
+        self._refresh()
+        end = before.number if before else len(self._known)
+        if end == 0:
             return empty_table(self.spark, self.schema)
-        snapshot, *later = versions[-1 - versions[-1].number % self.snapshot_every :]
-        return self._overlay(self.rows_of(snapshot), [self.rows_of(version) for version in later])
+        layers = map(self.rows_of, self._known[end - 1 - (end - 1) % self.snapshot_every : end])
+        if keys_of is not None:
+            wanted = broadcast_if_small(keys_of.select(*self.keys))
+            return self._latest([layer.join(wanted, self.keys, "left_semi").select(*layer.columns) for layer in layers])
+        snapshot, *later = layers
+        return self._overlay(snapshot, later)
 
     def upsert(self, batch_id: str, rows: DataFrame) -> Version:
         """Insert or replace rows by key, unless the batch is already applied. ``rows`` is evaluated once."""
@@ -105,24 +123,37 @@ class StoredTable(BatchFolder):
 
         return self.commit(batch_id, write)
 
-    def incremented(self, column: str, changes: DataFrame) -> DataFrame:
-        """The rows to upsert so that a count goes up by the sum of ``change`` among the rows of its key."""
-        net = changes.groupBy(*self.keys).agg(F.sum("change").alias("change")).where(F.col("change") != 0)
-        updated = F.coalesce(column, F.lit(0)) + F.col("change")
-        return net.join(self.read(), self.keys, "left").select(*self.keys, updated.alias(column))
+    def merge(self, batch_id: str, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Upsert ``combine(rows, stored rows of their keys)``, unless the batch is already applied.
+
+        ``rows`` is evaluated once, provided that ``combine`` uses it once.
+        """
+        if self.find(batch_id):
+            return
+        batch = materialize(rows) if self._known else rows.alias("batch")
+        self.upsert(batch_id, combine(batch, self.read(keys_of=batch)))
+        release(batch)
+
+    def increment(self, batch_id: str, column: str, changes: DataFrame) -> None:
+        """Raise each key's count by the sum of its rows' ``change``, unless the batch is already applied."""
+
+        def added(net: DataFrame, stored: DataFrame) -> DataFrame:
+            updated = F.coalesce(column, F.lit(0)) + F.col("change")
+            return net.join(stored, self.keys, "left").select(*self.keys, updated.alias(column))
+
+        sums = changes.groupBy(*self.keys).agg(F.sum("change").alias("change"))
+        self.merge(batch_id, sums.where(F.col("change") != 0), added)
 
-    def follow(self, source: "StoredTable", changes: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Catch up with every batch of the table from which this one is derived.
+    def follow(self, source: "StoredTable", column: str, changes: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Catch up with every batch of the table from which this one's counts are derived.
 
-        ``changes(old, new)`` gets the source rows that a batch replaced and those it wrote, and returns the
-        rows to upsert here. A run that stopped between the two tables is completed by the next one.
+        ``changes(old, new)`` gets the source rows that a batch replaced and those it wrote, and returns what to
+        :meth:`increment` by. A run that stopped between the two tables is completed by the next one.
         """
-        applied = {version.batch_id for version in self.versions()}
-        for version in source.versions():
-            if version.batch_id not in applied:
-                new = source.rows_of(version)
-                old = source.read(before=version).join(new.select(*source.keys), source.keys, "left_semi")
-                self.upsert(version.batch_id, changes(old, new))
+        self._refresh()
+        for version in source.versions(first=len(self._known)):
+            new = source.rows_of(version)
+            self.increment(version.batch_id, column, changes(source.read(before=version, keys_of=new), new))
 
     def _overlay(self, snapshot: DataFrame, changes: list[DataFrame]) -> DataFrame:
         if not changes:

@@ -1,46 +1,75 @@
 """Streaming jobs over the feed of deliveries. None drops a delivery for being late."""
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 
 from shelfmark.functions import headers
 from shelfmark.functions.columns import total
 from shelfmark.functions.words import words
 from shelfmark.operators import deliveries, network, similarity
 from shelfmark.operators.deliveries import VERSION_COLUMNS, VERSION_SCHEMA, is_put
-from shelfmark.operators.tfidf import TfidfModel, tokenize
+from shelfmark.operators.tfidf import TfidfModel, norm, tokenize, with_marker
 from shelfmark.plans.scratch import materialize
-from shelfmark.sources.storage import child
-from shelfmark.sources.stored import StoredTable
 from shelfmark.streaming.base import StreamJob, unique_deliveries
 
 LATE_AFTER_SECONDS = 3600
+GROUP_SCHEMA = "language string, release_year string"
 
 
-class LiveCatalogueCounts(StreamJob):
-    """``language, release_year, count`` of the delivered books that currently stand.
+def _count_changes(versions: DataFrame) -> DataFrame:
+    """``language, release_year, change``: +1 for each book that comes to stand and -1 for the one it displaces.
 
-    The stream keeps each file's winning version. Counts follow from the versions that a batch replaced.
+    The stream's state holds every file's winning version, so a batch touches only its own files. Each task
+    first picks the winners among its rows, lest a much-changed file load a single task.
     """
+    version = versions.drop("file_name").schema
+    fields, changes = version.names, ["language", "release_year", "change"]
+
+    def winners(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            yield part.sort_values(["microsecond", "delivery_id"]).drop_duplicates("file_name", keep="last")
+
+    def displace(_: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        standing = tuple(state.get) if state.exists else ()
+        winner = max(row for part in parts for row in zip(*(part[name].tolist() for name in fields)))
+        if winner > standing:
+            state.update(winner)
+            signed = pd.DataFrame([(*row, sign) for row, sign in ((standing, -1), (winner, 1)) if row])
+            signed.columns = [*fields, "change"]
+            yield signed.loc[~signed["is_deleted"], changes]
+
+    by_file = versions.mapInPandas(winners, versions.schema).groupBy("file_name")
+    return by_file.applyInPandasWithState(displace, f"{GROUP_SCHEMA}, change bigint", version, "update", "NoTimeout")
+
+
+class LiveCatalogueCounts(StreamJob):
+    """``language, release_year, count`` of the delivered books that currently stand."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        groups = "language string, release_year string"
-        super().__init__(spark, folder, f"{VERSION_SCHEMA}, {groups}", ["file_name"])
-        self.counts = StoredTable(
-            spark, child(folder, "counts"), f"{groups}, count bigint", ["language", "release_year"]
-        )
+        super().__init__(spark, folder, f"{GROUP_SCHEMA}, count bigint", ["language", "release_year"])
 
     def updates(self, stream: DataFrame) -> DataFrame:
-        fields = headers.language("text").alias("language"), headers.release_year("text").alias("release_year")
-        return deliveries.latest_versions(deliveries.delivered_versions(stream).select(*VERSION_COLUMNS, *fields))
-
-    def derive(self) -> None:
-        self.counts.follow(
-            self.table, lambda old, new: self.counts.incremented("count", deliveries.signed_changes(old, new))
+        # A plain number, since pandas cannot hold every timestamp.
+        seconds = (F.col("modified_at") - F.lit("1970-01-01").cast("timestamp_ntz")).cast("decimal(20, 6)")
+        versions = deliveries.delivered_versions(stream).select(
+            "file_name",
+            (seconds * 1_000_000).cast("bigint").alias("microsecond"),
+            "delivery_id",
+            "is_deleted",
+            headers.language("text").alias("language"),
+            headers.release_year("text").alias("release_year"),
         )
+        return _count_changes(versions)
+
+    def store(self, batch_id: str, rows: DataFrame) -> None:
+        self.table.increment(batch_id, "count", rows)
 
     def read(self) -> DataFrame:
-        return self.counts.read().where(F.col("count") > 0)
+        return self.table.read().where(F.col("count") > 0)
 
 
 class DailyArrivals(StreamJob):
@@ -79,11 +108,22 @@ class ArrivalScores(StreamJob):
         self.target_vector = materialize(similarity.unit_target_vector(model, books, target))
 
     def updates(self, stream: DataFrame) -> DataFrame:
-        return unique_deliveries(stream.where(is_put()).select("delivery_id", "file_name", "text"))
+        # No text is shuffled to drop repeats. Copies add equal sums, so it is enough to know their number.
+        puts = stream.where(is_put()).withColumn("batch_time", F.current_timestamp())
+        tokenized = with_marker(tokenize(puts, "delivery_id", "file_name", "batch_time"))
+        n_copies = F.count_if(F.col("term_key") == F.xxhash64(F.lit(None).cast("string")))
+        dot = F.sum(F.col("weight") * F.col("unit_weight"))
+        return (
+            similarity.weights_beside(self.model, tokenized, self.target_vector)
+            .groupBy("delivery_id", "file_name")
+            .agg(
+                similarity.cosine(dot, norm() * F.sqrt(n_copies)).alias("cosine_sim"),
+                (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+            )
+        )
 
     def store(self, batch_id: str, rows: DataFrame) -> None:
-        tokenized = tokenize(rows, "delivery_id", "file_name")
-        super().store(batch_id, similarity.score_against(self.model, tokenized, self.target_vector))
+        super().store(batch_id, rows.where("is_new").drop("is_new"))
 
 
 class NewAuthorYears(StreamJob):

@@ -42,9 +42,6 @@ class StreamJob(ABC):
         """Store one batch of updates, evaluating it exactly once."""
         self.table.upsert(batch_id, rows)
 
-    def derive(self) -> None:
-        """Bring any tables that are derived from the stored one up to date."""
-
     def read(self) -> DataFrame:
         """The current result."""
         return self.table.read()
@@ -72,4 +69,3 @@ class StreamJob(ABC):
             rows.write.format("noop").mode("append").save()
         else:
             self.store(str(number), rows)
-        self.derive()

@@ -53,6 +53,8 @@ def many_partitions(configure):
 @pytest.fixture(scope="session")
 def data_dir():
     """A folder with the archive's tables, of 400 books."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the data folder sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

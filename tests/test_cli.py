@@ -9,6 +9,10 @@ from pathlib import Path
 import pytest
 
 from shelfmark import cli
+from shelfmark.operators.tfidf import TfidfModel
+from shelfmark.queries.index import QUERIES
+from shelfmark.sources.count_files import read_counts
+from tests import odd_archive
 from tests.helpers import assert_same_rows, write_parquet
 from tests.odd_archive import book, delivery
 
@@ -87,7 +91,7 @@ def test_similar(run, result_of, shelf, caplog):
     assert_same_rows(result_of("similar", shelf, "--page-size", 1).select("page", "rank"), [(0, 1), (1, 1)])
 
     assert run("similar", shelf, "--target", "99.txt") == 1
-    assert "'99.txt' is not in the corpus" in caplog.text
+    assert "'99.txt' is not in the corpus, whose first names are ['10.txt', '11.txt', '12.txt']" in caplog.text
 
 
 def test_network(run, result_of, shelf, caplog):
@@ -118,6 +122,29 @@ def test_updates(result_of, shelf, feed, tmp_path):
     assert_same_rows(terms.drop("idf"), [("apple", 2, 3), ("banana", 2, 3), ("cherry", 1, 0)])
 
 
+def test_commands_equal_their_queries_on_a_table_with_empty_books(spark, run, result_of, odd_dir, tmp_path, caplog):
+    books, feed, stop_list = f"{odd_dir}/book_files.parquet", f"{odd_dir}/book_arrivals.parquet", tmp_path / "stop"
+    stop_list.write_text("\n".join(word for (word,) in odd_archive.TABLES["stop_words"]))
+
+    entries = result_of("update-catalogue", books, feed, tmp_path / "catalogue", "--batch-id", "all")
+    assert_same_rows(entries, QUERIES["catalogue_upsert"](spark, odd_dir))
+    options = "--batch-id", "all", "--stop-words", stop_list
+    terms = result_of("update-frequencies", books, feed, tmp_path / "frequencies", *options)
+    assert_same_rows(terms, QUERIES["document_frequency_refresh"](spark, odd_dir))
+    assert run("fit-model", books, tmp_path / "model", "--stop-words", stop_list) == 0
+    saved = TfidfModel.load(spark, str(tmp_path / "model")).terms.select("term", "doc_freq", "idf")
+    assert_same_rows(saved, QUERIES["inverse_document_frequency"](spark, odd_dir))
+    assert_same_rows(result_of("network", books), QUERIES["author_degrees"](spark, odd_dir))
+    assert f"Books: {len(odd_archive.BOOKS)}," in caplog.text
+
+
+@pytest.mark.parametrize("name", ["a b.txt", "a%20b.txt"])
+def test_one_file_is_found_by_its_plain_or_its_encoded_name(spark, run, shelf, tmp_path, name):
+    (shelf / "a b.txt").write_text("only this")
+    assert run("word-count", shelf, tmp_path / "counts", "--only-file", name) == 0
+    assert_same_rows(read_counts(spark, str(tmp_path / "counts")), [("only", 1), ("this", 1)])
+
+
 def test_streamed_and_merged_word_counts_agree(result_of, shelf, tmp_path):
     merged = result_of("merge-counts", shelf, tmp_path / "totals", "--batch-id", "all", "--rule", "letters")
     streamed = result_of("stream-word-count", shelf, tmp_path / "running", "--rule", "letters")

@@ -10,7 +10,7 @@ from shelfmark.jobs.word_count import merge_word_counts
 from shelfmark.queries import changes
 from shelfmark.sources.stored import StoredTable
 from shelfmark.sources.tables import SCHEMAS, read_table
-from tests.helpers import assert_same_rows, table
+from tests.helpers import assert_same_rows, final_plan, table
 from tests.odd_archive import DELIVERIES
 
 SCHEMA = "key int, value string"
@@ -33,6 +33,20 @@ def test_a_table_holds_the_latest_row_of_each_key_across_snapshots(spark, tmp_pa
     assert len({Path(path).parent for path in stored.read().inputFiles()}) == 1
 
 
+def test_a_small_batch_picks_its_rows_out_of_the_store_before_any_shuffle(spark, configure, tmp_path):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    stored = StoredTable(spark, str(tmp_path), SCHEMA, ["key"])
+    stored.upsert("all", table(spark, [(i, "old") for i in range(1000)], SCHEMA))
+
+    def replace(batch, current):
+        assert_same_rows(current, [(7, "old")])
+        assert "- Exchange" not in final_plan(current)
+        return batch
+
+    stored.merge("few", table(spark, [(7, "new"), (-1, "new")], SCHEMA), replace)
+    assert_same_rows(stored.read().groupBy("value").count(), [("old", 999), ("new", 2)])
+
+
 def test_an_unfinished_version_is_ignored_and_a_finished_one_is_final(spark, tmp_path):
     stored = StoredTable(spark, str(tmp_path), SCHEMA, ["key"])
 

@@ -1,5 +1,6 @@
 """Streams that run in several batches and are stopped at the worst moments still give the one-batch result."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -10,7 +11,7 @@ from shelfmark.sources.text_files import stream_lines
 from shelfmark.streaming.arrivals import ArrivalScores, DailyArrivals, LiveCatalogueCounts, NewAuthorYears
 from shelfmark.streaming.words import RunningWordCounts
 from tests.helpers import assert_same_rows, write_parquet
-from tests.odd_archive import TABLES
+from tests.odd_archive import TABLES, book, delivery
 
 JOBS = {
     "stream_word_count": lambda spark, store, _: RunningWordCounts(spark, store),
@@ -37,9 +38,10 @@ def test_no_row_is_lost_or_counted_twice(spark, odd_dir, tmp_path, monkeypatch,
 
     # The first stop comes before a batch is stored; the second after that, but before Spark notes it as done.
     write_parquet(rows[:4], source, feed / "1.parquet")
-    for step in ("store", "derive"):
+    store = job.store
+    for interrupted in (stop, lambda *batch: stop(store(*batch))):
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
-            patch.setattr(job, step, stop)
+            patch.setattr(job, "store", interrupted)
             catch_up()
 
     write_parquet(rows[4:9], source, feed / "2.parquet")
@@ -51,6 +53,28 @@ def test_no_row_is_lost_or_counted_twice(spark, odd_dir, tmp_path, monkeypatch,
     assert len(job.table.versions()) == 4
 
 
+def test_a_batch_of_changes_reads_no_stored_books(spark, tmp_path):
+    feed, store = tmp_path / "feed", tmp_path / "store"
+    feed.mkdir()
+    many = [delivery(i, f"{i}.txt", "put", 1, book("")) for i in range(200)]
+    batches = many, [delivery(200, "7.txt", "put", 2, None)]
+    for nth, rows in enumerate(batches):
+        write_parquet(rows, "book_arrivals", feed / f"{nth}.parquet")
+        counts = LiveCatalogueCounts(spark, str(store)).catch_up(stream_parquet(spark, str(feed), "book_arrivals"))
+    assert_same_rows(counts, [("English", "2000", 199), ("", "", 1)])
+    assert sum(pq.read_metadata(file).num_rows for file in store.rglob("*.parquet")) == 3
+
+
+def test_a_repeated_delivery_is_scored_in_its_first_batch_only(spark, odd_dir, tmp_path):
+    feed, repeated = tmp_path / "feed", delivery(1, "a.txt", "put", 1, book("apple apple banana ΟΔΟΣ"))
+    feed.mkdir()
+    for nth in range(2):
+        write_parquet([repeated] * 3, "book_arrivals", feed / f"{nth}.parquet")
+    job = ArrivalScores(str(tmp_path / "store"), *fitted_corpus(spark, odd_dir))
+    assert_same_rows(job.catch_up(stream_parquet(spark, str(feed), "book_arrivals", 1)), [(1, "a.txt", 1.0)])
+    assert [job.table.rows_of(version).count() for version in job.table.versions()] == [1, 0]
+
+
 def test_a_polling_stream_is_readable_from_elsewhere_while_it_runs(spark, tmp_path):
     inbox, store = tmp_path / "inbox", str(tmp_path / "store")
     inbox.mkdir()

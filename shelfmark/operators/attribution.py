@@ -17,8 +17,6 @@ from shelfmark.plans.scratch import materialize
 
 # A marker is at least this many times as common in its author's books as in the others.
 LEAST_LIFT = 2
-# Its author has at least this share of the books that hold it. So a term marks at most 100 authors.
-LEAST_SHARE = 0.01
 
 
 def split_books(books: DataFrame, hold_out_every: int = 5) -> DataFrame:
@@ -65,7 +63,7 @@ def learn_markers(training: DataFrame) -> DataFrame:
         usage.where(F.col("uses") > 1)
         .join(broadcast_if_small(terms), "term")
         .join(broadcast_if_small(authors), "author")
-        .where((own_rate >= LEAST_LIFT * others_rate) & (share >= LEAST_SHARE))
+        .where(own_rate >= LEAST_LIFT * others_rate)
         .select("term", "author", (own_rate * F.log(own_rate / others_rate) * share**2).alias("weight"))
     )
     lengths = markers.groupBy("author").agg(norm().alias("length"))
@@ -76,8 +74,7 @@ def learn_markers(training: DataFrame) -> DataFrame:
 def predict_authors(books: DataFrame, markers: DataFrame) -> DataFrame:
     """``file_name, predicted_author`` for the books whose body holds a term of a stored table of markers."""
     evidence = (
-        count_terms(tokenize(books))
-        .join(broadcast_if_small(with_term_key(markers)), "term_key")
+        skew_safe_join(count_terms(tokenize(books)), with_term_key(markers).drop("term"), "term_key")
         .groupBy("file_name", "author")
         .agg(F.sum((1 + F.log("tf")) * F.col("weight")).alias("score"))
     )

@@ -14,6 +14,7 @@ from shelfmark.operators.vectors import book_weights, project, unit_vectors, wei
 from shelfmark.plans.scratch import materialize
 
 PASSES_BY_ANGLE = 3
+MOST_PASSES = 200
 
 
 def _seeds(vectors: DataFrame, k: int, width: int, seed: int) -> np.ndarray:
@@ -80,11 +81,13 @@ def book_clusters(
     for _ in range(PASSES_BY_ANGLE):
         centres = means / np.sqrt(2 * _offsets(means))
         means, _ = _lloyd_pass(vectors, centres, earlier=None)
-    while True:
+    for _ in range(MOST_PASSES):
         next_means, misplaced = _lloyd_pass(vectors, means, earlier=centres)
         if misplaced <= misplaced_share:
             break
         centres, means = means, next_means
+    else:
+        raise RuntimeError(f"The clusters have not settled after {MOST_PASSES} passes")
 
     placed = _assign(vectors, centres, means).withColumnRenamed("name", "file_name")
     return books.join(placed, "file_name", "left").select(

@@ -4,20 +4,25 @@ The directions are the leading singular vectors of the TF-IDF matrix, found by r
 iteration (Halko, Martinsson and Tropp, 2011) in a fixed, small number of passes over the vectors.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.operators import neighbours
+from shelfmark.functions.cones import ROWS_AT_ONCE, Cones
 from shelfmark.operators.similarity import DEFAULT_TARGET, best_first, require_book
 from shelfmark.operators.tfidf import TfidfModel, tokenize
 from shelfmark.operators.vectors import book_weights, is_shared_term, project, unit_vectors, weighted_sums
-from shelfmark.plans.joins import shuffle_width
 from shelfmark.plans.ranking import top_k
-from shelfmark.plans.scratch import materialize
+from shelfmark.plans.scratch import materialize, release
+from shelfmark.sources.tables import empty_table
 
 DIMENSIONS = 64
 PASSES = 3
+PASSAGE_LENGTH = 400
+TERMS_PER_TASK = 8192
 # Lengths below this, relative to 1, are rounding noise.
 NEGLIGIBLE = 1e-6
 
@@ -75,25 +80,49 @@ def _passages(books: DataFrame, length: int) -> DataFrame:
     return cut.select(F.concat_ws("#", "file_name", "nth").alias("name"), F.col("passage").alias("tokens"))
 
 
-def related_terms(
-    model: TfidfModel,
-    books: DataFrame,
-    k: int = 5,
-    min_books: int = 5,
-    passage_length: int = 400,
-    dimensions: int = DIMENSIONS,
-) -> DataFrame:
-    """``term, rank, related_term, cosine_sim``: for each term, up to ``k`` that are used in like passages.
+def term_embeddings(
+    model: TfidfModel, books: DataFrame, passage_length: int = PASSAGE_LENGTH, dimensions: int = DIMENSIONS
+) -> tuple[pa.Array, np.ndarray]:
+    """The terms in code point order, and their unit vectors, which are close if they occur in like passages.
 
-    Terms in fewer than ``min_books`` books are left out, since too little is known of how they are used.
+    The vocabulary bounds their number. Only a term whose vector is zero, such as one in every book, is left out.
     """
-    common = TfidfModel.of(model.terms.where(F.col("doc_freq") >= min_books), model.n_books).numbered()
-    passages = materialize(unit_vectors(common.weigh(_passages(books, passage_length))))
-    directions = latent_directions(passages, common.n_terms, dimensions)
+    numbered = model.numbered()
+    passages = materialize(unit_vectors(numbered.weigh(_passages(books, passage_length))))
+    directions = latent_directions(passages, model.n_terms, dimensions)
+    release(passages)
+
+    terms = numbered.terms.select("term", "term_id").toArrow().sort_by("term")
+    places = directions.T[terms["term_id"].to_numpy()]
+    lengths = np.linalg.norm(places, axis=1)
+    return terms["term"].combine_chunks().filter(lengths > 0), places[lengths > 0] / lengths[lengths > 0, None]
+
+
+def nearest_terms(spark: SparkSession, terms: pa.Array, embeddings: np.ndarray, k: int = 5) -> DataFrame:
+    """``term, rank, related_term, cosine_sim``: exactly each term's ``k`` best positive cosines, ties by name."""
+    schema = "term string, rank int, related_term string, cosine_sim double"
+    if len(terms) == 0:
+        return empty_table(spark, schema)
+    shared = spark.sparkContext.broadcast((terms, vars(Cones.of(embeddings))))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, cones = shared.value[0], Cones(**shared.value[1])
+        # Terms of one cone visit the same other cones, so they are searched for together.
+        by_cone = np.concatenate(cones.members)
+        for batch in batches:
+            for rows in np.array_split(by_cone[batch["id"].to_numpy()], len(batch) // ROWS_AT_ONCE + 1):
+                found, _ = cones.nearest(rows, k)
+                nth, place = np.nonzero(found >= 0)
+                one, other = rows[nth], found[nth, place]
+                cosines = np.minimum(np.einsum("ij,ij->i", cones.vectors[one], cones.vectors[other]), 1.0)
+                columns = [names.take(one), pa.array(place + 1, pa.int32()), names.take(other), cosines]
+                yield pa.record_batch(columns, names=["term", "rank", "related_term", "cosine_sim"])
+
+    return spark.range(len(terms), numPartitions=len(terms) // TERMS_PER_TASK + 1).mapInArrow(search, schema)
 
-    alone = common.terms.select(
-        F.col("term").alias("name"), F.array("term_id").alias("term_ids"), F.array(F.lit(1.0)).alias("weights")
-    )
-    places = _unit_coordinates(alone.repartition(shuffle_width(books.sparkSession), "name"), directions)
-    embeddings = unit_vectors(places.select("name", F.posexplode("values").alias("term_id", "weight")))
-    return neighbours.approximate_nearest(embeddings, k).toDF("term", "rank", "related_term", "cosine_sim")
+
+def related_terms(
+    model: TfidfModel, books: DataFrame, k: int = 5, passage_length: int = PASSAGE_LENGTH, dimensions: int = DIMENSIONS
+) -> DataFrame:
+    """For every term, however rare, the ``k`` that are used most alike; see :func:`nearest_terms`."""
+    return nearest_terms(books.sparkSession, *term_embeddings(model, books, passage_length, dimensions), k)

@@ -7,12 +7,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfmark.operators import attribution, latent
+from shelfmark.functions.cones import Cones
+from shelfmark.operators import attribution, clusters, latent
 from shelfmark.operators.clusters import book_clusters
 from shelfmark.operators.tfidf import TfidfModel
 from shelfmark.operators.topics import learn_topics
 from shelfmark.operators.vectors import unit_vectors
-from shelfmark.queries import authors, similarity
+from shelfmark.queries import authors, similarity, terms
+from shelfmark.queries.inputs import fitted_corpus
 from tests import brute_force
 from tests.helpers import assert_same_rows, books_of, table
 from tests.odd_archive import book
@@ -54,6 +56,12 @@ def test_books_lie_nearest_to_the_mean_of_their_own_cluster(spark, request, arch
     assert np.bincount(cluster).max() < len(rows) / 2
 
 
+def test_clusters_that_do_not_settle_are_an_error(planted, monkeypatch):
+    monkeypatch.setattr(clusters, "MOST_PASSES", 1)
+    with pytest.raises(RuntimeError, match="not settled"):
+        book_clusters(*planted, misplaced_share=-1)
+
+
 def test_a_corpus_without_terms_yields_no_model(spark, stop_words):
     books = books_of(spark, {"10.txt": "the", "b": None})
     model = TfidfModel.fit(books, stop_words)
@@ -87,6 +95,49 @@ def test_related_terms_share_a_subject(planted):
         assert row.term.split("_")[0] == row.related_term.split("_")[0]
 
 
+def test_every_term_has_its_true_nearest_terms(spark, data_dir):
+    related = defaultdict(list)
+    for term, _, _, cosine in sorted(zip(*terms.related_terms(spark, data_dir).toArrow().to_pydict().values())):
+        related[term].append(cosine)
+    model, books = fitted_corpus(spark, data_dir)
+    assert related.keys() == {row.term for row in model.terms.where("idf > 0").collect()}
+
+    names, embeddings = latent.term_embeddings(model, books)
+    for name, cosines in zip(names[::40].to_pylist(), embeddings[::40] @ embeddings.T):
+        assert related[name] == pytest.approx(np.sort(cosines)[-2:-7:-1], abs=1e-3)
+
+
+def test_a_search_of_many_cones_equals_brute_force_and_skips_most():
+    chance = np.random.default_rng(2)
+    vectors = np.repeat(chance.standard_normal((30, 8)), 20, axis=0) + 0.2 * chance.standard_normal((600, 8))
+    vectors = brute_force.unit_rows(chance.permutation(np.vstack([vectors, vectors[[0] * 20]])))
+    rounded = np.floor(vectors @ vectors.T * 1e6 + 0.5)
+    np.fill_diagonal(rounded, 0)
+
+    found, n_scored = Cones.of(vectors, cone_size=10).nearest(np.arange(len(vectors)), 5)
+    assert np.array_equal(found, np.argsort(-rounded, kind="stable")[:, :5])
+    assert n_scored < 0.2 * rounded.size
+
+
+def test_topics_cover_every_book_and_every_term(spark, odd_dir):
+    with_terms = {row.file_name for row in terms.term_frequencies(spark, odd_dir).collect()}
+    totals = terms.book_topics(spark, odd_dir).groupBy("file_name").sum("share")
+    assert dict(totals.collect()) == pytest.approx(dict.fromkeys(with_terms, 1))
+    ranks = terms.topic_terms(spark, odd_dir).select("topic", "rank")
+    assert_same_rows(ranks, [(topic, rank) for topic in range(20) for rank in range(1, 11)])
+
+
+def test_topics_are_distributions_over_the_whole_vocabulary(spark, stop_words):
+    books = books_of(spark, {"wordy": " ".join(f"w{i}" for i in range(20_000)) + " all", "terse": "once all all all"})
+    model = TfidfModel.fit(books, stop_words)
+    topics = learn_topics(model, books, n_topics=2, n_leading_terms=model.n_terms, passes=1)
+    for topic in range(2):
+        _, ranks, names, probabilities = zip(*sorted(topics.terms.where(F.col("topic") == topic).collect()))
+        assert ranks == tuple(range(1, 20_003))
+        assert sum(probabilities) == pytest.approx(1)
+        assert names[-1] == "all" and probabilities[:-1] == tuple(sorted(probabilities[:-1], reverse=True))
+
+
 def test_topics_recover_the_subjects(planted):
     shares = defaultdict(list)
     for row in learn_topics(*planted, n_topics=6).labelled_shares().collect():
@@ -113,6 +164,12 @@ def test_every_fifth_book_is_held_out_and_mostly_attributed_rightly(spark, data_
     assert attribution.held_out_accuracy(result).first().accuracy > 0.85
 
 
+def test_a_term_marks_an_author_who_has_under_a_hundredth_of_its_books(spark):
+    rows = [("Ann", "anchor")] * 4 + [("Bob", "anchor")] * 500 + [("Bob", "barley")] * 2000
+    markers = attribution.learn_markers(table(spark, rows, "author string, text string"))
+    assert ("anchor", "Ann", 1.0) in markers.collect()
+
+
 def test_attribution_sees_neither_the_header_nor_the_words_of_a_held_out_book(spark):
     texts = {f"a{i}": book("anchor", "Ann") for i in range(6)} | {f"b{i}": book("barley", "Bob") for i in range(5)}
     texts |= {"a4": book("barley", "Ann"), "b4": book("secret", "Bob"), "unsigned": "barley", "blank": None}

@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfmark.functions import sparse
-from shelfmark.operators import neighbours
-from shelfmark.operators.vector_blocks import VectorSet, _visits
+from shelfmark.operators import neighbours, vector_blocks
+from shelfmark.operators.vector_blocks import VectorSet, _later_visits, _lookups, _visits, ranked_blocks
 from shelfmark.operators.vectors import book_weights, is_shared_term, unit_vectors
 from shelfmark.plans import joins
+from shelfmark.plans.scratch import materialize
 from shelfmark.queries.inputs import fitted_corpus
 from tests import brute_force
 from tests.helpers import assert_same_rows, table
@@ -111,11 +112,41 @@ def test_copies_are_searched_once_and_blocks_are_bounded(vectors):
     assert all(size < SMALL_BLOCK + largest for _, size, largest in sizes)
 
 
-def test_a_high_floor_spares_books_nearly_all_other_blocks(spark, data_dir):
-    vectors = unit_vectors(book_weights(*fitted_corpus(spark, data_dir)), is_shared_term())
-    blocks = VectorSet.of(vectors).blocks(range(1), 4_000).withColumn("floor", F.lit(0.8))
-    possible = blocks.count() * (blocks.select("block").distinct().count() - 1)
-    assert 0 < _visits(blocks, F.lit(0.8)).count() < 0.02 * possible
+@pytest.fixture(scope="module")
+def book_vectors(spark, data_dir):
+    return VectorSet.of(unit_vectors(book_weights(*fitted_corpus(spark, data_dir)), is_shared_term()))
+
+
+def possible_visits(blocks) -> int:
+    return blocks.count() * (blocks.select("block").distinct().count() - 1)
+
+
+def test_a_high_floor_spares_books_nearly_all_other_blocks_and_most_lookups(book_vectors, monkeypatch):
+    blocks = materialize(book_vectors.blocks(range(1), 4_000))
+    blocks = blocks.withColumns({"floor": F.lit(0.8), "priority": F.col("block")})
+    assert 0 < _visits(blocks, F.lit(0.8)).count() < 0.01 * possible_visits(blocks)
+
+    n_joined = _lookups(blocks, F.lit(0.8)).count()
+    assert n_joined < 0.06 * book_vectors.size
+    monkeypatch.setattr(vector_blocks, "REACH_BANDS", 1)
+    assert n_joined < 0.5 * _lookups(blocks, F.lit(0.8)).count()
+
+
+def test_books_meet_once_and_only_where_their_tags_can(book_vectors):
+    vectors = book_vectors.distinct.withColumn("floor", F.lit(0.1))
+    blocks = ranked_blocks(vectors, 4_000)
+    assert _later_visits(blocks).count() < 0.55 * possible_visits(blocks)
+
+    year = F.pmod(F.hash("vector"), F.lit(35)) + 1990
+    dated = vectors.withColumns({"tags": F.array(year), "accepts": F.sequence(year - 5, year + 5)})
+    blocks = ranked_blocks(dated, 4_000)
+    assert _later_visits(blocks).count() < 0.2 * possible_visits(blocks)
+
+
+def test_an_approximate_search_that_cannot_reach_its_recall_is_an_error(vectors, monkeypatch):
+    monkeypatch.setattr(neighbours, "MOST_ORDERINGS", neighbours.FIRST_ORDERINGS)
+    with pytest.raises(RuntimeError, match="orderings"):
+        neighbours.approximate_nearest(vectors, 3, missed_share=-1, block_size=SMALL_BLOCK)
 
 
 def test_a_threshold_that_every_pair_reaches_is_refused(vectors):

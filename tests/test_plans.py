@@ -13,7 +13,8 @@ from shelfmark.operators.tfidf import TfidfModel, tokenize
 from shelfmark.plans.components import connected_components, name_groups
 from shelfmark.plans.joins import tiled_join
 from shelfmark.plans.ranking import with_running_totals
-from shelfmark.plans.scratch import materialize, scratch_path
+from shelfmark.plans.scratch import materialize, release, scratch_path
+from shelfmark.sources import storage
 from shelfmark.sources.tables import read_table
 from tests.helpers import assert_same_rows, final_plan, table
 
@@ -52,6 +53,15 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(shared.removeprefix("file:") in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_only_own_intermediate_tables_are_released(spark, odd_dir):
+    own, given = materialize(spark.range(3)), read_table(spark, odd_dir, "book_files")
+    own_file, given_file = own.inputFiles()[0], given.inputFiles()[0]
+    release(own, given)
+    assert not storage.exists(spark, own_file) and storage.exists(spark, given_file)
+    with pytest.raises(ValueError, match="temporary"):
+        storage.remove_temporary_folder(spark, odd_dir)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.jobs.similarity import run_similarity
-from shelfmark.operators import clusters, latent, related_books, similarity, sketches
+from shelfmark.operators import clusters, concordance, latent, related_books, similarity, sketches
 from shelfmark.operators.similarity import DEFAULT_TARGET
 from shelfmark.queries import sql_parts as sql
 from shelfmark.queries.inputs import fitted_corpus, fitted_for_target, stop_list, whole_books
@@ -140,6 +140,28 @@ def phrase_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.phrase_search(*fitted_corpus(spark, data_dir), read_table(spark, data_dir, "search_phrases"))
 
 
+PHRASE_CONCORDANCE_SQL = f"""
+WITH phrases AS (SELECT phrase_id, {sql.tokens("phrase")} AS words FROM search_phrases),
+places AS (
+    SELECT file_name, unnest(body) AS token, unnest(range(len(body))) AS position
+    FROM (SELECT file_name, {sql.BODY_TOKENS} AS body FROM book_files)),
+matches AS (
+    SELECT phrase_id, file_name, position - nth AS first, first + n_words AS after
+    FROM (SELECT phrase_id, unnest(words) AS token, unnest(range(len(words))) AS nth, len(words) AS n_words
+          FROM phrases) JOIN places USING (token)
+    GROUP BY phrase_id, file_name, first, n_words HAVING count(*) = n_words),
+around AS (SELECT *, unnest(range(first - 5, after + 5)) AS position FROM matches)
+SELECT phrase_id, file_name, first AS position,
+       coalesce(string_agg(token, ' ' ORDER BY places.position) FILTER (places.position < first), '') AS left_context,
+       coalesce(string_agg(token, ' ' ORDER BY places.position) FILTER (places.position >= after), '') AS right_context
+FROM around JOIN places USING (file_name, position) GROUP BY phrase_id, file_name, first"""
+
+
+def phrase_concordance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every place where one of ``search_phrases`` occurs word for word, with five tokens on either side."""
+    return concordance.phrase_concordance(whole_books(spark, data_dir), read_table(spark, data_dir, "search_phrases"))
+
+
 NEAREST_BOOKS_ALL_SQL = f"""
 WITH {sql.CORPUS_TFIDF}, {_PAIR_SCORES}
 SELECT target_file, {sql.rank("cosine_sim", "other_file", per="target_file")}, other_file, cosine_sim

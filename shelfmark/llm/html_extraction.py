@@ -69,8 +69,8 @@ def _merge_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def induce_wrappers(pages: DataFrame) -> DataFrame:
     """``host, wrapper`` from all rows of ``url, html`` whose URL names a host. The wrapper is JSON."""
     partial = pages.select(_host(), "html").dropna().mapInArrow(_fold_pages, WRAPPER_SCHEMA)
-    for spread in ([F.pmod(F.xxhash64("wrapper"), F.lit(MERGE_WIDTH))], []):
-        gathered = partial.repartition("host", *spread).sortWithinPartitions("host", "wrapper")
+    for lane in (F.spark_partition_id() % MERGE_WIDTH, F.lit(0)):
+        gathered = partial.withColumn("lane", lane).repartition("host", "lane").sortWithinPartitions("host", "wrapper")
         partial = gathered.mapInArrow(_merge_sorted, WRAPPER_SCHEMA)
     return partial
 

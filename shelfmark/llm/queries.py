@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.llm import embedding_dedup, html_extraction, mixing, simhash, warc
+from shelfmark.llm import embedding_dedup, fingerprints, html_extraction, mixing, simhash, warc
 from shelfmark.llm.bpe import BytePairEncoding
 from shelfmark.llm.language_id import LanguageModel, identify_languages, learn_languages
 from shelfmark.llm.sampling import fold
@@ -39,6 +39,11 @@ def language_model(docs: DataFrame) -> LanguageModel:
     return learn_languages(docs.where(~_held_out(5, 0)))
 
 
+def document_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's sketch, which holds about an eighth of the hashes of its five-word shingles."""
+    return fingerprints.sketch_documents(read_table(spark, data_dir, "documents"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of 150% of the corpus takes of each document, its sources weighing 5, 2, 1 in turn."""
     docs = read_table(spark, data_dir, "documents")

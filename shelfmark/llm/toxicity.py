@@ -69,7 +69,7 @@ class Reading:
         windows = np.where(places < lengths[text], words.sequence.take(starts[text] + places, mode="clip"), -1)
 
         def rows(kind: str, keys: np.ndarray) -> np.ndarray:
-            return pc.index_in(pa.array(keys), pa.array(vocabulary[kind])).fill_null(-1).to_numpy() + np.intp(1)
+            return pc.index_in(pa.array(keys), pa.array(vocabulary[kind])).fill_null(-1).cast("int16").to_numpy() + 1
 
         ngrams = np.array([rows("ngrams", keys) for keys in words.ngram_keys(ORDERS)])
         return cls(windows, offsets_of(n_windows), rows("words", words.word_keys()), ngrams, words.word_offsets)
@@ -98,8 +98,8 @@ class ToxicityModel:
 
     def word_vectors(self, reading: Reading) -> np.ndarray:
         """Features by distinct words, and a last column of zeros for padding."""
-        starts = reading.word_offsets[:-1]
-        sums = [np.add.reduceat(row.take(reading.ngrams).sum(axis=0), starts) for row in self.embeddings["ngrams"]]
+        ngrams, starts = reading.ngrams.astype(np.intp), reading.word_offsets[:-1]
+        sums = [np.add.reduceat(row.take(ngrams).sum(axis=0), starts) for row in self.embeddings["ngrams"]]
         spelt = sums / np.diff(reading.word_offsets).astype(np.float32)
         return np.pad(np.vstack([self.embeddings["words"].take(reading.words, axis=1), spelt]), ((0, 0), (0, 1)))
 

@@ -2,7 +2,7 @@
 
 The links are dealt into parts of bounded size, and each part is united on its own. Every vertex then merges
 into the member of least hash that any part has connected it with, and the links that remain between merged
-vertices go round again. A hub's links are dealt out like all others.
+vertices are treated alike. A hub's links are dealt out like all others.
 """
 
 import math

@@ -1,7 +1,7 @@
 """The block structure of an HTML page, read as forgivingly as a browser does and in one pass."""
 
 import re
-from collections import Counter
+from collections import defaultdict
 from html import unescape
 from typing import NamedTuple
 
@@ -32,6 +32,7 @@ FURNITURE_NAMES = frozenset(
 )
 # First words of classes that describe an element's state or subject rather than its purpose.
 QUALIFIERS = frozenset("has with without no is tag category".split())
+ARTICLE_NAMES = frozenset("article post entry story content".split())
 
 # Elements nested deeper than this give their text to the ancestor at this depth.
 DEEPEST = 100
@@ -77,19 +78,26 @@ class _Open(NamedTuple):
     furniture: str
 
 
-def _describe(tag: str, source: str, in_article: bool) -> tuple[str, bool]:
-    """An element's label, and whether it is furniture. An article's own header is not."""
-    own_header = "header" if in_article else None
-    is_furniture = tag in FURNITURE_TAGS and tag != own_header
+def _names_furniture(words: list[str], in_article: bool, by_compounds: bool) -> bool:
+    """Whether a class or id, split into words, calls its element furniture. An article's own header is none."""
+    if words[0] in QUALIFIERS or (len(words) > 1 and not by_compounds):
+        return False
+    own = {"header"} if in_article or words[0] in ARTICLE_NAMES else set()
+    return not FURNITURE_NAMES.isdisjoint({words[0], words[-1]} - own)
+
+
+def _describe(tag: str, source: str, in_article: bool, by_compounds: bool) -> tuple[str, bool]:
+    """An element's label, and whether it is furniture."""
+    is_furniture = tag in FURNITURE_TAGS and not (tag == "header" and in_article)
     if not source or not _TELLING_ATTRIBUTE.search(source):
         return tag, is_furniture
     attributes = {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(source)}
     names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
     worded = [words for name in names if (words := [word.lower() for word in _NAME_WORD.findall(name)])]
-    purposes = {word for words in worded if words[0] not in QUALIFIERS for word in (words[0], words[-1])} - {own_header}
+    goes_by_name = tag != "main" and tag not in HEADINGS
     is_furniture = (
         is_furniture
-        or (tag != "main" and tag not in HEADINGS and not FURNITURE_NAMES.isdisjoint(purposes))
+        or (goes_by_name and any(_names_furniture(words, in_article, by_compounds) for words in worded))
         or attributes.get("role") in FURNITURE_ROLES
         or "hidden" in attributes
         or bool(_INVISIBLE.search(attributes.get("style", "")))
@@ -100,13 +108,28 @@ def _describe(tag: str, source: str, in_article: bool) -> tuple[str, bool]:
 class _TreeBuilder:
     """Follows the tags. ``furniture`` on the stack is the innermost tag that keeps an element's text out."""
 
-    def __init__(self):
+    def __init__(self, by_compounds: bool):
+        self.by_compounds = by_compounds
+        self.hid_article = False
         self.stack = [_Open("body", Element("body"), "")]
-        self.n_open = Counter()
+        self.n_open = defaultdict(int)
         self.pieces: list[str] = []
         self.link_chars = self.n_blocks = 0
         self.in_link = False
 
+    def read(self, html: str) -> Element:
+        first, *rest = _MARKUP.split(html.removeprefix("\ufeff"))
+        self.text(first)
+        for _, slash, tag, attributes, text in zip(*[iter(rest)] * 5):
+            if slash:
+                self.end(tag.lower())
+            elif tag:
+                self.start(tag.lower(), attributes)
+            if text:
+                self.text(text)
+        self.end_block()
+        return self.stack[0].element
+
     def text(self, source: str) -> None:
         if not self.stack[-1].furniture:
             self.pieces.append(unescape(source))
@@ -130,7 +153,7 @@ class _TreeBuilder:
             self.in_link = self.in_link or (tag == "a" and "href" in attributes.lower())
             _, element, furniture = self.stack[-1]
             # Inline elements matter only if they hide text, or if their end tag could be taken for such a one's.
-            if not furniture and not self.n_open["pre"] and _describe(tag, attributes, in_article=True)[1]:
+            if not furniture and not self.n_open["pre"] and self._describe(tag, attributes)[1]:
                 self._push(tag, element, tag)
             elif self.n_open[tag]:
                 self._push(tag, element, furniture)
@@ -149,7 +172,7 @@ class _TreeBuilder:
         self.end_block()
         while self.n_open["p"] or self.stack[-1].tag in CLOSES.get(tag, HEADINGS if tag in PROSE else ()):
             self._pop()
-        label, is_furniture = _describe(tag, attributes, in_article=self.n_open["article"] + self.n_open["main"] > 0)
+        label, is_furniture = self._describe(tag, attributes)
         _, element, furniture = self.stack[-1]
         # Some sites wrap the whole page in a form, or in a container that is named after its sidebar.
         if tag == "main" or (tag == "article" and furniture == "form"):
@@ -158,6 +181,10 @@ class _TreeBuilder:
             element.children.append(Element(label))
             element = element.children[-1]
         self._push(tag, element, tag if is_furniture else furniture)
+        self.hid_article |= tag in ("article", "h1") and self.stack[-1].furniture in ("article", "div", "section")
+
+    def _describe(self, tag: str, attributes: str) -> tuple[str, bool]:
+        return _describe(tag, attributes, self.n_open["article"] + self.n_open["main"] > 0, self.by_compounds)
 
     def _push(self, tag: str, element: Element, furniture: str) -> None:
         self.stack.append(_Open(tag, element, furniture))
@@ -172,17 +199,10 @@ class _TreeBuilder:
 def parse(html: str) -> Element:
     """A page's tree of block elements, with all visible text that is not marked as furniture.
 
-    Character references are decoded, and white space and line breaks within a block become one space.
+    Character references are decoded, and white space and line breaks within a block become one space. A compound
+    class such as ``sidebar-left`` may describe the layout around the article, so if such names would hide the
+    article and leave nothing, they are ignored.
     """
-    builder = _TreeBuilder()
-    first, *rest = _MARKUP.split(html.removeprefix("\ufeff"))
-    builder.text(first)
-    for _, slash, tag, attributes, text in zip(*[iter(rest)] * 5):
-        if slash:
-            builder.end(tag.lower())
-        elif tag:
-            builder.start(tag.lower(), attributes)
-        if text:
-            builder.text(text)
-    builder.end_block()
-    return builder.stack[0].element
+    builder = _TreeBuilder(by_compounds=True)
+    root = builder.read(html)
+    return _TreeBuilder(by_compounds=False).read(html) if builder.hid_article and not builder.n_blocks else root

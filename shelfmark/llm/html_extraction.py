@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.llm import dom, wrappers
 from shelfmark.llm.batches import SLICE_BYTES, bundles, text_slices
+from shelfmark.llm.main_content import main_text
 from shelfmark.llm.tables import or_empty
 from shelfmark.plans.joins import broadcast_if_small
 from shelfmark.plans.scratch import materialize
@@ -90,7 +91,7 @@ def extract_main_text(pages: DataFrame, host_wrappers: DataFrame | None = None)
         for batch in batches:
             for some in text_slices(batch["html"]):
                 rows = zip(batch["html"][some].to_pylist(), batch["wrapper"][some].to_pylist())
-                texts = [wrappers.main_text(_outline(html), stored and load(stored)) for html, stored in rows]
+                texts = [main_text(_outline(html), stored and load(stored)) for html, stored in rows]
                 yield batch[some].select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
     hosted = pages.select("page_id", "url", or_empty("html").alias("html"), _host())

@@ -7,20 +7,14 @@ grouping. What every page has in a slot is template; what varies is content.
 
 import json
 import zlib
-from collections.abc import Iterator
 from dataclasses import dataclass, field
 
-from shelfmark.llm.dom import HEADINGS, PROSE, Block, Element
+from shelfmark.llm.dom import Block, Element
 
-# Text is template once this many different pages agree on it, or two where it fills its slot outside an article.
+# A slot remembers whether up to this many different pages have had it.
 WITNESSES = 3
-# A slot that fewer of a host's pages have is no part of its template.
-LEAST_TEMPLATE_SHARE = 0.2
 # A wrapper forgets its rarest slots beyond this number. Their text is then judged by its own page alone.
 MOST_SLOTS = 1000
-# How much more text weighs inside elements that declare themselves the main content.
-LANDMARKS = frozenset({"article", "main"})
-LANDMARK_WEIGHT = 20
 
 
 @dataclass
@@ -53,7 +47,8 @@ class Slot:
         return slots
 
 
-def _checksum(block: Block) -> tuple[int, int]:
+def checksum(block: Block) -> tuple[int, int]:
+    """The CRC-32 and the length by which a wrapper knows a block's text."""
     return zlib.crc32(block.text.encode()), len(block.text)
 
 
@@ -69,7 +64,7 @@ def _slot(elements: list[Element]) -> Slot:
         for child in element.children:
             alike.setdefault(child.shape, []).append(child)
     children = list(map(_slot, alike.values()))
-    slot = Slot(elements[0].label, 1, len(elements), 0, 0, set(map(_checksum, blocks)), [], children, blocks)
+    slot = Slot(elements[0].label, 1, len(elements), 0, 0, set(map(checksum, blocks)), [], children, blocks)
     for block in blocks:
         slot.n_chars += len(block.text)
         slot.link_chars += block.link_chars
@@ -81,7 +76,7 @@ def outline(root: Element) -> Slot:
     _shape(root)
     page = _slot([root])
     slots = page.walk()
-    witnesses = [sum(checksum for slot in slots for checksum, _ in slot.constants)]
+    witnesses = [sum(crc for slot in slots for crc, _ in slot.constants)]
     for slot in slots:
         slot.witnesses = witnesses
     return page
@@ -89,12 +84,13 @@ def outline(root: Element) -> Slot:
 
 # The size of the best matching of two trees, and for each matched pair of children their places and their own.
 Alignment = tuple[int, list[tuple[int, int, "Alignment"]]]
+ROOTS_ONLY: Alignment = (1, [])
 
 
 def align(one: Slot, other: Slot) -> Alignment:
     """Simple tree matching: the most pairs of equally labelled slots that keep both parents and order."""
     if not one.children or not other.children:
-        return 1, []
+        return ROOTS_ONLY
     best = [[0] * (len(other.children) + 1)]
     below = {}
     for i, mine in enumerate(one.children):
@@ -171,75 +167,3 @@ def loads(stored: str) -> Slot:
         return Slot(*head, set(map(tuple, constants)), witnesses, list(map(restore, children)))
 
     return restore(json.loads(stored))
-
-
-class _Part:
-    """One page's slot, judged by the host's: its ``content``, and the usual ``weight`` of that in and below it."""
-
-    def __init__(self, own: Slot, usual: Slot, alignment: Alignment, host_pages: int, in_article: bool = False):
-        self.label, self.tag = own.label, own.tag
-        in_article = in_article or self.tag == "article"
-        self.content, self.weight = [], 0.0
-        if usual.n_chars and (in_article or self.tag in HEADINGS or 2 * usual.link_chars <= usual.n_chars):
-            constant_chars = sum(length for _, length in usual.constants)
-            stands_alone = not in_article and constant_chars * usual.n_pages == usual.n_chars
-            is_attested = len(usual.witnesses) >= (2 if stands_alone else WITNESSES)
-            if usual.constants and is_attested and usual.n_pages >= LEAST_TEMPLATE_SHARE * host_pages:
-                self.content = [block for block in own.blocks if _checksum(block) not in usual.constants]
-                self.weight = usual.n_chars / usual.n_pages - constant_chars
-            else:
-                self.content, self.weight = own.blocks, usual.n_chars / usual.n_pages
-
-        matches = {j: (usual.children[i], below) for i, j, below in alignment[1]}
-        self.parts = [
-            _Part(child, *matches.get(j, (child, (1, []))), host_pages, in_article)
-            for j, child in enumerate(own.children)
-        ]
-        self.repeats = usual.n_elements / usual.n_pages
-        self.has_landmark, self.has_headline = self.tag in LANDMARKS, self.tag == "h1" and bool(self.content)
-        for part in self.parts:
-            self.weight += part.weight
-            self.has_landmark |= part.has_landmark
-            self.has_headline |= part.has_headline
-        self.weight *= LANDMARK_WEIGHT if self.tag in LANDMARKS else 1
-
-    def item_weight(self) -> float:
-        """The weight, with records that repeat below it, such as comments or teasers, counted only once."""
-        if self.tag in PROSE or not self.parts:
-            return self.weight
-        repeated = sum(part.weight - part.item_weight() * self._once(part) for part in self.parts)
-        return self.weight - repeated * (LANDMARK_WEIGHT if self.tag in LANDMARKS else 1)
-
-    def _once(self, part: "_Part") -> float:
-        return min(self.repeats / part.repeats, 1) if part.parts and part.tag != "section" else 1
-
-    def main_part(self) -> "_Part":
-        """The innermost part that holds the article: the heaviest child, unless the article goes on beside it."""
-        parts = [part for part in self.parts if part.weight > 0]
-        if self.tag == "article" or not parts:
-            return self
-        heaviest = max(parts, key=lambda part: part.item_weight() * (2 if part.has_headline else 1))
-        continues = (
-            heaviest.tag in PROSE
-            or not heaviest.parts
-            or (self.content and not heaviest.has_headline)
-            or any(part._continues(heaviest) for part in parts if part is not heaviest)
-        )
-        return heaviest.main_part() if heaviest.has_landmark or not continues else self
-
-    def _continues(self, heaviest: "_Part") -> bool:
-        if heaviest.has_headline:
-            return self.label == heaviest.label != self.tag
-        return self.has_headline or self.tag in PROSE or self.label == heaviest.label
-
-    def blocks(self) -> Iterator[Block]:
-        yield from self.content
-        for part in self.parts:
-            yield from part.blocks()
-
-
-def main_text(page: Slot, wrapper: Slot | None) -> str:
-    """The blocks of a page's main part that are neither template nor lists of links, one to a line."""
-    alignment = align(wrapper, page) if wrapper else (1, [])
-    usual = wrapper or page
-    return "\n".join(block.text for block in sorted(_Part(page, usual, alignment, usual.n_pages).main_part().blocks()))

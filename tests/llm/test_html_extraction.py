@@ -6,6 +6,7 @@ import pytest
 
 from shelfmark.llm import dom, wrappers
 from shelfmark.llm.html_extraction import extract_main_text
+from shelfmark.llm.main_content import main_text
 from shelfmark.plans import joins
 from tests.helpers import assert_same_rows
 from tests.llm.rows import pages, prose
@@ -17,7 +18,7 @@ def outline(html: str) -> wrappers.Slot:
 
 def extracted(*same_host: str) -> list[str]:
     wrapper = wrappers.loads(wrappers.dumps(reduce(wrappers.merge, map(outline, same_host))))
-    return [wrappers.main_text(outline(html), wrapper) for html in same_host]
+    return [main_text(outline(html), wrapper) for html in same_host]
 
 
 def unmarked_page(seed: int) -> tuple[str, str]:
@@ -45,6 +46,9 @@ def unmarked_page(seed: int) -> tuple[str, str]:
         ('<article><p>a<span class="ad">no<span>no</span></span>b</p><div class="ad-slot">no</div><p hidden>no', "ab"),
         ('<article><p>a</p><form>no</form><section id="comments"><article>no</article></section></article>', "a"),
         ('<div class="cookie-notice">no</div><form><div class="has-sidebar"><main><p>yes</main></div></form>', "yes"),
+        ('<article class="post comments-open"><h1>T</h1><p>a</p><div class="comments">no</div></article>', "T\na"),
+        ('<div class="layout sidebar-left"><div class="sidebar">no</div><article><p>a</p></article></div>', "a"),
+        ('<div class="site-header">no</div><div class="post-header"><h1>T</h1></div><div><p>a b c</p>', "T\na b c"),
         ("<div>a longer stray remark</div><article><p>short</p></article>", "short"),
         ("<main><section><h2>A</h2><p>long long long</p></section><section><p>b</section>", "A\nlong long long\nb"),
         ('<nav>n</nav><div class="ad">buy</div><article></article><footer>f</footer>', ""),

@@ -45,6 +45,7 @@ class _Part:
             self.weight = usual.n_chars / usual.n_pages - sum(length for _, length in template)
         self.has_landmark = self.tag in LANDMARKS
         self.has_headline = self.tag == "h1" and bool(self.content)
+        self.has_body = self.tag not in HEADINGS and bool(self.content)
 
         matches = {j: (usual.children[i], below) for i, j, below in alignment[1]}
         self.parts: list[_Part] = []
@@ -53,16 +54,21 @@ class _Part:
         if self.tag in LANDMARKS:
             self.weight *= LANDMARK_WEIGHT
 
+    @property
+    def is_whole(self) -> bool:
+        """Whether this part could be the article by itself."""
+        return self.has_headline and self.has_body
+
     def main_part(self) -> "_Part":
         """The innermost part that holds the whole article."""
         parts = [part for part in self.parts if part.weight > 0]
         if self.tag == "article" or not parts:
             return self
-        heaviest = max(parts, key=lambda part: part.weight * (2 if part.has_headline else 1))
+        heaviest = max(parts, key=lambda part: part.weight * (2 if part.is_whole else 1))
         goes_on = (
             heaviest.tag in PROSE
-            or not heaviest.parts
-            or (self.content and not heaviest.has_headline)
+            or not (heaviest.parts and heaviest.has_body)
+            or (self.content and not heaviest.is_whole)
             or any(part._continues(heaviest) for part in parts if part is not heaviest)
         )
         return heaviest.main_part() if heaviest.has_landmark or not goes_on else self
@@ -78,11 +84,12 @@ class _Part:
         self.weight += part.weight * (min(self.repeats / part.repeats, 1) if is_record else 1)
         self.has_landmark |= part.has_landmark
         self.has_headline |= part.has_headline
+        self.has_body |= part.has_body
         self.parts.append(part)
 
     def _continues(self, heaviest: "_Part") -> bool:
         """Whether this part belongs to the same article as its heaviest sibling."""
-        if heaviest.has_headline:
+        if heaviest.is_whole:
             return self.label == heaviest.label != self.tag
         return self.has_headline or self.tag in PROSE or self.label == heaviest.label
 

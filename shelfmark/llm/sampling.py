@@ -17,7 +17,7 @@ class SampleBound:
     """A sample has at most this many texts, which are whole and together have at most this many bytes."""
 
     rows: int
-    text_bytes: int = 48 * 1024 * 1024
+    text_bytes: int = 32 * 1024 * 1024
 
 
 def fold(n_folds: int) -> Column:

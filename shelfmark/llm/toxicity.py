@@ -42,6 +42,8 @@ NETWORK_RATE = 0.02
 EMBEDDING_RATE = 0.3
 # The share of toxic documents among those that hold a sign of toxicity.
 SIGN_PRECISION = 0.98
+# The length of the shingles by which near-copies within the sample are noticed.
+COPY_SHINGLE_WORDS = 8
 
 
 @dataclass(frozen=True)
@@ -125,9 +127,9 @@ def _without_near_copies(sample: pa.Table) -> pa.Table:
         keys = words.word_keys().take(words.sequence)
         remaining = np.repeat(words.text_offsets[1:], np.diff(words.text_offsets)) - np.arange(len(keys))
         shingles = keys
-        for shift in range(1, 8):
+        for shift in range(1, COPY_SHINGLE_WORDS):
             shingles = np.where(remaining > shift, scramble(shingles) + np.roll(keys, -shift), shingles)
-        is_cut_short = remaining < 8
+        is_cut_short = remaining < COPY_SHINGLE_WORDS
         is_cut_short[words.text_offsets[:-1]] = False
         hashes = np.where(is_cut_short, np.iinfo(np.uint64).max, [scramble(shingles), scramble(~shingles)])
         signatures.append(np.minimum.reduceat(hashes, words.text_offsets[:-1], axis=1))

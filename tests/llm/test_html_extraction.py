@@ -49,6 +49,7 @@ def unmarked_page(seed: int) -> tuple[str, str]:
         ('<article class="post comments-open"><h1>T</h1><p>a</p><div class="comments">no</div></article>', "T\na"),
         ('<div class="layout sidebar-left"><div class="sidebar">no</div><article><p>a</p></article></div>', "a"),
         ('<div class="site-header">no</div><div class="post-header"><h1>T</h1></div><div><p>a b c</p>', "T\na b c"),
+        ('<div class="a"><h1>A long title</h1></div><div class="b"><p>text</p></div>', "A long title\ntext"),
         ("<div>a longer stray remark</div><article><p>short</p></article>", "short"),
         ("<main><section><h2>A</h2><p>long long long</p></section><section><p>b</section>", "A\nlong long long\nb"),
         ('<nav>n</nav><div class="ad">buy</div><article></article><footer>f</footer>', ""),

@@ -19,7 +19,7 @@ from shelfmark.operators.network import YEAR_WINDOW
 from shelfmark.operators.network_graph import year_components
 from shelfmark.plans.components import name_groups
 from shelfmark.plans.joins import broadcast_if_small
-from shelfmark.plans.scratch import materialize
+from shelfmark.plans.scratch import materialize, release
 
 # Authors stop moving once a pass adds less than this to the modularity.
 LEAST_GAIN = 1e-3
@@ -107,7 +107,8 @@ def author_communities(records: DataFrame, window: int = YEAR_WINDOW) -> DataFra
     while gain > LEAST_GAIN:
         moved = _Grouping.of(careers, materialize(_move_authors(careers, best)))
         gain = moved.modularity - best.modularity
-        best = moved if gain > 0 else best
+        best, beaten = (moved, best) if gain > 0 else (best, moved)
+        release(beaten.authors)
 
     label = array_literal(_merge_groups(best.edges).tolist(), "int")[F.col("group")]
     named = name_groups(best.authors.select("author", label.alias("label")), "author", "label")

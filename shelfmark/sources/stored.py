@@ -130,7 +130,10 @@ class StoredTable(BatchFolder):
         """
         if self.find(batch_id):
             return
-        batch = materialize(rows) if self._known else rows.alias("batch")
+        if not self._known:
+            self.upsert(batch_id, combine(rows, self.read()))
+            return
+        batch = materialize(rows)
         self.upsert(batch_id, combine(batch, self.read(keys_of=batch)))
         release(batch)
 

@@ -25,6 +25,13 @@ def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[sli
     return slices(pc.binary_length(texts).fill_null(0).to_numpy(), slice_bytes)
 
 
+def small_batches(batches: Iterable[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
+    """The batches, cut by the size of a text column. What Arrow has freed goes back to the system after each."""
+    for batch in batches:
+        yield from (batch[rows] for rows in text_slices(batch[text]))
+        pa.default_memory_pool().release_unused()
+
+
 def bundles(items: Iterable[Item], size_of: Callable[[Item], int], full_size: int) -> Iterator[list[Item]]:
     """Consecutive lists of items, each closed as soon as it reaches a size."""
     bundle, size = [], 0

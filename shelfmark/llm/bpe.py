@@ -6,6 +6,7 @@ join is encoded afresh and doubled until its tokens agree exactly with those of
 in between are replaced. The ids are those that the tokenizers library gives for the uncut text.
 """
 
+import os
 import unicodedata
 from collections.abc import Iterator, Sequence
 from itertools import repeat
@@ -15,22 +16,23 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shelfmark.llm.batches import offsets_of, slices, text_slices
+from shelfmark.llm.batches import offsets_of, slices, small_batches, text_slices
 from shelfmark.llm.tables import digest, or_empty
 
 LEAF_CHARS = 32_768
 # The characters on each side of a join in the first window, and the tokens on which each side has to agree.
 FIRST_REACH = 128
 AGREEING_TOKENS = 4
-REMEMBERED_BYTES = 32 * 1024 * 1024
+REMEMBERED_BYTES = 24 * 1024 * 1024
 
 
 class Codec:
-    """One task's tokenizer, on Arrow arrays without nulls. It neither truncates, pads nor adds special tokens."""
+    """One worker's tokenizer, on Arrow arrays without nulls. It neither truncates, pads nor adds special tokens."""
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
@@ -88,6 +90,15 @@ class Codec:
         return self._word_ids.take(places)
 
 
+def _workers_codec(shared: Broadcast) -> Codec:
+    """The codec for a broadcast definition. A worker builds it once, and keeps it as long as the broadcast."""
+    if "codec" not in shared.value:
+        # A task has one core, and every further thread of the library would keep a cache of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        shared.value["codec"] = Codec(shared.value["definition"])
+    return shared.value["codec"]
+
+
 class Piece(NamedTuple):
     """A stretch of a text, and the ids that it has on its own."""
 
@@ -147,10 +158,9 @@ def _leaf_rows(docs: DataFrame, leaf_chars: int) -> DataFrame:
     """``doc_id, text_key, nth, text, copies``: the documents' leaves, dealt over the cluster, repeats counted."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in text_slices(batch["text"]):
-                parts = [leaves(text, leaf_chars) for text in batch["text"][rows].to_pylist()]
-                yield batch[rows].drop_columns("text").append_column("leaves", pa.array(parts, pa.list_(pa.string())))
+        for batch in small_batches(batches, "text"):
+            parts = [leaves(text, leaf_chars) for text in batch["text"].to_pylist()]
+            yield batch.drop_columns("text").append_column("leaves", pa.array(parts, pa.list_(pa.string())))
 
     keyed = docs.withColumn("text_key", digest(F.col("text")))
     cut_up = keyed.mapInArrow(cut, f"{keyed.drop('text').schema.toDDL()}, leaves array<string>")
@@ -162,14 +172,14 @@ class BytePairEncoding:
     """A tokenizer of the tokenizers library, from a JSON file that only the submitting machine has to hold."""
 
     def __init__(self, spark: SparkSession, tokenizer_file: str):
-        self._definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+        self._shared = spark.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
 
     def encode(self, docs: DataFrame, leaf_chars: int = LEAF_CHARS, decode_again: bool = False) -> DataFrame:
         """``doc_id, ids`` for every row of ``doc_id, text``, repeated rows included. A null text has no ids.
 
         With ``decode_again``, the same pass adds what :meth:`decode` makes of the ids, as ``decoded``.
         """
-        definition = self._definition
+        shared = self._shared
         texts = docs.select("doc_id", or_empty("text").alias("text"))
         is_long = F.octet_length("text") > leaf_chars
         schema = f"{texts.select('doc_id').schema.toDDL()}, ids array<int>" + ", decoded string" * decode_again
@@ -178,13 +188,12 @@ class BytePairEncoding:
             return {"doc_id": doc_ids, "ids": ids} | ({"decoded": codec.decode(ids)} if decode_again else {})
 
         def encode_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            codec = Codec(definition.value)
-            for batch in batches:
-                for rows in text_slices(batch["text"]):
-                    yield pa.record_batch(result(codec, batch["doc_id"][rows], codec.encode(batch["text"][rows])))
+            codec = _workers_codec(shared)
+            for batch in small_batches(batches, "text"):
+                yield pa.record_batch(result(codec, batch["doc_id"], codec.encode(batch["text"])))
 
         def join_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            codec = Codec(definition.value)
+            codec = _workers_codec(shared)
             for doc in (batch.slice(i, 1) for batch in batches for i in range(len(batch))):
                 pieces = [Piece(leaf["text"].as_py(), leaf["ids"].values.to_numpy()) for leaf in doc["leaves"][0]]
                 ids = pa.array([concatenate(pieces, codec).ids], pa.list_(pa.int32()))
@@ -197,10 +206,10 @@ class BytePairEncoding:
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """``doc_id, text`` for every row of ``doc_id, ids``. Null ids and those outside the vocabulary give nothing."""
-        definition = self._definition
+        shared = self._shared
 
         def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            codec = Codec(definition.value)
+            codec = _workers_codec(shared)
             for batch in batches:
                 for rows in slices(4 * pc.list_value_length(batch["ids"]).to_numpy().astype(np.int64)):
                     yield pa.record_batch({"doc_id": batch["doc_id"][rows], "text": codec.decode(batch["ids"][rows])})
@@ -209,12 +218,11 @@ class BytePairEncoding:
         return lists.mapInArrow(decode_batches, f"{lists.select('doc_id').schema.toDDL()}, text string")
 
     def _with_ids(self, rows: DataFrame) -> DataFrame:
-        definition = self._definition
+        shared = self._shared
 
         def encode_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            codec = Codec(definition.value)
-            for batch in batches:
-                for some in text_slices(batch["text"]):
-                    yield batch[some].append_column("ids", codec.encode(batch["text"][some]))
+            codec = _workers_codec(shared)
+            for batch in small_batches(batches, "text"):
+                yield batch.append_column("ids", codec.encode(batch["text"]))
 
         return rows.mapInArrow(encode_leaves, f"{rows.schema.toDDL()}, ids array<int>")

@@ -197,7 +197,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe(), who
     block = F.explode(F.sequence("first_block", F.col("first_block") + F.col("n_blocks") - 1))
     blocks = split_quotas(quotas, n_shards, recipe.seed).select("source_key", "shard", block.alias("block"))
     shuffled = Window.partitionBy("shard").orderBy(F.xxhash64(F.lit(recipe.seed), "place", "epoch"), "place", "epoch")
-    draws = _drawn(documents, recipe, whole_documents).join(blocks, ["source_key", "block"])
+    # The blocks all stem from one row, so the planner would take them for few enough to broadcast.
+    draws = _drawn(documents, recipe, whole_documents).join(blocks.hint("merge"), ["source_key", "block"])
     position = (F.row_number().over(shuffled) - 1).alias("position")
     return Mix(
         documents.select("doc_id", "size", "source_size", "target", "place"),

@@ -57,6 +57,7 @@ class Mix:
 
     documents: DataFrame
     draws: DataFrame
+    n_shards: int
 
     def usage(self) -> DataFrame:
         """``doc_id, size, source_size, target, taken, shards`` for every input row, over all its draws."""
@@ -203,13 +204,15 @@ def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe(), who
     return Mix(
         documents.select("doc_id", "size", "source_size", "target", "place"),
         draws.select("doc_id", "place", "epoch", "taken", "shard", position),
+        n_shards,
     )
 
 
 def mix_documents(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
-    """The mixed corpus: whole rows with all their columns, once per draw, each shard together and in its order."""
+    """The mixed corpus: whole rows with all their columns, once per draw, each shard as one partition in its order."""
     # Rows go by their content here, since ids may be null or repeated.
     rows = docs.select(whole_row()).withColumn("doc_id", digest(F.to_json("row")))
-    draws = plan_mix(rows.select("doc_id", "row.source", "row.text"), weights, recipe, whole_documents=True).draws
-    mixed = rows.dropDuplicates(["doc_id"]).join(draws, "doc_id")
-    return mixed.repartition("shard").sortWithinPartitions("shard", "position").select("row.*")
+    mix = plan_mix(rows.select("doc_id", "row.source", "row.text"), weights, recipe, whole_documents=True)
+    mixed = rows.dropDuplicates(["doc_id"]).join(mix.draws, "doc_id")
+    shards = mixed.repartitionById(mix.n_shards, F.col("shard").cast("int"))
+    return shards.sortWithinPartitions("position").select("row.*")

@@ -55,17 +55,23 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_dedup.near_duplicates(read_table(spark, data_dir, "embeddings"))
 
 
-def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's number of tokens, and digests of its ids and of their decoding."""
-    encoded = word_tokenizer(spark).encode(read_table(spark, data_dir, "documents"), decode_again=True)
+def tokens_with_digests(docs: DataFrame) -> DataFrame:
+    """Each row's token ``ids``, their number, and digests of them and of their decoding."""
+    encoded = word_tokenizer(docs.sparkSession).encode(docs, decode_again=True)
     return encoded.select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
+        "ids",
     )
 
 
+def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens, and digests of its ids and of their decoding."""
+    return tokens_with_digests(read_table(spark, data_dir, "documents")).drop("ids")
+
+
 def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the least id that it reaches by steps of three bits or fewer."""
     groups = simhash.near_duplicates(read_table(spark, data_dir, "documents"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.llm import language_id, mixing, simhash
-from shelfmark.llm.queries import SOURCE_WEIGHTS, language_model, word_tokenizer
+from shelfmark.llm.queries import SOURCE_WEIGHTS, language_model, tokens_with_digests
 from shelfmark.llm.secret_scan import SecretLedger
 from shelfmark.llm.tables import read_table
 from shelfmark.plans.scratch import materialize, release, scratch_path
@@ -21,7 +21,10 @@ from shelfmark.sources import storage
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are null, have no letter, or fit two of the languages in ``lang`` equally well."""
+    """Drop the documents that are null, have no letter, or fit two languages equally well.
+
+    The languages are learned from ``lang``, so nothing stays if no document has one.
+    """
     return language_id.keep_identified(docs, language_model(docs))
 
 
@@ -42,8 +45,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id, ids, n_tokens`` for every row, so twice for a document that was drawn twice."""
-    return word_tokenizer(spark).encode(docs).withColumn("n_tokens", F.size("ids").cast("bigint"))
+    """Token ids, with digests of them and of their decoding, for every row: twice for a document drawn twice."""
+    return tokens_with_digests(docs)
 
 
 STAGES = [

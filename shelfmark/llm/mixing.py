@@ -30,6 +30,7 @@ MOST_SOURCES = 1_000_000
 LEAST_SHARDS = 64
 WORDS_PER_SHARD = 2**25
 LEVELS_PER_SHUFFLE = 6
+LARGE_PRIME = 2**61 - 1
 
 
 @dataclass(frozen=True)
@@ -166,14 +167,20 @@ def split_quotas(quotas: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
     return nodes.select("shard", F.inline("shares"))
 
 
+def _permuted(block: Column, seed: int) -> Column:
+    """A block's number in a seeded permutation of its source's quota, with which no larger prime shares a factor."""
+    scattered = block.cast("decimal(17, 0)") * LARGE_PRIME + F.xxhash64(F.lit(seed), "source_key")
+    return F.pmod(scattered, F.greatest("quota", F.lit(1))).cast("bigint")
+
+
 def _drawn(documents: DataFrame, recipe: Recipe, whole_documents: bool) -> DataFrame:
-    """Every use of a document within its source's target, with the ``block`` in which it begins."""
+    """Every use of a document within its source's target, with the permuted ``block`` in which it begins."""
     begins = F.col("epoch") * F.col("source_size") + F.col("place") - F.col("size") - F.col("start")
     taken = F.least("size", F.col("words") - begins)
     if whole_documents:
         taken = F.when(2 * taken >= F.col("size"), F.col("size"))
     uses = documents.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(recipe.max_epochs - 1))))
-    block = F.floor(begins / recipe.block_words).alias("block")
+    block = _permuted(F.floor(begins / recipe.block_words), recipe.seed).alias("block")
     return uses.select("doc_id", "source_key", "place", "epoch", taken.alias("taken"), block).where("taken > 0")
 
 

@@ -73,6 +73,7 @@ def test_every_source_meets_its_target_to_the_word_and_reruns_agree(spark):
     for draw in draws:
         positions[draw.shard].append(draw.position)
     assert [sorted(positions[shard]) == list(range(len(positions[shard]))) for shard in positions] == [True] * 3
+    assert {draw.epoch for draw in draws if draw.shard == 0} == {0, 1}
     assert_same_rows(mixing.plan_mix(documents(spark, ROWS[::-1]).repartition(3), weights, RECIPE).draws, draws)
 
 

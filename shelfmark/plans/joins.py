@@ -30,6 +30,11 @@ def _measure(rows: DataFrame) -> int:
     return rows.agg(table_bytes(rows)).first()[0]
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether a scan of the table, which should be a stored one, shows it to be small enough to broadcast."""
+    return _measure(rows) <= BROADCAST_LIMIT_BYTES
+
+
 def broadcast_if_small(rows: DataFrame, n_bytes: int | None = None) -> DataFrame:
     """Mark a join side for broadcast if its measured size allows, and else for a shuffle join.
 
@@ -82,6 +87,6 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = TIL
 
 def skew_safe_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """An inner equi-join that broadcasts ``right`` if it is measured to be small, and is tiled otherwise."""
-    if _measure(right) <= BROADCAST_LIMIT_BYTES:
+    if fits_broadcast(right):
         return left.join(F.broadcast(right), key)
     return tiled_join(left, right, key)

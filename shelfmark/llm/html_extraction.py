@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from shelfmark.llm import dom, wrappers
 from shelfmark.llm.batches import SLICE_BYTES, bundles, text_slices
+from shelfmark.llm.lookup import look_up
 from shelfmark.llm.main_content import main_text
 from shelfmark.llm.tables import or_empty
-from shelfmark.plans.joins import broadcast_if_small
+from shelfmark.plans.joins import fits_broadcast
 from shelfmark.plans.scratch import materialize
 
 WRAPPER_SCHEMA = "host string, wrapper string"
@@ -76,6 +77,14 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
     return partial
 
 
+def _with_wrappers(pages: DataFrame, host_wrappers: DataFrame) -> DataFrame:
+    """Each page with its host's ``wrapper``. If those are too many to broadcast, a host's pages are salted."""
+    hosted = pages.select("page_id", "url", or_empty("html").alias("html"), _host())
+    if fits_broadcast(host_wrappers):
+        return hosted.join(F.broadcast(host_wrappers), "host", "left")
+    return look_up(hosted, host_wrappers, "host", spread_by=F.struct("page_id", "url"))
+
+
 def extract_main_text(pages: DataFrame, host_wrappers: DataFrame | None = None) -> DataFrame:
     """``page_id, url, text`` for every row of ``page_id, url, html``, repeated rows included.
 
@@ -94,6 +103,5 @@ def extract_main_text(pages: DataFrame, host_wrappers: DataFrame | None = None)
                 texts = [main_text(_outline(html), stored and load(stored)) for html, stored in rows]
                 yield batch[some].select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
-    hosted = pages.select("page_id", "url", or_empty("html").alias("html"), _host())
-    paired = hosted.join(broadcast_if_small(host_wrappers), "host", "left")
-    return paired.mapInArrow(extract, f"{pages.select('page_id', 'url').schema.toDDL()}, text string")
+    schema = f"{pages.select('page_id', 'url').schema.toDDL()}, text string"
+    return _with_wrappers(pages, host_wrappers).mapInArrow(extract, schema)

@@ -61,6 +61,20 @@ def tokenizer_file(name: str) -> str:
     return str(Path(os.environ["TOKENIZER_DIR"]) / f"{name}.json")
 
 
+def shuffles_of(result: DataFrame, column: str) -> list[str]:
+    """The partitioning of each planned shuffle that moves a column or an aggregate of it."""
+
+    def below(node) -> list[str]:
+        children = node.children()
+        return [found for i in range(children.size()) for found in within(children.apply(i))]
+
+    def within(node) -> list[str]:
+        moves_it = node.nodeName() == "Exchange" and f"{column}:" in node.schema().catalogString()
+        return [node.outputPartitioning().toString()] * moves_it + below(node)
+
+    return within(result._jdf.queryExecution().executedPlan().initialPlan())
+
+
 def runs_python(result: DataFrame) -> bool:
     plan = result._jdf.queryExecution().executedPlan().toString()
     return any(node in plan for node in ("EvalPython", "InPandas", "InArrow"))

@@ -9,7 +9,7 @@ from shelfmark.llm.html_extraction import extract_main_text
 from shelfmark.llm.main_content import main_text
 from shelfmark.plans import joins
 from tests.helpers import assert_same_rows
-from tests.llm.rows import pages, prose
+from tests.llm.rows import pages, prose, shuffles_of
 
 
 def outline(html: str) -> wrappers.Slot:
@@ -99,5 +99,14 @@ def test_wrappers_are_induced_across_partitions(spark, monkeypatch, broadcast_li
     assert_same_rows(found, [(page_id, url, text) for page_id, url, _, text in rows])
 
 
+def test_a_hosts_pages_are_salted_when_the_wrappers_are_too_many_to_broadcast(spark, monkeypatch, configure):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    found = extract_main_text(pages(spark, [(i, f"//example.org/{i}", f"<p>{i}") for i in range(20)]))
+    (partitioning,) = shuffles_of(found, "html")
+    assert "_salt" in partitioning
+    assert_same_rows(found.select("page_id", "text"), [(i, str(i)) for i in range(20)])
+
+
 def test_no_pages_give_no_texts(spark):
     assert extract_main_text(pages(spark, [])).collect() == []

@@ -25,6 +25,7 @@ from shelfmark.sources.tables import empty_table
 
 LEDGER_SCHEMA = "blob binary, rule string, start bigint, end bigint"
 PLACEHOLDER = "[REDACTED]"
+CHUNK_CHARS = 1024
 
 
 @dataclass(frozen=True)
@@ -104,19 +105,30 @@ def _scan(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return matches.select("blob", "rule", (end - F.col("match.length")).alias("start"), end.alias("end"))
 
 
-def _blanked(text: Column, spans: Column) -> Column:
-    """A text with one placeholder for each run of overlapping spans, which are sorted by start."""
+def _clean_stretches(findings: DataFrame) -> DataFrame:
+    """For each ``blob``: the ``stretches`` before each run of overlapping findings, and where the last run ends."""
+    earlier = Window.partitionBy("blob").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    ordered = findings.withColumn("covered", F.coalesce(F.max("end").over(earlier), F.lit(0)))
+    stretch = F.struct(F.col("covered").alias("start"), F.col("start").alias("end"))
+    stretches = F.sort_array(F.collect_list(F.when(F.col("covered") <= F.col("start"), stretch)))
+    return ordered.groupBy("blob").agg(stretches.alias("stretches"), F.max("end").alias("last_end"))
 
-    def state(kept: Column, done: Column) -> Column:
-        return F.struct(kept.alias("kept"), done.alias("done"))
 
-    def cover(so_far: Column, span: Column) -> Column:
-        between = F.substr(text, so_far["done"] + 1, span["start"] - so_far["done"])
-        added = F.when(span["start"] >= so_far["done"], F.concat(between, F.lit(PLACEHOLDER))).otherwise("")
-        return state(F.concat(so_far["kept"], added), F.greatest(so_far["done"], span["end"]))
+def _blanked(text: Column) -> Column:
+    """A text's clean ``stretches`` and what follows ``last_end``, with placeholders between them.
 
-    start = state(F.lit(""), F.lit(0).cast("bigint"))
-    return F.aggregate(spans, start, cover, lambda end: F.concat(end["kept"], F.substr(text, end["done"] + 1)))
+    Finding a code point means reading from the start of a string, so stretches are cut from short chunks. The work
+    then grows with the length plus the secrets, not with their product.
+    """
+
+    def cut(chunks: Column, stretch: Column) -> Column:
+        first, last = (F.floor(stretch[end] / CHUNK_CHARS).cast("int") for end in ("start", "end"))
+        around = F.array_join(F.slice(chunks, first + 1, last - first + 1), "")
+        return F.substr(around, stretch["start"] % CHUNK_CHARS + 1, stretch["end"] - stretch["start"])
+
+    chunks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{CHUNK_CHARS}}}+"), 0)
+    pieces = let(chunks, lambda bound: F.transform("stretches", lambda stretch: cut(bound, stretch)))
+    return F.concat_ws(PLACEHOLDER, pieces, F.substr(text, F.col("last_end") + 1))
 
 
 class SecretLedger:
@@ -162,8 +174,8 @@ class SecretLedger:
         """Scan what is new, and return all rows and columns with secrets replaced. Clean and null texts stay."""
         self.scan(versions)
         rows = versions.select(whole_row(), F.xxhash64(*path).alias("path"), _blob("text"))
-        text = F.coalesce(_blanked(F.col("row.text"), F.col("spans")), F.col("row.text"))
-        found = look_up(rows, self._spans(), "blob", spread_by="path")
+        text = F.when(F.isnull("last_end"), F.col("row.text")).otherwise(_blanked(F.col("row.text")))
+        found = look_up(rows, _clean_stretches(self._found()), "blob", spread_by="path")
         return found.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
     def _entries(self) -> DataFrame:
@@ -172,6 +184,9 @@ class SecretLedger:
             return empty_table(self.spark, LEDGER_SCHEMA)
         return self.spark.read.schema(LEDGER_SCHEMA).parquet(*folders).where(F.col("rule").isin(self._rule_versions))
 
+    def _found(self) -> DataFrame:
+        return self._entries().where(F.col("start").isNotNull())
+
     def _spans(self) -> DataFrame:
         """``blob, spans`` for the blobs in which the current rules find anything."""
         nth_rule = F.array_position(array_literal(self._rule_versions, "string"), F.col("rule")) - 1
@@ -181,4 +196,4 @@ class SecretLedger:
             return F.struct(kinds[span["nth_rule"]].alias("kind"), *(span[end].alias(end) for end in ("start", "end")))
 
         spans = F.transform(F.sort_array(F.collect_list(F.struct("start", nth_rule.alias("nth_rule"), "end"))), named)
-        return self._entries().where(F.col("start").isNotNull()).groupBy("blob").agg(spans.alias("spans"))
+        return self._found().groupBy("blob").agg(spans.alias("spans"))

@@ -2,7 +2,7 @@
 
 import random
 
-from shelfmark.llm.secret_scan import BASE_RULES, Rule, SecretLedger
+from shelfmark.llm.secret_scan import BASE_RULES, CHUNK_CHARS, PLACEHOLDER, Rule, SecretLedger
 from tests.helpers import assert_same_rows, table
 from tests.llm import plain
 from tests.llm.rows import ODD_TEXTS, documents, prose, runs_python
@@ -57,5 +57,23 @@ def test_redaction_covers_overlapping_spans_and_leaves_clean_texts_alone(spark,
     assert_same_rows(result.select("doc_id", "text"), [*enumerate(redacted.values()), *ODD_TEXTS])
 
 
+def test_redaction_equals_plain_python_across_chunks_and_with_very_many_secrets(spark, tmp_path):
+    def redacted(text):
+        pieces, covered = [], 0
+        for _, start, end in plain.secret_spans(text):
+            if start >= covered:
+                pieces.append(text[covered:start])
+            covered = max(covered, end)
+        return PLACEHOLDER.join([*pieces, text[covered:]])
+
+    chance = random.Random(1)
+    texts = ["".join(chance.choices(FRAGMENTS, k=600)) for _ in range(20)]
+    texts += [f"{'𠮷' * (CHUNK_CHARS + shift)}{HEX}\r\n{prose(shift, 500)} {HEX}" for shift in (-33, -32, -1, 0, 1)]
+    texts += [f"{HEX} é " * 50_000, HEX + ACCESS_KEY]
+    result = SecretLedger(spark, str(tmp_path), BASE_RULES).redact(documents(spark, enumerate(texts)))
+    assert dict(result.select("doc_id", "text").collect()) == dict(enumerate(map(redacted, texts)))
+    assert not runs_python(result)
+
+
 def test_an_empty_table_has_no_findings(spark, tmp_path):
     assert SecretLedger(spark, str(tmp_path)).findings(documents(spark, [])).collect() == []

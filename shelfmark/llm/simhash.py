@@ -174,6 +174,7 @@ def drop_near_duplicates(
     member = F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", F.xxhash64("text").alias("text_hash"))
     prints = docs.select(member.alias("member"), fingerprint("text", shingle_words).alias("fingerprint"))
     groups = _fingerprint_groups(prints, "member", max_distance)
-    kept = groups.where(F.col("first_id") == F.col("component_id")).select(F.col("first_id").alias("member"))
-    rows = docs.select(member.alias("member"), whole_row()).dropDuplicates(["member"])
+    # With a string for a key, dropping repeats and joining share one shuffle of the texts; with a struct they do not.
+    kept = groups.where(F.col("first_id") == F.col("component_id")).select(F.to_json("first_id").alias("member"))
+    rows = docs.select(F.to_json(member).alias("member"), whole_row()).dropDuplicates(["member"])
     return rows.join(kept, "member", "left_semi").select("row.*")

@@ -9,7 +9,7 @@ from shelfmark.llm import simhash
 from shelfmark.llm.components import label_components
 from tests.helpers import assert_same_rows, table
 from tests.llm import plain
-from tests.llm.rows import ODD_TEXTS, documents, prose
+from tests.llm.rows import ODD_TEXTS, documents, prose, shuffles_of
 
 ORIGINAL = prose(1, 900).split()
 EDITIONS = [(100 + i, " ".join([*ORIGINAL[: 20 * i], "changed", *ORIGINAL[20 * i + 1 :]])) for i in range(25)]
@@ -69,5 +69,10 @@ def test_one_whole_row_of_each_group_stays(spark):
     assert_same_rows(kept.select("doc_id", "text"), {*ODD_TEXTS, COPIES[-1]} - {ODD_TEXTS[1], ODD_TEXTS[2]})
 
 
+def test_dropping_duplicates_shuffles_the_texts_once(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert len(shuffles_of(simhash.drop_near_duplicates(documents(spark, COPIES)), "text")) == 1
+
+
 def test_an_empty_table_has_no_duplicates(spark):
     assert simhash.near_duplicates(documents(spark, [])).collect() == []

@@ -117,7 +117,9 @@ def _collisions(stems: np.ndarray, spare: np.ndarray, flips: list[np.ndarray]) -
     order = np.argsort(variants)
     repeats = np.diff(variants[order]) == 0
     shared = order[np.append(repeats, False) | np.append(False, repeats)]
-    shared = shared[np.lexsort((owners[shared], -spare[owners[shared]], variants[shared]))]
+    flips_in_cell = len(flips) - 1 - spare[owners[shared]]
+    flips_after_cell = np.bitwise_count((variants[shared] ^ stems[owners[shared]]).view(np.uint64))
+    shared = shared[np.lexsort((owners[shared], flips_in_cell + flips_after_cell, variants[shared]))]
     nearest = shared[np.searchsorted(variants[shared], variants[shared])]
     return np.divmod(np.unique(owners[shared].astype(np.int64) * len(stems) + owners[nearest]), len(stems))
 

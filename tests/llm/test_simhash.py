@@ -55,6 +55,15 @@ def test_no_link_is_lost_wherever_the_bits_differ_even_in_crowded_cells(spark, r
     assert partition(label_components(links).collect()) == expected
 
 
+@pytest.mark.parametrize("step", [0b111 << 20, 0b111 << 61])
+def test_a_link_of_three_bits_is_kept_when_both_ends_have_a_closer_neighbour(spark, step):
+    chain = [1 << 30, 1 << 40 | step, 0, step]
+    # The second chain lies far off and comes in the opposite order, so no order of arrival favours both.
+    chains = [list(map(signed, chain)), [signed(value ^ 0xFF << 48) for value in reversed(chain)]]
+    prints = table(spark, zip(chains[0] + chains[1]), "fingerprint bigint").coalesce(1)
+    assert partition(label_components(simhash.close_links(prints)).collect()) == set(map(frozenset, chains))
+
+
 def test_components_of_a_path_and_a_star_that_no_part_holds(spark):
     path = random.Random(0).sample(range(60), 60)
     links = table(spark, [*zip(path, path[1:]), *((199, leaf) for leaf in range(100, 199))], "a int, b int")

@@ -1,6 +1,6 @@
 """The main text of web pages, by wrappers induced from all pages of their hosts.
 
-Each task folds the pages that it reads into one wrapper per host, and those are merged in two steps, so no page
+Each task folds the pages that it reads into partial wrappers by host, and those are merged in two steps, so no page
 is shuffled for the induction and a huge host is spread like any other. Every page is then aligned with its
 host's wrapper. Template text is dropped, and of the varying slots those of the main part are kept, since menus,
 adverts and comments vary too.
@@ -27,6 +27,8 @@ WRAPPER_SCHEMA = "host string, wrapper string"
 # The wrappers that a task keeps in memory, and the tasks among which one host's partial wrappers are first merged.
 OPEN_WRAPPERS = 256
 MERGE_WIDTH = 64
+# A task passes on a wrapper that has grown beyond this many slots, whole, and starts another for its host.
+OPEN_SLOTS = 1000
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]+)"
 
 
@@ -53,8 +55,10 @@ def _fold_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def fold() -> Iterator[tuple[str, wrappers.Slot]]:
         recent: dict[str, wrappers.Slot] = {}
         for host, html in _pairs(batches):
-            page = _outline(html)
-            recent[host] = wrappers.merge(recent.pop(host), page) if host in recent else wrappers.trimmed(page)
+            page = wrappers.without_text(_outline(html))
+            recent[host] = wrappers.merge(recent.pop(host), page) if host in recent else page
+            if len(recent[host].walk()) > OPEN_SLOTS:
+                yield host, recent.pop(host)
             if len(recent) > OPEN_WRAPPERS:
                 idlest = next(iter(recent))
                 yield idlest, recent.pop(idlest)

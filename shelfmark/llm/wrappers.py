@@ -13,8 +13,6 @@ from shelfmark.llm.dom import Block, Element
 
 # A slot remembers whether up to this many different pages have had it.
 WITNESSES = 3
-# A wrapper forgets its rarest slots beyond this number. Their text is then judged by its own page alone.
-MOST_SLOTS = 1000
 
 
 @dataclass
@@ -93,7 +91,11 @@ def align(one: Slot, other: Slot) -> Alignment:
         return ROOTS_ONLY
     best = [[0] * (len(other.children) + 1)]
     below = {}
+    their_labels = {theirs.label for theirs in other.children}
     for i, mine in enumerate(one.children):
+        if mine.label not in their_labels:
+            best.append(best[-1])
+            continue
         above, row = best[-1], [0]
         for j, theirs in enumerate(other.children):
             size = max(row[j], above[j + 1])
@@ -131,22 +133,17 @@ def _absorb(wrapper: Slot, other: Slot, alignment: Alignment) -> None:
     wrapper.children = children + wrapper.children[mine:] + other.children[theirs:]
 
 
-def trimmed(wrapper: Slot) -> Slot:
-    """The wrapper without any text, and without its rarest slots if it has too many."""
-    slots = wrapper.walk()
-    for slot in slots:
+def without_text(page: Slot) -> Slot:
+    """A page's wrapper with its blocks let go, since merging needs only their totals and checksums."""
+    for slot in page.walk():
         slot.blocks = []
-    if len(slots) > MOST_SLOTS:
-        kept = set(map(id, sorted(slots, key=lambda slot: -slot.n_pages)[: MOST_SLOTS * 3 // 4]))
-        for slot in slots:
-            slot.children = [child for child in slot.children if id(child) in kept]
-    return wrapper
+    return page
 
 
 def merge(wrapper: Slot, other: Slot) -> Slot:
     """The wrapper of the pages of both, which are used up. Unmatched slots become optional ones."""
     _absorb(wrapper, other, align(wrapper, other))
-    return trimmed(wrapper)
+    return wrapper
 
 
 def dumps(wrapper: Slot) -> str:

@@ -1,10 +1,12 @@
 """Main text: what markup alone decides, and what only a host's other pages can tell."""
 
 from functools import reduce
+from itertools import product
 
+import pyarrow as pa
 import pytest
 
-from shelfmark.llm import dom, wrappers
+from shelfmark.llm import dom, html_extraction, wrappers
 from shelfmark.llm.html_extraction import extract_main_text
 from shelfmark.llm.main_content import main_text
 from shelfmark.plans import joins
@@ -21,6 +23,12 @@ def extracted(*same_host: str) -> list[str]:
     return [main_text(outline(html), wrapper) for html in same_host]
 
 
+def folded(same_host: list[str]) -> list[wrappers.Slot]:
+    batch = pa.record_batch({"host": ["example.org"] * len(same_host), "html": same_host})
+    stored = pa.Table.from_batches(html_extraction._fold_pages([batch]))
+    return list(map(wrappers.loads, stored["wrapper"].to_pylist()))
+
+
 def unmarked_page(seed: int) -> tuple[str, str]:
     """A page whose class names tell nothing, and its main text. The comments are made up for the test."""
     headline, paragraphs = prose(seed, 5), [prose(100 * seed + i, 30) for i in range(1 + seed % 4)]
@@ -82,13 +90,26 @@ def test_copies_of_one_page_do_not_make_its_article_a_template():
     assert extracted(*(f'{html}<div class="ad">{i}</div>' for i in range(5))) == ["Title\nText"] * 5
 
 
-def test_a_wrapper_stays_bounded_and_forgotten_slots_keep_their_text(monkeypatch):
-    monkeypatch.setattr(wrappers, "MOST_SLOTS", 20)
+def test_an_open_wrapper_stays_bounded_and_no_slot_or_text_is_lost(monkeypatch):
+    monkeypatch.setattr(html_extraction, "OPEN_SLOTS", 20)
     htmls = [f'<article><div class="{"x" * i}">{i}</div></article>' for i in range(1, 60)]
-    assert len(reduce(wrappers.merge, map(outline, htmls)).walk()) <= 20
+    partial = folded(htmls)
+    # The page that takes a wrapper over the limit is its last.
+    assert [len(one.walk()) for one in partial] == [21, 21, 21, 4]
+    wrapper = reduce(wrappers.merge, partial)
+    assert [slot.n_pages for slot in wrapper.walk()] == [59, 59] + [1] * 59
+    assert [main_text(outline(html), wrapper) for html in htmls] == [str(i) for i in range(1, 60)]
     assert extracted(*htmls) == [str(i) for i in range(1, 60)]
 
 
+def test_template_text_is_found_among_over_a_thousand_slots():
+    names = ["x" + "".join(letters) for letters in product("bcdfghjklmn", repeat=3)]
+    body = "".join(f'<p class="{name}">{name} {{0}}</p>' for name in names)
+    htmls = [f'<article>{body.format(i)}<div class="w">Printed from our site</div></article>' for i in range(3)]
+    wrapper = reduce(wrappers.merge, folded(htmls))
+    assert main_text(outline(htmls[0]), wrapper).split("\n") == [f"{name} 0" for name in names]
+
+
 @pytest.mark.parametrize("broadcast_limit", [0, joins.BROADCAST_LIMIT_BYTES])
 def test_wrappers_are_induced_across_partitions(spark, monkeypatch, broadcast_limit):
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", broadcast_limit)

@@ -63,6 +63,25 @@ def test_nearest_equals_brute_force(vectors, monkeypatch, broadcast_limit):
     assert_same_rows(neighbours.nearest(vectors, 3, SMALL_BLOCK), best_partners(COSINES, 3))
 
 
+@pytest.fixture
+def sent_vectors(monkeypatch):
+    """Make the test vectors count as a large set, and list how many rows each shuffle sends off to be scored."""
+    counts, score_cells = [], vector_blocks._score_cells
+
+    def counted(cells, *args, **options):
+        counts.append(cells.count())
+        return score_cells(cells, *args, **options)
+
+    monkeypatch.setattr(vector_blocks, "STORED_BLOCK_SIZE", 3 * SMALL_BLOCK)
+    monkeypatch.setattr(vector_blocks, "_score_cells", counted)
+    return counts
+
+
+def test_nearest_in_a_large_set_is_exact_without_sending_vectors_to_every_block(vectors, sent_vectors):
+    assert_same_rows(neighbours.nearest(vectors, 3, SMALL_BLOCK), best_partners(COSINES, 3))
+    assert sum(sent_vectors) <= neighbours.FLOOR_ORDERINGS * len(NAMES)
+
+
 def test_nearest_only_matches_accepted_tags(spark, vectors):
     tags = np.arange(len(NAMES)) % 7
     tagged = [(name, [tag], [tag, (tag + 1) % 7]) for name, tag in zip(NAMES, tags)]

@@ -97,6 +97,14 @@ def test_pairs_equal_brute_force(vectors, threshold):
     assert_same_rows(neighbours.similar_pairs(vectors, threshold, SMALL_BLOCK), expected)
 
 
+@pytest.mark.parametrize("threshold", [0.3, 0.8])
+def test_pairs_in_a_large_set_are_exact_without_sending_vectors_to_other_blocks(vectors, sent_vectors, threshold):
+    pairs = zip(*np.nonzero(COSINES.round(6) >= threshold))
+    expected = [(NAMES[i], NAMES[j], float(COSINES[i, j])) for i, j in pairs if NAMES[i] < NAMES[j]]
+    assert_same_rows(neighbours.similar_pairs(vectors, threshold, SMALL_BLOCK), expected)
+    assert sum(sent_vectors) <= len(NAMES)
+
+
 def test_groups_equal_brute_force(vectors):
     is_connected = np.isfinite(brute_force.distances(COSINES.round(6) >= 0.8))
     expected = {frozenset(np.array(NAMES)[row]) for row in is_connected if row.sum() > 1}
@@ -151,6 +159,22 @@ def test_a_high_floor_spares_books_nearly_all_other_blocks_and_most_lookups(book
     assert n_joined < 0.5 * _lookups(blocks, F.lit(0.8)).count()
 
 
+@pytest.mark.parametrize("floor", [0.5, 0.8, 0.999])
+def test_the_bound_in_a_task_keeps_every_book_with_a_partner_and_few_others(book_vectors, monkeypatch, floor):
+    monkeypatch.setattr(sparse, "STRIP_SIZE", 100)
+    books = book_vectors.distinct.toArrow().sort_by("vector")
+    rows = sparse.SparseRows(books["term_ids"], books["weights"])
+    matrix = np.zeros((len(books), rows.columns.max() + 1))
+    matrix[rows.rows, rows.columns] = rows.values
+    half = len(books) // 2
+    is_match = matrix[:half] @ matrix[half:].T >= floor
+
+    sides = books[:half], books[half:]
+    for side, kept, axis in zip(sides, sparse.within_reach(*sides, floor, 0.9 * floor), (1, 0)):
+        assert set(side.filter(is_match.any(axis))["vector"].to_pylist()) <= set(kept["vector"].to_pylist())
+        assert len(kept) < len(side) / 2
+
+
 def test_books_meet_once_and_only_where_their_tags_can(book_vectors):
     vectors = book_vectors.distinct.withColumn("floor", F.lit(0.1))
     blocks = ranked_blocks(vectors, 4_000)

@@ -115,6 +115,22 @@ def test_groups_equal_brute_force(vectors):
     assert {frozenset(group) for group in groups.values() if len(group) > 1} == expected
 
 
+def test_groups_in_a_large_set_are_exact_without_sending_vectors_to_other_blocks(vectors, sent_vectors):
+    is_connected = np.isfinite(brute_force.distances(COSINES.round(6) >= 0.8))
+    expected = {frozenset(np.array(NAMES)[row]) for row in is_connected if row.sum() > 1}
+
+    groups = neighbours.similar_groups(vectors, 0.8, SMALL_BLOCK // 4).groupBy("label").agg(F.collect_list("name"))
+    assert {frozenset(names) for _, names in groups.collect() if len(names) > 1} == expected
+    assert sent_vectors == [2 * VectorSet.of(vectors).distinct.count()]
+
+
+def test_blocks_of_one_family_are_not_scored_against_each_other(vectors):
+    family = VectorSet.of(vectors).distinct.withColumns({"priority": F.lit(7), "floor": F.lit(0.8)}).toArrow()
+    sides = sparse.with_pairable_priority(family[:50], family[50:], np.not_equal)
+    block = sparse.as_block(*sparse.within_reach(*sides, 0.8, 0.72, np.not_equal))
+    assert len(block) == len(sparse.match_block(block, sparse.SelectSpanning, may_pair=np.not_equal)) == 0
+
+
 def test_the_approximate_search_finds_close_books_and_reports_true_cosines(spark, data_dir):
     names, matrix = brute_force.unit_tfidf(data_dir)
     cosines = matrix @ matrix.T

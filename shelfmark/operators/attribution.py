@@ -9,11 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions import headers
+from shelfmark.functions.columns import total
+from shelfmark.functions.sparse import best_scores
 from shelfmark.operators.similarity import best_first
 from shelfmark.operators.tfidf import count_terms, norm, tokenize, with_term_key
+from shelfmark.operators.vector_blocks import STORED_BLOCK_SIZE, VECTOR_OVERHEAD
+from shelfmark.plans.block_pairs import map_block_pairs, store_blocks
 from shelfmark.plans.joins import broadcast_if_small, skew_safe_join
 from shelfmark.plans.ranking import top_k_per_group, with_position
-from shelfmark.plans.scratch import materialize
+from shelfmark.plans.scratch import materialize, release
 
 # A marker is at least this many times as common in its author's books as in the others.
 LEAST_LIFT = 2
@@ -71,15 +75,35 @@ def learn_markers(training: DataFrame) -> DataFrame:
     return scaled.select("term", "author", (F.col("weight") / F.col("length")).alias("weight"))
 
 
-def predict_authors(books: DataFrame, markers: DataFrame) -> DataFrame:
-    """``file_name, predicted_author`` for the books whose body holds a term of a stored table of markers."""
-    evidence = (
-        skew_safe_join(count_terms(tokenize(books)), with_term_key(markers).drop("term"), "term_key")
-        .groupBy("file_name", "author")
-        .agg(F.sum((1 + F.log("tf")) * F.col("weight")).alias("score"))
+def _stored_vectors(entries: DataFrame) -> DataFrame:
+    """Stored blocks of ``name, term_keys, weights``, from rows of a name, a term's key and a weight."""
+    vectors = materialize(
+        entries.toDF("name", "term_key", "weight")
+        .repartition("name")
+        .groupBy("name", "term_key")
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy("name")
+        .agg(F.collect_list(F.struct("term_key", "weight")).alias("entries"))
+        .select("name", F.col("entries.term_key").alias("term_keys"), F.col("entries.weight").alias("weights"))
     )
-    best = top_k_per_group(evidence, ["file_name"], best_first("author", "score"), 1)
-    return best.select("file_name", F.col("author").alias("predicted_author"))
+    n_blocks = vectors.agg(total(F.size("term_keys") + VECTOR_OVERHEAD)).first()[0] // STORED_BLOCK_SIZE + 1
+    blocks = store_blocks(vectors.withColumn("block", F.pmod(F.xxhash64("name"), F.lit(n_blocks))), n_blocks)
+    release(vectors)
+    return blocks
+
+
+def predict_authors(books: DataFrame, markers: DataFrame) -> DataFrame:
+    """``file_name, predicted_author`` for the books whose body holds a term of a stored table of markers.
+
+    Nearly every book shares a marker with nearly every author. So a task scores a block of books against a
+    block of authors, and passes on only each book's best.
+    """
+    wording = count_terms(tokenize(books)).select("file_name", "term_key", 1 + F.log("tf"))
+    marks = with_term_key(markers).select("author", "term_key", "weight")
+    schema = "name string, other_name string, score double"
+    leaders = map_block_pairs(best_scores, schema, _stored_vectors(wording), _stored_vectors(marks))
+    best = top_k_per_group(leaders, ["name"], best_first("other_name", "score"), 1)
+    return best.select(F.col("name").alias("file_name"), F.col("other_name").alias("predicted_author"))
 
 
 def attribute_authors(books: DataFrame, hold_out_every: int = 5) -> DataFrame:

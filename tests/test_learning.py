@@ -170,6 +170,29 @@ def test_a_term_marks_an_author_who_has_under_a_hundredth_of_its_books(spark):
     assert ("anchor", "Ann", 1.0) in markers.collect()
 
 
+def test_every_author_is_scored_but_only_the_best_of_each_block_is_passed_on(spark, monkeypatch):
+    chance = np.random.default_rng(5)
+    counts = chance.poisson(0.4, (30, 50))
+    weights = chance.random((40, 50)) * (chance.random((40, 50)) < 0.3)
+    weights[20:] = weights[:20]
+    books = books_of(spark, {str(i): " ".join(f"w{j} " * n for j, n in enumerate(row)) for i, row in enumerate(counts)})
+    marks = [(f"w{term}", f"author {i:02}", weights[i, term]) for i, term in zip(*weights.nonzero())]
+    markers = table(spark, marks, "term string, author string, weight double")
+    n_ranked, rank = [], attribution.top_k_per_group
+
+    def counted(rows, *args):
+        n_ranked.append(rows.count())
+        return rank(rows, *args)
+
+    monkeypatch.setattr(attribution, "top_k_per_group", counted)
+    monkeypatch.setattr(attribution, "STORED_BLOCK_SIZE", 1_000)
+    predicted = attribution.predict_authors(books.union(books_of(spark, {"unmarked": "other", "empty": None})), markers)
+
+    scores = ((1 + np.log(np.maximum(counts, 1))) * (counts > 0) @ weights.T).round(6)
+    assert_same_rows(predicted, [(str(i), f"author {best:02}") for i, best in enumerate(scores.argmax(axis=1))])
+    assert len(counts) < sum(n_ranked) <= 4 * len(counts)
+
+
 def test_attribution_sees_neither_the_header_nor_the_words_of_a_held_out_book(spark):
     texts = {f"a{i}": book("anchor", "Ann") for i in range(6)} | {f"b{i}": book("barley", "Bob") for i in range(5)}
     texts |= {"a4": book("barley", "Ann"), "b4": book("secret", "Bob"), "unsigned": "barley", "blank": None}

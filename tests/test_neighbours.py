@@ -3,10 +3,11 @@
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from shelfmark.functions import sparse
+from shelfmark.functions import packing, sparse
 from shelfmark.operators import neighbours, vector_blocks
 from shelfmark.operators.vector_blocks import VectorSet, _later_visits, _lookups, _visits, ranked_blocks
 from shelfmark.operators.vectors import book_weights, is_shared_term, unit_vectors
@@ -145,6 +146,43 @@ def test_the_approximate_search_finds_close_books_and_reports_true_cosines(spark
     assert sum(row.cosine_sim >= 0.5 for row in found) >= 0.95 * np.minimum((cosines >= 0.5).sum(axis=1), 5).sum()
 
 
+def test_the_approximate_search_shuffles_counts_and_finds_the_same_books(spark, data_dir, monkeypatch):
+    model, books = fitted_corpus(spark, data_dir)
+    idf = np.array([row.idf for row in model.numbered().terms.orderBy("term_id").collect()])
+    vectors = materialize(unit_vectors(book_weights(model, books), is_shared_term()))
+    sent_bytes, score_cells = [], vector_blocks._score_cells
+
+    def weighed(cells, *args, **options):
+        sent_bytes.append(cells.toArrow().nbytes)
+        return score_cells(cells, *args, **options)
+
+    monkeypatch.setattr(vector_blocks, "_score_cells", weighed)
+    packed = neighbours.approximate_nearest(vectors, 5, block_size=4_000, term_weights=idf)
+    assert_same_rows(packed, neighbours.approximate_nearest(vectors, 5, block_size=4_000))
+    assert sent_bytes[0] < sent_bytes[-1] / 3
+
+
+def test_orderings_that_are_added_later_find_what_they_would_have_found_at_once(vectors, monkeypatch):
+    estimates = iter([0, 1, 0])
+    monkeypatch.setattr(neighbours, "_missed_share", lambda *_: next(estimates))
+    at_once = neighbours.approximate_nearest(vectors, 3, block_size=SMALL_BLOCK)
+    monkeypatch.setattr(neighbours, "FIRST_ORDERINGS", neighbours.FIRST_ORDERINGS // 2)
+    assert_same_rows(neighbours.approximate_nearest(vectors, 3, block_size=SMALL_BLOCK), at_once)
+
+
+def test_packing_restores_every_vector_whatever_its_counts():
+    term_weights = np.random.default_rng(0).uniform(0.1, 9, 3_000_000)
+    counts = [{0: 1, 127: 3, 255: 1, 16_639: 2, 2_999_999: 5}, {1: 2, 5: 3}, {127: 4}, {3: 1, 4: 10**9}, {2: -1, 9: 1}]
+    weights = [[0.37 * n * term_weights[term] for term, n in row.items()] for row in counts]
+    vectors = pa.table({"vector": range(5), "term_ids": [list(row) for row in counts], "weights": weights})
+
+    packed = packing.pack_entries(vectors, term_weights)
+    assert packed["weights"].is_null().to_pylist() == [True, False, True, False, False]
+    restored = packing.unpack_entries(packed, term_weights).sort_by("vector")
+    assert restored["term_ids"] == vectors["term_ids"]
+    assert restored["weights"].to_pylist() == [pytest.approx(row, rel=1e-15) for row in weights]
+
+
 def test_copies_are_searched_once_and_blocks_are_bounded(vectors):
     vector_set = VectorSet.of(vectors)
     assert max(n for _, n in vector_set.members.groupBy("vector").count().collect()) > 30

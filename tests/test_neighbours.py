@@ -83,6 +83,24 @@ def test_nearest_in_a_large_set_is_exact_without_sending_vectors_to_every_block(
     assert sum(sent_vectors) <= neighbours.FLOOR_ORDERINGS * len(NAMES)
 
 
+def test_a_large_tagged_set_is_searched_exactly_by_tasks_of_bounded_size(spark, vectors, monkeypatch):
+    tags = np.arange(len(NAMES)) % 7
+    tagged = [(name, [tag], [tag, (tag + 1) % 7]) for name, tag in zip(NAMES, tags)]
+    with_tags = vectors.join(table(spark, tagged, "name string, tags array<int>, accepts array<int>"), "name")
+    task_sizes, deal = [], type(vectors).repartitionById
+
+    def measured(rows, *args):
+        dealt = deal(rows, *args)
+        task_sizes.extend(size for _, size in dealt.groupBy(F.spark_partition_id()).sum("size").collect())
+        return dealt
+
+    monkeypatch.setattr(vector_blocks, "STORED_BLOCK_SIZE", SMALL_BLOCK)
+    monkeypatch.setattr(type(vectors), "repartitionById", measured)
+    is_accepted = (tags - tags[:, None]) % 7 <= 1
+    assert_same_rows(neighbours.nearest(with_tags, 3, SMALL_BLOCK), best_partners(COSINES * is_accepted, 3))
+    assert max(task_sizes) < 3 * SMALL_BLOCK
+
+
 def test_nearest_only_matches_accepted_tags(spark, vectors):
     tags = np.arange(len(NAMES)) % 7
     tagged = [(name, [tag], [tag, (tag + 1) % 7]) for name, tag in zip(NAMES, tags)]

@@ -11,6 +11,7 @@ from shelfmark.functions.cones import Cones
 from shelfmark.operators import attribution, clusters, latent
 from shelfmark.operators.clusters import book_clusters
 from shelfmark.operators.tfidf import TfidfModel
+from shelfmark.operators.topic_fit import TopicModel
 from shelfmark.operators.topics import learn_topics
 from shelfmark.operators.vectors import unit_vectors
 from shelfmark.queries import authors, similarity, terms
@@ -150,6 +151,21 @@ def test_topics_recover_the_subjects(planted):
         assert [term.split("_")[0] for term in leading_terms] == [name.split("-")[0]] * 10
 
 
+def test_leading_terms_come_from_passes_that_infer_a_book_once_on_all_cores(spark, planted, monkeypatch):
+    passes, learn = [], TopicModel._learn
+
+    def counted(model, sample, *args, **kwargs):
+        passes.append(sample.select("times", F.spark_partition_id().alias("task")).collect())
+        learn(model, sample, *args, **kwargs)
+
+    monkeypatch.setattr(TopicModel, "_learn", counted)
+    assert learn_topics(*planted, n_topics=6, passes=3).terms.count() == 60
+    assert len(passes) == 3
+    for books in passes:
+        assert len(books) < 0.8 * sum(row.times for row in books)
+        assert len({row.task for row in books}) == spark.sparkContext.defaultParallelism
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_every_fifth_book_is_held_out_and_mostly_attributed_rightly(spark, data_dir):
     books_by_author = defaultdict(list)

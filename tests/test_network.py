@@ -5,6 +5,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shelfmark.operators import network, network_graph
 from shelfmark.operators.author_profiles import author_profiles
@@ -55,6 +56,25 @@ def test_degrees_equal_the_counted_edges(records, window):
     assert_same_rows(network.edge_degrees(network.influence_edges(records, window)), expected)
 
 
+def test_a_large_network_is_built_by_more_tasks_not_larger_ones(spark):
+    n_years, per_year = 200, 200
+    records = spark.range(n_years * per_year).select(
+        F.col("id").cast("string").alias("author"), (1800 + F.col("id") % n_years).cast("int").alias("release_year")
+    )
+    per_task = [n for _, n in network.influence_edges(records).groupBy(F.spark_partition_id()).count().collect()]
+    year_pairs = sum(abs(one - other) <= 5 for one in range(n_years) for other in range(n_years))
+    assert sum(per_task) == year_pairs * per_year**2 - n_years * per_year
+    assert max(per_task) < 10_000_000
+
+
+@pytest.mark.parametrize("rows", [[], [*RECORDS, *RECORDS[:9], (None, 2000), ("undated", None)]], ids=["none", "odd"])
+def test_many_tasks_build_exactly_the_edges(spark, monkeypatch, rows):
+    monkeypatch.setattr(network, "EDGES_PER_TASK", 100)
+    whole = [row for row in rows if None not in row]
+    expected = [(a, b, i, j) for a, i in whole for b, j in whole if a != b and abs(i - j) <= 5]
+    assert_same_rows(network.influence_edges(table(spark, rows, SCHEMA)), expected)
+
+
 def test_a_negative_window_is_refused(records):
     with pytest.raises(ValueError, match="window"):
         network.author_degrees(records, -1)
